@@ -28,8 +28,14 @@ def event_timestamp(date_digits: str | Column, time_digits: str | Column) -> Col
     t = _col(time_digits).cast("string")
     valid = d.rlike("^[0-9]{8}$") & t.rlike("^[0-9]{1,6}$")
     digits = F.concat(d, F.lpad(t, 6, "0"))
-    parsed = F.call_function("try_to_timestamp", digits, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
-    return F.when(valid, parsed)
+
+    def part(start: int, length: int) -> Column:
+        return digits.substr(start, length).cast("int")
+
+    # Built from its fields, so the result never depends on the session time zone.
+    stamp = F.call_function("try_make_timestamp_ntz", part(1, 4), part(5, 2), part(7, 2), part(9, 2),
+                            part(11, 2), part(13, 2))
+    return F.when(valid & (part(13, 2) < 60), stamp)
 
 
 def month_text(ts: str | Column) -> Column:

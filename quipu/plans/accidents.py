@@ -254,3 +254,9 @@ SELECT departamento, count(*)::BIGINT AS accident_count, sum(nro_fallecidos)::BI
     AS fatality_rate
 FROM ({CLEAN_ACCIDENTS_SQL}) GROUP BY ALL
 """
+
+DEPARTMENT_MODE_TOTALS_SQL = f"""
+SELECT departamento, modalidad, count(*)::BIGINT AS accident_count, sum(nro_fallecidos)::BIGINT AS total_deaths,
+  sum(nro_heridos)::BIGINT AS total_injuries
+FROM ({CLEAN_ACCIDENTS_SQL}) GROUP BY ALL
+"""

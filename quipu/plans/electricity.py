@@ -340,3 +340,9 @@ FROM (SELECT count(*) AS n FROM power_billing
       GROUP BY MES_FACTURACION, FECHA_EMISION, FECHA_CORTE, COD_EMPRESA, RAZON_SOCIAL, GRUPO, COD_TARIFA, ATARIFA,
                USO, COD_SIS_ELECTR, SUMINISTROS, PROMEDIO_CONSUMO)
 """
+
+CONSUMPTION_STAR_ROW_COUNTS_SQL = f"""
+SELECT 'companies' AS table_name, count(*)::BIGINT AS row_count FROM ({COMPANY_DIMENSION_SQL})
+UNION ALL SELECT 'tariffs', count(*)::BIGINT FROM ({TARIFF_DIMENSION_SQL})
+UNION ALL SELECT 'fact', count(*)::BIGINT FROM power_billing
+"""

@@ -459,3 +459,8 @@ FROM (SELECT 'nivel_educativo' AS column_name, nivel_educativo AS category FROM
       SELECT 'area_geografica', area_geografica FROM ({SCHOOL_TRAINING_TABLE_SQL}))
 GROUP BY 1, 2
 """
+
+SCHOOLS_SORTED_BY_LOCATION_SQL = f"""
+SELECT nombre_colegio, departamento, distrito FROM ({INSTITUTIONS_SQL})
+ORDER BY departamento NULLS FIRST, distrito NULLS FIRST
+"""

@@ -324,3 +324,31 @@ SEISMIC_OUTLIER_SUMMARY_SQL = " UNION ALL ".join(
 FROM (SELECT {c} AS v, quantile_cont({c}, 0.25) OVER () AS q1, quantile_cont({c}, 0.75) OVER () AS q3
       FROM ({CLEAN_SEISMIC_EVENTS_SQL}) WHERE {c} IS NOT NULL)"""
     for c in (FREQUENCY, DURATION, ENERGY))
+
+ENERGY_OLS_FIT_SQL = f"""
+WITH m AS (
+  SELECT count(*) AS n, avg(ENERGIA) AS my, avg(FRECUENCIA_PRINCIPAL) AS m1, avg(DURACION) AS m2,
+    var_pop(FRECUENCIA_PRINCIPAL) * count(*) AS s11, var_pop(DURACION) * count(*) AS s22,
+    covar_pop(FRECUENCIA_PRINCIPAL, DURACION) * count(*) AS s12,
+    covar_pop(FRECUENCIA_PRINCIPAL, ENERGIA) * count(*) AS s1y, covar_pop(DURACION, ENERGIA) * count(*) AS s2y
+  FROM ({CLEAN_SEISMIC_EVENTS_SQL})
+  WHERE FRECUENCIA_PRINCIPAL IS NOT NULL AND DURACION IS NOT NULL AND ENERGIA IS NOT NULL),
+b AS (
+  SELECT *,
+    CASE WHEN n <= 2 THEN NULL WHEN abs(s11 * s22 - s12 * s12) <= 1e-4 THEN 0.0
+         ELSE (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) END AS b1,
+    CASE WHEN n <= 2 THEN NULL WHEN abs(s11 * s22 - s12 * s12) <= 1e-4 THEN 0.0
+         ELSE (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) END AS b2
+  FROM m)
+SELECT n::BIGINT AS n, my AS mean_energy, m1 AS mean_frequency, m2 AS mean_duration,
+  CASE WHEN n > 2 THEN my - b1 * m1 - b2 * m2 END AS intercept, b1 AS coef_frequency, b2 AS coef_duration
+FROM b
+"""
+
+PROFILE_SEISMIC_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c})::BIGINT AS non_null_count, "
+    f"(count(*) - count({c}))::BIGINT AS null_count FROM seismic_events"
+    for c, t in [("FECHA_UTC", "bigint"), ("HORA_UTC", "bigint"), ("FECHA_CORTE", "bigint"), ("UBIGEO", "string"),
+                 ("ANIO", "bigint"), ("DEPARTAMENTO", "string"), ("PROVINCIA", "string"), ("TIPO", "string"),
+                 ("FRECUENCIA_PRINCIPAL", "double"), ("DURACION", "double"), ("ENERGIA", "double"),
+                 ("VOLCAN", "string")])

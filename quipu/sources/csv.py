@@ -33,10 +33,12 @@ def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None, sep
 def file_encodings(spark: SparkSession, path: str) -> dict[str, str]:
     """Decide, for every file under ``path``, whether it is UTF-8 or Latin-1.
 
-    A file is UTF-8 when every one of its lines is valid UTF-8, else Latin-1.
+    Files in sub-folders are included.  A file is UTF-8 when every one of its
+    lines is valid UTF-8, else Latin-1.
     The check runs on the executors; only one row per file reaches the driver.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_path").alias("file"), "value"))
     flags = lines.groupBy("file").agg(F.bool_and(F.expr("is_valid_utf8(value)")).alias("utf8"))
     return {row.file: (UTF_8 if row.utf8 else LATIN_1) for row in flags.collect()}
 
