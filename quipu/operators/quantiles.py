@@ -69,14 +69,14 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks: dict[str, list[int]],
                 max_rounds: int = 30) -> dict[tuple[str, int], float]:
     """The value at each requested 0-based rank of each column's non-null values (as double)."""
     spark = df.sparkSession
-    long = _long_form(df, columns)
-    fractions = [i / grid for i in range(grid + 1)]
     targets: list[_Target] = []
     for name in columns:
         for rank in sorted(set(ranks.get(name, []))):
             targets.append(_Target(len(targets), name, rank))
     if not targets:
         return {}
+    long = _long_form(df, sorted({t.name for t in targets}, key=columns.index))
+    fractions = [i / grid for i in range(grid + 1)]
 
     # Round 1: whole columns.
     first = (long.groupBy("name").agg(
