@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,35 +65,23 @@ def _propose(t: _Target, grid: int) -> tuple[float | None, float | None]:
     return lo, hi
 
 
-def exact_ranks(df: DataFrame, columns: list[str], ranks: dict[str, list[int]], *,
-                collect_limit: int = 100_000, grid: int = 1000, accuracy: int = 10_000,
-                max_rounds: int = 30) -> dict[tuple[str, int], float]:
-    """The value at each requested 0-based rank of each column's non-null values (as double)."""
-    spark = df.sparkSession
-    targets: list[_Target] = []
-    for name in columns:
-        for rank in sorted(set(ranks.get(name, []))):
-            targets.append(_Target(len(targets), name, rank))
-    if not targets:
-        return {}
-    long = _long_form(df, sorted({t.name for t in targets}, key=columns.index))
-    fractions = [i / grid for i in range(grid + 1)]
-
-    # Round 1: whole columns.
-    first = (long.groupBy("name").agg(
-        F.count("*").alias("n"), F.approx_count_distinct("v").alias("d"),
+def _first_round(long: DataFrame, columns: list[str], fractions: list[float], accuracy: int) -> dict:
+    rows = (long.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("d"),
         F.min("v").alias("lo"), F.max("v").alias("hi"),
         F.percentile_approx("v", fractions, accuracy).alias("edges")).collect())
-    stats = {row["name"]: row for row in first}
-    for t in targets:
-        row = stats[t.name]
-        t.lo, t.hi, t.inside, t.distinct, t.edges = row["lo"], row["hi"], row["n"], row["d"], row["edges"]
+    return {row["name"]: row for row in rows}
 
-    bracket_schema = T.StructType([
-        T.StructField("tid", T.IntegerType()), T.StructField("name", T.StringType()),
-        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-        T.StructField("nlo", T.DoubleType()), T.StructField("nhi", T.DoubleType())])
 
+_BRACKETS = T.StructType([
+    T.StructField("tid", T.IntegerType()), T.StructField("name", T.StringType()),
+    T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+    T.StructField("nlo", T.DoubleType()), T.StructField("nhi", T.DoubleType())])
+
+
+def _refine(long: DataFrame, targets: list[_Target], fractions: list[float], grid: int, accuracy: int,
+            collect_limit: int, max_rounds: int) -> None:
+    spark = long.sparkSession
     for _ in range(max_rounds):
         open_targets = [t for t in targets if t.value is None and t.distinct * 2 > collect_limit and t.lo != t.hi]
         if not open_targets:
@@ -100,7 +89,7 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks: dict[str, list[int]],
         proposals = {t.tid: _propose(t, grid) for t in open_targets}
         brackets = spark.createDataFrame(
             [(t.tid, t.name, t.lo, t.hi, proposals[t.tid][0], proposals[t.tid][1]) for t in open_targets],
-            bracket_schema)
+            _BRACKETS)
         in_old = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
         in_new = (F.col("v") >= F.col("nlo")) & (F.col("v") <= F.col("nhi"))
         joined = long.join(F.broadcast(brackets), "name").where(in_old)
@@ -127,48 +116,75 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks: dict[str, list[int]],
             t.value = t.lo
 
     pending = [t for t in targets if t.value is None]
-    if pending:
-        brackets = spark.createDataFrame(
-            [(t.tid, t.name, t.lo, t.hi, t.lo, t.hi) for t in pending], bracket_schema)
-        in_bracket = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        pairs = (long.join(F.broadcast(brackets), "name").where(in_bracket)
-                 .groupBy("tid", "v").count().collect())
-        values: dict[int, list[tuple[float, int]]] = {}
-        for row in pairs:
-            values.setdefault(row["tid"], []).append((row["v"], row["count"]))
-        for t in pending:
-            seen = t.below
-            for v, c in sorted(values.get(t.tid, [])):
-                seen += c
-                if seen > t.rank:
-                    t.value = v
-                    break
-    return {(t.name, t.rank): t.value for t in targets}
-
-
-def column_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Non-null count of each column, in one pass."""
-    row = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    if not pending:
+        return
+    # Ranks that share a bracket share one collected list of (value, count) pairs.
+    bracket_ids: dict[tuple, int] = {}
+    for t in pending:
+        bracket_ids.setdefault((t.name, t.lo, t.hi), len(bracket_ids))
+    brackets = spark.createDataFrame([(bid, name, lo, hi, lo, hi) for (name, lo, hi), bid in bracket_ids.items()],
+                                     _BRACKETS)
+    in_bracket = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+    pairs = long.join(F.broadcast(brackets), "name").where(in_bracket).groupBy("tid", "v").count().collect()
+    values: dict[int, list[tuple[float, int]]] = {}
+    for row in pairs:
+        values.setdefault(row["tid"], []).append((row["v"], row["count"]))
+    for t in pending:
+        seen = t.below
+        for v, c in sorted(values.get(bracket_ids[(t.name, t.lo, t.hi)], [])):
+            seen += c
+            if seen > t.rank:
+                t.value = v
+                break
+
+
+def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int = 20_000, grid: int = 1000,
+                accuracy: int = 10_000, max_rounds: int = 30):
+    """The value at 0-based ranks of each column's non-null values (as double).
+
+    ``ranks`` maps a column to its wanted ranks, or is a function from a
+    column's non-null count to them (so no separate counting pass is needed).
+    Returns ``({(column, rank): value}, {column: count})``.
+    """
+    # The narrow (column, value) projection is read by every pass; it is cached
+    # for the few passes this operator makes and released at the end.
+    long = _long_form(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_ranks(long, columns, ranks, collect_limit, grid, accuracy, max_rounds)
+    finally:
+        long.unpersist()
+
+
+def _exact_ranks(long, columns, ranks, collect_limit, grid, accuracy, max_rounds):
+    fractions = [i / grid for i in range(grid + 1)]
+    stats = _first_round(long, columns, fractions, accuracy)
+    counts = {c: (stats[c]["n"] if c in stats else 0) for c in columns}
+    targets: list[_Target] = []
+    for name in columns:
+        wanted = ranks(counts[name]) if callable(ranks) else ranks.get(name, [])
+        row = stats.get(name)
+        for rank in sorted(set(wanted)):
+            if row is None or not 0 <= rank < row["n"]:
+                continue
+            targets.append(_Target(len(targets), name, rank, lo=row["lo"], hi=row["hi"], inside=row["n"],
+                                   distinct=row["d"], edges=row["edges"]))
+    if targets:
+        _refine(long, targets, fractions, grid, accuracy, collect_limit, max_rounds)
+    return {(t.name, t.rank): t.value for t in targets}, counts
 
 
 def exact_percentiles(df: DataFrame, columns: list[str], probabilities: list[float],
-                      counts: dict[str, int] | None = None, **options) -> dict[str, list[float | None]]:
+                      **options) -> dict[str, list[float | None]]:
     """Percentiles by linear interpolation over each column's non-null values.
 
     With n values sorted ascending from position 0, percentile p sits at
     position p * (n - 1) and is interpolated between its two neighbours.  A
-    column without values gives None.  ``counts`` may pass non-null counts
-    already computed by the caller.
+    column without values gives None.
     """
-    counts = counts if counts is not None else column_counts(df, columns)
-    wanted: dict[str, list[int]] = {}
-    for c in columns:
-        n = counts[c]
-        if n:
-            wanted[c] = sorted({r for p in probabilities
-                                for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    found = exact_ranks(df, [c for c in columns if c in wanted], wanted, **options)
+    def wanted(n: int) -> list[int]:
+        return [r for p in probabilities for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))] if n else []
+
+    found, counts = exact_ranks(df, columns, wanted, **options)
     result: dict[str, list[float | None]] = {}
     for c in columns:
         n = counts[c]

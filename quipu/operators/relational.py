@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +33,18 @@ def first_row_per_key(df: DataFrame, key: str | list[str], order_by: list[str] |
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a small side once and broadcast it only when its size is proven small.
+    """Compute a small side once and broadcast it only when its size is proven small.
 
-    The side is written to the shared checkpoint folder (which also cuts its
-    lineage), its row count is read from that copy, and only a side of at most
-    ``max_rows`` rows is marked for broadcast.  A larger side is returned as is,
-    so the join falls back to a shuffle join.
+    The side is cached (memory, spilling to disk) and counted; only a side of
+    at most ``max_rows`` rows is marked for broadcast.  A larger side is
+    returned as is, so the join falls back to a shuffle join, and adaptive
+    execution may still pick a broadcast from the measured shuffle size.
     """
-    from quipu.session import shared_root
-
-    shared_root(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
-    rows = materialised.count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
     if rows <= max_rows:
-        return F.broadcast(materialised), True
-    return materialised, False
+        return F.broadcast(cached), True
+    return cached, False
 
 
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],

@@ -15,8 +15,9 @@ def assign_split(df: DataFrame, train_fraction: float, seed: int | None = None,
                  column: str = "split") -> DataFrame:
     """Add ``column`` = ``'train'`` with probability ``train_fraction``, else ``'test'``, row by row.
 
-    The draw depends on the partition a row sits in, so callers that use both
-    sets must materialise the result once (see ``quipu.operators.ml.materialise``).
+    The draw depends on the partition a row sits in and its position there.
+    Apply it before any shuffle (directly on a scan), where both are fixed by
+    the file splits, so that a recomputed partition draws the same values.
     """
     draw = F.rand(seed) if seed is not None else F.rand()
     return df.withColumn(column, F.when(draw < train_fraction, F.lit("train")).otherwise(F.lit("test")))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
-from quipu.session import run_folder, shared_root
+from quipu.session import run_folder
 from quipu.sources.text import write_lines
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, so publishing it and
-    returning it do not compute it twice (row order within partitions is kept)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cache ``df`` (memory, spilling to disk) so that publishing it and returning it
+    compute it once; a lost block is recomputed from the same plan."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def publish_lines(result: DataFrame, job: str, line: Column, output_dir: str | None = None,
@@ -22,3 +22,10 @@ def publish_lines(result: DataFrame, job: str, line: Column, output_dir: str | N
     folder = run_folder(result.sparkSession, job, output_dir)
     write_lines(kept, f"{folder}/lines", line, single_file=single_file)
     return kept
+
+
+def save_table(df: DataFrame, job: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table under the job's run folder and return the written table."""
+    folder = run_folder(df.sparkSession, job, output_dir)
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.parquet(f"{folder}/table")

@@ -26,6 +26,7 @@ from quipu.operators.profiling import count_duplicate_rows, profile_columns, row
 from quipu.operators.relational import checked_broadcast, extract_dimension, top_k
 from quipu.operators.sampling import assign_split
 from quipu.operators.timeseries import growth_ranking, totals_by_period, with_previous_period
+from quipu.plans.common import save_table
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv_any_encoding
 from quipu.sources.json_records import read_json_records, write_json_records
@@ -173,17 +174,27 @@ def top_residential_consumption(spark: SparkSession, tables_dir: str, k: int = 1
                        F.col("GRUPO").alias("sector"), F.col("PROMEDIO_CONSUMO").alias("consumption"))
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joined star rows usable by the models: positive consumption and supplies, known use and group."""
+def training_rows(spark: SparkSession, tables_dir: str, train_fraction: float | None = None,
+                  seed: int = SEED) -> DataFrame:
+    """Joined star rows usable by the models: positive consumption and supplies, known use and group.
+
+    With ``train_fraction`` a ``split`` column (train / test) is drawn on the
+    fact rows at the scan, before any shuffle, so a recomputed partition draws
+    the same assignment.
+    """
     fact, companies, tariffs = _star_parts(spark, tables_dir)
     usable = fact.where((F.col("PROMEDIO_CONSUMO") > 0) & (F.col("SUMINISTROS") > 0))
+    extra = []
+    if train_fraction is not None:
+        usable = assign_split(usable, train_fraction, seed)
+        extra = ["split"]
     star = joined_star(usable, companies.where(F.col("GRUPO").isNotNull()), tariffs.where(F.col("USO").isNotNull()))
-    return star.select("USO", "GRUPO", "PROMEDIO_CONSUMO", "SUMINISTROS")
+    return star.select("USO", "GRUPO", "PROMEDIO_CONSUMO", "SUMINISTROS", *extra)
 
 
-def consumption_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows for the electricity models, kept in the shared folder for the model jobs."""
-    return materialise(training_rows(spark, tables_dir))
+def consumption_training_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Training rows for the electricity models, written as a Parquet table for the model jobs."""
+    return save_table(training_rows(spark, tables_dir), "consumption_training_rows", output_dir)
 
 
 def usage_class_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +209,7 @@ def usage_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_training(spark: SparkSession, tables_dir: str):
-    rows = materialise(assign_split(training_rows(spark, tables_dir), TRAIN_FRACTION, SEED))
+    rows = materialise(training_rows(spark, tables_dir, TRAIN_FRACTION, SEED))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 

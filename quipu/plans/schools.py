@@ -25,6 +25,7 @@ from quipu.operators.ml import (classification_metrics, feature_importances, for
 from quipu.operators.profiling import describe_numeric, row_counts
 from quipu.operators.relational import first_row_per_key, top_k
 from quipu.operators.sampling import assign_split
+from quipu.plans.common import save_table
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv_any_encoding
 from quipu.sources.jdbc import key_violations, read_jdbc, write_jdbc
@@ -245,18 +246,29 @@ def describe_school_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_numeric(staff_rows(read_census(spark, tables_dir)), STAFF_COUNT_COLUMNS)
 
 
-def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Institution/staff pairs with level, area and the five counts, rows with any null dropped."""
+def training_table(spark: SparkSession, tables_dir: str, train_fraction: float | None = None,
+                   seed: int = SEED) -> DataFrame:
+    """Institution/staff pairs with level, area and the five counts, rows with any null dropped.
+
+    With ``train_fraction`` a ``split`` column (train / test) is added.  It is
+    drawn on the staff rows right at the scan - each staff row gives exactly one
+    training row, since institutions are unique per code - so a recomputed
+    partition draws the same assignment.
+    """
     institutions, staff = _tables(spark, tables_dir)
-    pairs = institutions.select("cod_mod", "nivel_educativo", "area_geografica").join(
-        staff.select("cod_mod", "docentes_hombres", "docentes_mujeres", "condicion_nombrados",
-                     "condicion_contratados", "total_docentes"), "cod_mod")
-    return drop_incomplete(pairs.select(TRAINING_COLUMNS))
+    staff_side = staff.select("cod_mod", "docentes_hombres", "docentes_mujeres", "condicion_nombrados",
+                              "condicion_contratados", "total_docentes")
+    extra = []
+    if train_fraction is not None:
+        staff_side = assign_split(staff_side, train_fraction, seed)
+        extra = ["split"]
+    pairs = institutions.select("cod_mod", "nivel_educativo", "area_geografica").join(staff_side, "cod_mod")
+    return drop_incomplete(pairs.select(TRAINING_COLUMNS + extra), subset=TRAINING_COLUMNS)
 
 
-def school_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model rows, kept in the shared folder for the model jobs."""
-    return materialise(training_table(spark, tables_dir))
+def school_training_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The model rows, written as a Parquet table for the model jobs that follow."""
+    return save_table(training_table(spark, tables_dir), "school_training_table", output_dir)
 
 
 def school_label_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,13 +279,8 @@ def school_label_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def school_train_test_split(spark: SparkSession, tables_dir: str, train_fraction: float = TRAIN_FRACTION,
                             seed: int = SEED) -> DataFrame:
-    """Every training row once, with ``split`` = train (probability 0.7) or test, drawn once and kept."""
-    return materialise(assign_split(training_table(spark, tables_dir), train_fraction, seed))
-
-
-def _split(spark, tables_dir):
-    rows = school_train_test_split(spark, tables_dir)
-    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    """Every training row once, with ``split`` = train (probability 0.7) or test."""
+    return training_table(spark, tables_dir, train_fraction, seed)
 
 
 LEVEL_FEATURES = ["area_index", "docentes_hombres", "docentes_mujeres", "condicion_nombrados",
@@ -282,7 +289,7 @@ LEVEL_FEATURES = ["area_index", "docentes_hombres", "docentes_mujeres", "condici
 
 def _level_forest(spark, tables_dir):
     """Forest of 10 trees, depth 5, predicting the level; indexers are fitted on all rows before the split."""
-    rows = school_train_test_split(spark, tables_dir)
+    rows = materialise(school_train_test_split(spark, tables_dir))
     pipeline = forest_pipeline("nivel_educativo", LEVEL_FEATURES, {"area_geografica": "area_index"}, seed=SEED)
     indexers = pipeline.getStages()[:2]
     fitted_indexers = Pipeline(stages=indexers).fit(rows)
@@ -328,7 +335,7 @@ REGRESSION_FEATURES = ["area_index", "level_index", "total_docentes"]
 
 
 def _tenured_regression(spark, tables_dir):
-    rows = school_train_test_split(spark, tables_dir)
+    rows = materialise(school_train_test_split(spark, tables_dir))
     pipeline = linear_pipeline("condicion_nombrados", REGRESSION_FEATURES,
                                {"area_geografica": "area_index", "nivel_educativo": "level_index"})
     indexers = Pipeline(stages=pipeline.getStages()[:2]).fit(rows)
