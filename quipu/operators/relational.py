@@ -64,3 +64,13 @@ def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows by ``order`` (planned as a per-partition top-k and a merge, not a full sort)."""
     return df.orderBy(*order).limit(k)
+
+
+def run_sql(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames passed by name: ``run_sql(spark, "SELECT * FROM {staff}", staff=df)``.
+
+    The DataFrames are bound as query parameters, not registered as session-wide
+    views, so concurrent jobs in one session cannot see or replace each other's
+    tables.  Catalyst plans the query exactly as it would the DataFrame calls.
+    """
+    return spark.sql(query, **tables)

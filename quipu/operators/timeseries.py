@@ -42,13 +42,21 @@ def growth_ranking(pairs: DataFrame, period: str, total: str, previous: str = "p
     return with_growth.withColumn("rank", F.row_number().over(order))
 
 
+def with_annual_baseline(daily: DataFrame, day: str = "day", total: str = "total_energy",
+                         mean_name: str = "mean_daily_energy") -> DataFrame:
+    """Attach to each day its year and the mean total of that year's days (days with a total only).
+
+    A window per year over daily rows: at most 366 rows per window partition.
+    """
+    per_year = Window.partitionBy("year")
+    return daily.withColumn("year", F.year(day)).withColumn(mean_name, F.avg(total).over(per_year))
+
+
 def annual_day_classes(daily: DataFrame, day: str = "day", total: str = "total_energy",
                        high: float = 1.5, low: float = 0.5) -> DataFrame:
     """Per year: days with a total, their mean total, the high threshold and counts of high,
     medium and low days against that year's mean."""
-    per_year = Window.partitionBy("year")
-    with_baseline = (daily.withColumn("year", F.year(day))
-                     .withColumn("mean_daily_energy", F.avg(total).over(per_year)))
+    with_baseline = with_annual_baseline(daily, day, total)
     high_t = F.col("mean_daily_energy") * high
     low_t = F.col("mean_daily_energy") * low
     return (with_baseline.groupBy("year").agg(

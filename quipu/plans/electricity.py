@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quipu.functions import nbsp_to_space, previous_month_text, strip_unicode_space
-from quipu.operators.ml import (classification_metrics, feature_importances, forest_pipeline, label_index_table,
-                                materialise, metrics_frame, perceptron_pipeline)
+from quipu.operators.ml import (classification_metrics, decode_labels, feature_importances, forest_pipeline,
+                                label_index_table, materialise, metrics_frame, perceptron_pipeline)
 from quipu.operators.profiling import count_duplicate_rows, profile_columns, row_counts
 from quipu.operators.relational import checked_broadcast, extract_dimension, top_k
 from quipu.operators.sampling import assign_split
@@ -213,34 +213,64 @@ def _split_training(spark: SparkSession, tables_dir: str):
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
+def _usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (5, 4), max_iter: int = 100):
+    train, test = _split_training(spark, tables_dir)
+    classes = train.select(F.count_distinct("USO")).first()[0]
+    model = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED).fit(train)
+    return model, train, test, classes
+
+
+def _with_sizes(metrics: dict, train: DataFrame, test: DataFrame) -> dict:
+    sizes = train.agg(F.count(F.lit(1))).first()[0], test.agg(F.count(F.lit(1))).first()[0]
+    metrics.update({"train_rows": float(sizes[0]), "test_rows": float(sizes[1])})
+    return metrics
+
+
 def classify_usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (5, 4),
                               max_iter: int = 100) -> DataFrame:
     """Perceptron (layers 2, 5, 4, classes; block 128; seed 12345) predicting use from consumption
     and supplies, trained on 80% of the rows; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    train, test = _split_training(spark, tables_dir)
-    classes = train.select(F.count_distinct("USO")).first()[0]
-    model = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED).fit(train)
-    metrics = classification_metrics(model.transform(test))
+    model, train, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
+    metrics = _with_sizes(classification_metrics(model.transform(test)), train, test)
     metrics["classes"] = float(classes)
     return metrics_frame(spark, metrics)
 
 
+def _prediction_listing(model, test: DataFrame, label: str) -> DataFrame:
+    scored = decode_labels(model.transform(test), model.stages[0].labels)
+    return scored.select(label, F.col("label").cast("int").alias("label_index"), "PROMEDIO_CONSUMO", "SUMINISTROS",
+                         F.col("prediction").cast("int").alias("predicted_index"),
+                         F.col("predicted").alias(f"predicted_{label.lower()}"))
+
+
+def usage_perceptron_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every held-out row scored by the usage perceptron: actual use, features and predicted use."""
+    model, _, test, _ = _usage_perceptron(spark, tables_dir)
+    return _prediction_listing(model, test, "USO")
+
+
 def _company_group_forest(spark: SparkSession, tables_dir: str):
     train, test = _split_training(spark, tables_dir)
     model = forest_pipeline("GRUPO", FEATURES, seed=SEED, handle_invalid="skip").fit(train)
-    return model, test
+    return model, train, test
 
 
 def classify_company_group_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest (10 trees, depth 5, seed 12345) predicting company group from consumption and
     supplies; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    model, test = _company_group_forest(spark, tables_dir)
-    return metrics_frame(spark, classification_metrics(model.transform(test)))
+    model, train, test = _company_group_forest(spark, tables_dir)
+    return metrics_frame(spark, _with_sizes(classification_metrics(model.transform(test)), train, test))
+
+
+def company_group_forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every held-out row scored by the company-group forest: actual group, features and predicted group."""
+    model, _, test = _company_group_forest(spark, tables_dir)
+    return _prediction_listing(model, test, "GRUPO")
 
 
 def company_group_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much consumption and supplies each contribute to the company-group forest."""
-    model, _ = _company_group_forest(spark, tables_dir)
+    model, _, _ = _company_group_forest(spark, tables_dir)
     rows = feature_importances(model.stages[-1], FEATURES)
     return spark.createDataFrame(rows, "feature string, importance double")
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.operators.cleaning import drop_incomplete, project_columns
-from quipu.operators.ml import (classification_metrics, feature_importances, forest_pipeline, label_index_table,
-                                linear_pipeline, materialise, metrics_frame, regression_metrics)
+from quipu.operators.ml import (classification_metrics, decode_labels, feature_importances, forest_pipeline,
+                                label_index_table, linear_pipeline, materialise, metrics_frame, regression_metrics)
 from quipu.operators.profiling import describe_numeric, row_counts
-from quipu.operators.relational import first_row_per_key, top_k
+from quipu.operators.relational import first_row_per_key, run_sql
 from quipu.operators.sampling import assign_split
 from quipu.plans.common import save_table
 from quipu.session import run_folder
@@ -209,33 +209,34 @@ def gender_balance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contract_majority_schools(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
     """Any ``limit`` institution/staff pairs with more contracted than tenured teachers."""
     institutions, staff = _tables(spark, tables_dir)
-    majority = staff.where(F.col("condicion_contratados") > F.col("condicion_nombrados")).select(
-        "cod_mod", "condicion_nombrados", "condicion_contratados")
-    pairs = institutions.select("cod_mod", "nombre_colegio", "departamento", "tipo_gestion").join(majority, "cod_mod")
-    return pairs.select("nombre_colegio", "departamento", "tipo_gestion", "condicion_nombrados",
-                        "condicion_contratados").limit(limit)
+    return run_sql(spark, """
+        SELECT i.nombre_colegio, i.departamento, i.tipo_gestion, s.condicion_nombrados, s.condicion_contratados
+        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        WHERE s.condicion_contratados > s.condicion_nombrados
+        LIMIT {limit}""", institutions=institutions, staff=staff, limit=int(limit))
 
 
 def largest_schools_in_department(spark: SparkSession, tables_dir: str, department: str = LIMA,
                                   k: int = 10) -> DataFrame:
     """The ``k`` pairs with the most teachers in ``department`` (null totals last)."""
     institutions, staff = _tables(spark, tables_dir)
-    local = institutions.where(F.col("departamento") == department).select("cod_mod", "nombre_colegio", "distrito")
-    pairs = local.join(staff.select("cod_mod", "total_docentes"), "cod_mod")
-    best = top_k(pairs, k, [F.col("total_docentes").desc_nulls_last()])
-    return best.select("nombre_colegio", "distrito", "total_docentes")
+    return run_sql(spark, """
+        SELECT i.nombre_colegio, i.distrito, s.total_docentes
+        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        WHERE i.departamento = {department}
+        ORDER BY s.total_docentes DESC NULLS LAST
+        LIMIT {k}""", institutions=institutions, staff=staff, department=department, k=int(k))
 
 
 def smallest_preschools(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` pre-schools with one or two teachers, by province (nulls first) then teachers."""
     institutions, staff = _tables(spark, tables_dir)
-    pre = institutions.where(F.col("nivel_educativo") == PRESCHOOL).select(
-        "cod_mod", "provincia", "distrito", "nombre_colegio")
-    small = staff.where((F.col("total_docentes") > 0) & (F.col("total_docentes") <= 2)).select(
-        "cod_mod", "total_docentes")
-    first = top_k(pre.join(small, "cod_mod"), k,
-                  [F.col("provincia").asc_nulls_first(), F.col("total_docentes").asc()])
-    return first.select("provincia", "distrito", "nombre_colegio", "total_docentes")
+    return run_sql(spark, """
+        SELECT i.provincia, i.distrito, i.nombre_colegio, s.total_docentes
+        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        WHERE i.nivel_educativo = {level} AND s.total_docentes > 0 AND s.total_docentes <= 2
+        ORDER BY i.provincia ASC NULLS FIRST, s.total_docentes ASC
+        LIMIT {k}""", institutions=institutions, staff=staff, level=PRESCHOOL, k=int(k))
 
 
 STAFF_COUNT_COLUMNS = [c for c in STAFF_COLUMNS if c != "cod_mod"]
@@ -315,11 +316,9 @@ def school_level_prediction_tally(spark: SparkSession, tables_dir: str) -> DataF
     """Held-out rows with actual and predicted level, plus hits, misses, total and hit percentage
     (the same totals on every row)."""
     indexers, model, test = _level_forest(spark, tables_dir)
-    levels = indexers.stages[0].labels
-    scored = model.transform(test)
-    level_of = F.element_at(F.array(*[F.lit(v) for v in levels]), F.col("prediction").cast("int") + 1)
+    scored = decode_labels(model.transform(test), indexers.stages[0].labels)
     listed = scored.select("cod_mod", F.col("nivel_educativo").alias("actual_level"),
-                           level_of.alias("predicted_level"))
+                           F.col("predicted").alias("predicted_level"))
     hit = F.col("actual_level") == F.col("predicted_level")
     tally = listed.agg(F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"),
                        F.count(F.lit(1)).alias("total")).first()
