@@ -38,6 +38,22 @@ def event_timestamp(date_digits: str | Column, time_digits: str | Column) -> Col
     return F.when(valid & (part(13, 2) < 60), stamp)
 
 
+def event_timestamp_from_numbers(date_number: str | Column, time_number: str | Column) -> Column:
+    """The same timestamp as ``event_timestamp``, from integer columns, by arithmetic.
+
+    ``yyyyMMdd`` must lie in [10000101, 99991231] (exactly eight digits) and
+    ``HHmmss`` in [0, 999999] (at most six digits); the date and time fields are
+    taken with integer division, so no text is built for each row.
+    """
+    d = _col(date_number).cast("bigint")
+    t = _col(time_number).cast("bigint")
+    valid = d.between(10000101, 99991231) & t.between(0, 999999) & (t % 100 < 60)
+    stamp = F.call_function("try_make_timestamp_ntz", (d / 10000).cast("int"), (d / 100 % 100).cast("int"),
+                            (d % 100).cast("int"), (t / 10000).cast("int"), (t / 100 % 100).cast("int"),
+                            (t % 100).cast("int"))
+    return F.when(valid, stamp)
+
+
 def month_text(ts: str | Column) -> Column:
     """``yyyy-MM`` of a date or timestamp."""
     return F.date_format(_col(ts), "yyyy-MM")

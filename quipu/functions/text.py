@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 NBSP = "\u00a0"  # no-break space
 
-# Java regex: with (?U) the class \s is Unicode White_Space, which includes the no-break space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property (no-break spaces included).
+UNICODE_WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                       "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: str | Column) -> Column:
@@ -17,7 +18,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_unicode_space(c: str | Column) -> Column:
     """Remove all Unicode white space (no-break spaces included) at both ends; inner text and null stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def nbsp_to_space(c: str | Column) -> Column:

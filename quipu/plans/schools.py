@@ -90,20 +90,22 @@ def normalize_schools(spark: SparkSession, tables_dir: str, output_dir: str | No
                       jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Split the census into institutions and staff and write both.
 
-    The tables are written as Parquet under the run folder.  With ``jdbc_url``
-    they are also loaded into that database, replacing earlier tables of the
-    same names, and ``cod_mod`` is declared the institutions' primary key after
-    it has been checked to be unique and non-null.  Returns the institutions.
+    The tables are written as Parquet under the run folder, and ``cod_mod`` is
+    checked to be unique and non-null on the written institutions.  With
+    ``jdbc_url`` both are then loaded into that database, replacing earlier
+    tables of the same names, with ``cod_mod`` as the institutions' primary key.
+    Returns the written institutions.
     """
     institutions, staff = _tables(spark, tables_dir)
-    if key_violations(institutions, "cod_mod"):
-        raise ValueError("cod_mod is not unique and non-null in institutions")
     folder = run_folder(spark, "normalize_schools", output_dir)
     institutions.write.parquet(f"{folder}/institutions")
     staff.write.parquet(f"{folder}/staff")
+    written = spark.read.parquet(f"{folder}/institutions")
+    if key_violations(written.select("cod_mod"), "cod_mod"):
+        raise ValueError("cod_mod is not unique and non-null in institutions")
     if jdbc_url:
-        load_into_database(institutions, staff, jdbc_url, jdbc_properties or {})
-    return spark.read.parquet(f"{folder}/institutions")
+        load_into_database(written, spark.read.parquet(f"{folder}/staff"), jdbc_url, jdbc_properties or {})
+    return written
 
 
 def load_into_database(institutions: DataFrame, staff: DataFrame, url: str, properties: dict) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quipu.functions import event_timestamp, month_text, previous_month_text, yyyymmdd_to_date
+from quipu.functions import event_timestamp_from_numbers, month_text, previous_month_text, yyyymmdd_to_date
 from quipu.operators.models import gaussian_class_profile, ols_two_features
 from quipu.operators.profiling import count_duplicate_rows, describe_numeric, outlier_summary, profile_columns
 from quipu.operators.quantiles import exact_percentiles
@@ -50,7 +50,7 @@ def clean_event_rows(raw: DataFrame) -> DataFrame:
     """One row per raw row with a valid event time; the cut-off date is parsed (null when impossible)."""
     stamped = raw.select(
         yyyymmdd_to_date("FECHA_CORTE").alias("FECHA_CORTE"),
-        event_timestamp("FECHA_UTC", "HORA_UTC").alias(EVENT_TIME),
+        event_timestamp_from_numbers("FECHA_UTC", "HORA_UTC").alias(EVENT_TIME),
         *CLEAN_COLUMNS[2:])
     return stamped.where(F.col(EVENT_TIME).isNotNull())
 

@@ -17,14 +17,14 @@ def test_fatality_rate_is_a_mean_of_ratios(spark, tmp_path):
 
 
 def test_cleaning_keeps_every_row_and_groups_exactly(spark, tmp_path):
-    rows = [report(dep="  LIMA "), report(dep="lima"), report(dep="Lima "), report(dep=None),
+    rows = [report(dep="  LIMA "), report(dep="lima"), report(dep="Lima\u00a0"), report(dep=None),
             report(fecha="2020-07-14", dead="N.I.", hurt=" 1", hora="8:30"), report(fecha=None, dead="2.0")]
     folder = write_tables(spark, tmp_path / "t", {"road_accidents": rows})
     clean = accidents.clean_accidents(spark, folder)
     assert clean.count() == len(rows)
     totals = {(r["departamento"], r["modalidad"]): r["accident_count"]
               for r in accidents.accidents_by_department_mode(spark, folder).collect()}
-    assert totals == {("LIMA", "CHOQUE"): 4, ("LIMA ", "CHOQUE"): 1, (None, "CHOQUE"): 1}
+    assert totals == {("LIMA", "CHOQUE"): 4, ("LIMA\u00a0", "CHOQUE"): 1, (None, "CHOQUE"): 1}
     assert sum(totals.values()) == len(rows)
 
 

@@ -23,7 +23,7 @@ def test_code_with_two_names_fans_out(spark, tmp_path):
 
 def test_tariff_names_lose_no_break_spaces(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "t", {"power_billing": [
-        line(tariff_name="BT5B Residencial ", use=" Residencial")]})
+        line(tariff_name="BT5B\u00a0Residencial\u00a0", use=" Residencial")]})
     assert [tuple(r) for r in electricity.tariff_dimension(spark, folder).collect()] == [
         (10, "BT5B Residencial", "Residencial")]
 
