@@ -17,8 +17,10 @@ statistics by refinement:
    collected - a bounded amount, however large the column and however many
    rows share one value - and the rank is read off exactly.
 
-Every pass is a plain aggregation with a tiny result; brackets travel to the
-executors as a broadcast table whose size is the number of wanted ranks.
+Every pass is one global aggregation over the table itself, with a few
+conditional aggregates per open bracket; each task reduces its rows to one
+small partial row, so there is no shuffle of the data and no task holds more
+than its own split.
 """
 
 from __future__ import annotations
@@ -26,19 +28,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass
 class _Target:
-    tid: int
     name: str
-    rank: int                # 0-based rank in the ascending order of the column's values
-    lo: float | None = None  # bracket, inclusive; None means unbounded
-    hi: float | None = None
+    rank: int                # 0-based rank in the ascending order of the column's non-null values
+    lo: float = 0.0          # current bracket, inclusive
+    hi: float = 0.0
     below: int = 0           # exact number of values < lo
     inside: int = 0          # exact number of values in [lo, hi]
     distinct: int = 0        # approximate distinct values in [lo, hi]
@@ -47,13 +46,15 @@ class _Target:
     value: float | None = None
 
 
-def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
-    wide = df.select([F.col(c).cast("double").alias(c) for c in columns])
-    long = wide.unpivot([], columns, "name", "v")
-    return long.where(F.col("v").isNotNull())
+def _value(df: DataFrame, name: str) -> Column:
+    return F.col(name).cast("double")
 
 
-def _propose(t: _Target, grid: int) -> tuple[float | None, float | None]:
+def _between(v: Column, lo: float, hi: float) -> Column:
+    return (v >= F.lit(lo)) & (v <= F.lit(hi))
+
+
+def _propose(t: _Target, grid: int) -> tuple[float, float]:
     """A narrower bracket around the target rank from the current sketch grid."""
     if not t.edges or t.inside <= 1:
         return t.lo, t.hi
@@ -65,73 +66,80 @@ def _propose(t: _Target, grid: int) -> tuple[float | None, float | None]:
     return lo, hi
 
 
-def _first_round(long: DataFrame, columns: list[str], fractions: list[float], accuracy: int) -> dict:
-    rows = (long.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("d"),
-        F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.percentile_approx("v", fractions, accuracy).alias("edges")).collect())
-    return {row["name"]: row for row in rows}
+def _grid(grid: int) -> Column:
+    """The percentages 0, 1/grid, ..., 1 as one array literal, parsed once by Spark
+    (a Python list would cost one call to the JVM per element)."""
+    return F.expr("array(" + ", ".join(f"{i / grid!r}D" for i in range(grid + 1)) + ")")
 
 
-_BRACKETS = T.StructType([
-    T.StructField("tid", T.IntegerType()), T.StructField("name", T.StringType()),
-    T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-    T.StructField("nlo", T.DoubleType()), T.StructField("nhi", T.DoubleType())])
+def _first_round(df: DataFrame, columns: list[str], fractions: Column, accuracy: int) -> dict:
+    aggs = []
+    for i, c in enumerate(columns):
+        v = _value(df, c)
+        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}"), F.min(v).alias(f"lo{i}"),
+                 F.max(v).alias(f"hi{i}"), F.percentile_approx(v, fractions, accuracy).alias(f"e{i}")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"n{i}"], row[f"d{i}"], row[f"lo{i}"], row[f"hi{i}"], row[f"e{i}"])
+            for i, c in enumerate(columns)}
 
 
-def _refine(long: DataFrame, targets: list[_Target], fractions: list[float], grid: int, accuracy: int,
+def _refine(df: DataFrame, targets: list[_Target], fractions: Column, grid: int, accuracy: int,
             collect_limit: int, max_rounds: int) -> None:
-    spark = long.sparkSession
     for _ in range(max_rounds):
         open_targets = [t for t in targets if t.value is None and t.distinct * 2 > collect_limit and t.lo != t.hi]
         if not open_targets:
             break
-        proposals = {t.tid: _propose(t, grid) for t in open_targets}
-        brackets = spark.createDataFrame(
-            [(t.tid, t.name, t.lo, t.hi, proposals[t.tid][0], proposals[t.tid][1]) for t in open_targets],
-            _BRACKETS)
-        in_old = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        in_new = (F.col("v") >= F.col("nlo")) & (F.col("v") <= F.col("nhi"))
-        joined = long.join(F.broadcast(brackets), "name").where(in_old)
-        rows = (joined.groupBy("tid").agg(
-            F.count_if(F.col("v") < F.col("nlo")).alias("lt"),
-            F.count_if(in_new).alias("m"),
-            F.approx_count_distinct(F.when(in_new, F.col("v"))).alias("d"),
-            F.percentile_approx(F.when(in_new, F.col("v")), fractions, accuracy).alias("edges")).collect())
-        by_tid = {row["tid"]: row for row in rows}
+        # Ranks whose current and proposed brackets coincide share their aggregates.
+        plans: dict[tuple, int] = {}
+        proposal = {}
         for t in open_targets:
-            row = by_tid.get(t.tid)
-            nlo, nhi = proposals[t.tid]
-            if row is None:
-                t.margin *= 4
-                continue
-            below = t.below + row["lt"]
-            if below <= t.rank < below + row["m"]:
-                t.lo, t.hi, t.below, t.inside = nlo, nhi, below, row["m"]
-                t.distinct, t.edges, t.margin = row["d"], row["edges"] or [], 1
+            nlo, nhi = _propose(t, grid)
+            proposal[id(t)] = (nlo, nhi)
+            plans.setdefault((t.name, t.lo, t.hi, nlo, nhi), len(plans))
+        aggs = []
+        for (name, lo, hi, nlo, nhi), j in plans.items():
+            v = _value(df, name)
+            inside_new = _between(v, nlo, nhi)
+            aggs += [F.count_if(_between(v, lo, hi) & (v < F.lit(nlo))).alias(f"lt{j}"),
+                     F.count_if(inside_new).alias(f"m{j}"),
+                     F.approx_count_distinct(F.when(inside_new, v)).alias(f"d{j}"),
+                     F.percentile_approx(F.when(inside_new, v), fractions, accuracy).alias(f"e{j}")]
+        row = df.agg(*aggs).first()
+        for t in open_targets:
+            nlo, nhi = proposal[id(t)]
+            j = plans[(t.name, t.lo, t.hi, nlo, nhi)]
+            below = t.below + row[f"lt{j}"]
+            if below <= t.rank < below + row[f"m{j}"]:
+                t.lo, t.hi, t.below, t.inside = nlo, nhi, below, row[f"m{j}"]
+                t.distinct, t.edges, t.margin = row[f"d{j}"], row[f"e{j}"] or [], 1
             else:
-                t.margin *= 4  # the sketch missed; widen and try again inside the old bracket
+                t.margin *= 4  # the sketch missed; widen and try again inside the current bracket
     for t in targets:
         if t.value is None and t.lo == t.hi:
             t.value = t.lo
 
+
+def _collect(df: DataFrame, targets: list[_Target]) -> None:
     pending = [t for t in targets if t.value is None]
     if not pending:
         return
-    # Ranks that share a bracket share one collected list of (value, count) pairs.
-    bracket_ids: dict[tuple, int] = {}
-    for t in pending:
-        bracket_ids.setdefault((t.name, t.lo, t.hi), len(bracket_ids))
-    brackets = spark.createDataFrame([(bid, name, lo, hi, lo, hi) for (name, lo, hi), bid in bracket_ids.items()],
-                                     _BRACKETS)
-    in_bracket = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    pairs = long.join(F.broadcast(brackets), "name").where(in_bracket).groupBy("tid", "v").count().collect()
-    values: dict[int, list[tuple[float, int]]] = {}
-    for row in pairs:
-        values.setdefault(row["tid"], []).append((row["v"], row["count"]))
+    brackets = sorted({(t.name, t.lo, t.hi) for t in pending})
+    names = sorted({name for name, _, _ in brackets})
+    long = df.select([_value(df, c).alias(c) for c in names]).unpivot([], names, "name", "v")
+    wanted = None
+    for name, lo, hi in brackets:
+        condition = (F.col("name") == F.lit(name)) & _between(F.col("v"), lo, hi)
+        wanted = condition if wanted is None else wanted | condition
+    pairs: dict[str, list[tuple[float, int]]] = {}
+    for row in long.where(wanted).groupBy("name", "v").count().collect():
+        pairs.setdefault(row["name"], []).append((row["v"], row["count"]))
+    for values in pairs.values():
+        values.sort()
     for t in pending:
         seen = t.below
-        for v, c in sorted(values.get(bracket_ids[(t.name, t.lo, t.hi)], [])):
+        for v, c in pairs.get(t.name, []):
+            if v < t.lo or v > t.hi:
+                continue
             seen += c
             if seen > t.rank:
                 t.value = v
@@ -146,30 +154,18 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int
     column's non-null count to them (so no separate counting pass is needed).
     Returns ``({(column, rank): value}, {column: count})``.
     """
-    # The narrow (column, value) projection is read by every pass; it is cached
-    # for the few passes this operator makes and released at the end.
-    long = _long_form(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_ranks(long, columns, ranks, collect_limit, grid, accuracy, max_rounds)
-    finally:
-        long.unpersist()
-
-
-def _exact_ranks(long, columns, ranks, collect_limit, grid, accuracy, max_rounds):
-    fractions = [i / grid for i in range(grid + 1)]
-    stats = _first_round(long, columns, fractions, accuracy)
-    counts = {c: (stats[c]["n"] if c in stats else 0) for c in columns}
+    fractions = _grid(grid)
+    stats = _first_round(df, columns, fractions, accuracy)
+    counts = {c: stats[c][0] for c in columns}
     targets: list[_Target] = []
     for name in columns:
-        wanted = ranks(counts[name]) if callable(ranks) else ranks.get(name, [])
-        row = stats.get(name)
+        n, d, lo, hi, edges = stats[name]
+        wanted = ranks(n) if callable(ranks) else ranks.get(name, [])
         for rank in sorted(set(wanted)):
-            if row is None or not 0 <= rank < row["n"]:
-                continue
-            targets.append(_Target(len(targets), name, rank, lo=row["lo"], hi=row["hi"], inside=row["n"],
-                                   distinct=row["d"], edges=row["edges"]))
-    if targets:
-        _refine(long, targets, fractions, grid, accuracy, collect_limit, max_rounds)
+            if 0 <= rank < n:
+                targets.append(_Target(name, rank, lo=lo, hi=hi, inside=n, distinct=d, edges=edges or []))
+    _refine(df, targets, fractions, grid, accuracy, collect_limit, max_rounds)
+    _collect(df, targets)
     return {(t.name, t.rank): t.value for t in targets}, counts
 
 
