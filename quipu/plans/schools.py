@@ -315,17 +315,20 @@ def school_level_feature_importances(spark: SparkSession, tables_dir: str) -> Da
 
 
 def school_level_prediction_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out rows with actual and predicted level, plus hits, misses, total and hit percentage
-    (the same totals on every row)."""
+    """Held-out rows with actual and predicted level (names and indexes) and their teacher counts, plus
+    hits, misses, total and hit percentage over all of them (the same totals on every row)."""
     indexers, model, test = _level_forest(spark, tables_dir)
     scored = decode_labels(model.transform(test), indexers.stages[0].labels)
     listed = scored.select("cod_mod", F.col("nivel_educativo").alias("actual_level"),
-                           F.col("predicted").alias("predicted_level"))
+                           F.col("predicted").alias("predicted_level"),
+                           F.col("label").cast("int").alias("actual_index"),
+                           F.col("prediction").cast("int").alias("predicted_index"),
+                           "docentes_hombres", "docentes_mujeres", "total_docentes")
     hit = F.col("actual_level") == F.col("predicted_level")
     tally = listed.agg(F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"),
                        F.count(F.lit(1)).alias("total")).first()
     hit_pct = tally["hits"] * 100.0 / tally["total"] if tally["total"] else None
-    return listed.select("cod_mod", "actual_level", "predicted_level",
+    return listed.select("*",
                          F.lit(tally["hits"]).cast("bigint").alias("hits"),
                          F.lit(tally["misses"]).cast("bigint").alias("misses"),
                          F.lit(tally["total"]).cast("bigint").alias("total"),
@@ -361,10 +364,11 @@ def tenured_staff_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     MAE and R^2 over them repeated on every row."""
     model, _, test = _tenured_regression(spark, tables_dir)
     scored = model.transform(test).select(
-        "cod_mod", F.col("condicion_nombrados").cast("double").alias("actual"), "prediction")
+        "cod_mod", F.col("condicion_nombrados").cast("double").alias("actual"), "prediction", "total_docentes",
+        "area_geografica")
     metrics = regression_metrics(scored, "actual")
     return scored.select("cod_mod", "actual", F.col("prediction").alias("predicted"),
-                         (F.col("actual") - F.col("prediction")).alias("error"),
+                         (F.col("actual") - F.col("prediction")).alias("error"), "total_docentes", "area_geografica",
                          *[F.lit(metrics.get(m)).cast("double").alias(m) for m in ("rmse", "mae", "r2")])
 
 

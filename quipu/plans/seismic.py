@@ -71,6 +71,11 @@ def profile_seismic_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_columns(read_seismic_export(spark, tables_dir))
 
 
+def profile_clean_seismic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, present and missing values of every column of the cleaned events (the check after cleaning)."""
+    return profile_columns(_events(spark, tables_dir))
+
+
 def describe_seismic_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of every numeric raw column."""
     return describe_numeric(read_seismic_export(spark, tables_dir), NUMERIC_RAW_COLUMNS)
@@ -325,6 +330,14 @@ FROM (SELECT {c} AS v, quantile_cont({c}, 0.25) OVER () AS q1, quantile_cont({c}
       FROM ({CLEAN_SEISMIC_EVENTS_SQL}) WHERE {c} IS NOT NULL)"""
     for c in (FREQUENCY, DURATION, ENERGY))
 
+PROFILE_CLEAN_SEISMIC_EVENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c})::BIGINT AS non_null_count, "
+    f"(count(*) - count({c}))::BIGINT AS null_count FROM ({CLEAN_SEISMIC_EVENTS_SQL})"
+    for c, t in [("FECHA_CORTE", "date"), ("DATETIME_UTC", "timestamp_ntz"), ("UBIGEO", "string"), ("ANIO", "bigint"),
+                 ("DEPARTAMENTO", "string"), ("PROVINCIA", "string"), ("TIPO", "string"),
+                 ("FRECUENCIA_PRINCIPAL", "double"), ("DURACION", "double"), ("ENERGIA", "double"),
+                 ("VOLCAN", "string")])
+
 ENERGY_OLS_FIT_SQL = f"""
 WITH m AS (
   SELECT count(*) AS n, avg(ENERGIA) AS my, avg(FRECUENCIA_PRINCIPAL) AS m1, avg(DURACION) AS m2,

@@ -58,8 +58,6 @@ def test_star_row_counts_read_arrays_back(spark, odd_dir):
 
 def test_top_residential_takes_the_largest(spark, odd_dir):
     top = [r["consumption"] for r in electricity.top_residential_consumption(spark, odd_dir).collect()]
-    fact = electricity.training_rows  # the star is rebuilt below without the positivity filter on supplies
-    del fact
     raw = electricity.read_billing_export(spark, odd_dir)
     star = electricity.joined_star(electricity.fact_rows(raw), electricity.company_rows(raw),
                                    electricity.tariff_rows(raw))

@@ -44,6 +44,7 @@ CASES = [
     (schools.gender_balance_counts, schools.GENDER_BALANCE_COUNTS_SQL),
     (seismic.clean_seismic_events, seismic.CLEAN_SEISMIC_EVENTS_SQL),
     (seismic.profile_seismic_columns, seismic.PROFILE_SEISMIC_COLUMNS_SQL),
+    (seismic.profile_clean_seismic_events, seismic.PROFILE_CLEAN_SEISMIC_EVENTS_SQL),
     (seismic.describe_seismic_measures, seismic.DESCRIBE_SEISMIC_MEASURES_SQL),
     (seismic.count_duplicate_seismic_rows, seismic.COUNT_DUPLICATE_SEISMIC_ROWS_SQL),
     (seismic.seismic_outlier_summary, seismic.SEISMIC_OUTLIER_SUMMARY_SQL),
