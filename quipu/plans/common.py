@@ -17,8 +17,15 @@ def keep(df: DataFrame) -> DataFrame:
 
 def publish_lines(result: DataFrame, job: str, line: Column, output_dir: str | None = None,
                   single_file: bool = True) -> DataFrame:
-    """Compute ``result`` once, write it as one text line per row and return it."""
+    """Compute ``result`` once, write it as one text line per row and return it.
+
+    With ``single_file`` the cached result is first computed with full
+    parallelism; only its finished rows are then gathered into one file (a
+    report of one row per group, month or category).
+    """
     kept = keep(result)
+    if single_file:
+        kept.count()
     folder = run_folder(result.sparkSession, job, output_dir)
     write_lines(kept, f"{folder}/lines", line, single_file=single_file)
     return kept

@@ -65,3 +65,17 @@ def test_summary_agrees_with_the_separate_reports(spark, odd_dir):
     for r in accidents.deaths_by_department_mode(spark, odd_dir).collect():
         deaths[r["departamento"]] = deaths.get(r["departamento"], 0) + r["total_deaths"]
     assert {k: v["total_deaths"] for k, v in summary.items()} == deaths
+
+
+def test_semicolon_reports_are_read_as_text(spark, tmp_path):
+    # Made-up report lines in the raw export layout.
+    lines = ["FECHA;DEPARTAMENTO;MODALIDAD;CODIGO_VIA;KILOMETRO;FALLECIDOS;HERIDOS;HORA",
+             "20230714; LIMA ;CHOQUE;PE-1N;123+500;1.0;2;08:30",
+             "2020-07-14;cusco;DESPISTE;LO-103;;N.I.; 1;8:30"]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "reports.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    raw = accidents.read_accident_csv(spark, str(tmp_path / "csv"))
+    assert all(f.dataType.simpleString() == "string" for f in raw.schema.fields)
+    rows = [tuple(r) for r in accidents.clean_accident_rows(raw).orderBy("departamento").collect()]
+    assert rows[0][1:] == ("CUSCO", "DESPISTE", "LO-103", None, 0, 1, 0)
+    assert rows[1][1:] == ("LIMA", "CHOQUE", "PE-1N", "123+500", 1, 2, 8)

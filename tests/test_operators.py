@@ -67,3 +67,25 @@ def test_projection_fill_and_profile(spark):
     assert profile == {"a": ("bigint", 1, 1), "b": ("double", 1, 1), "c": ("string", 2, 0)}
     dup = count_duplicate_rows(spark.createDataFrame([(None,), (None,), (1,)], "a int")).first()
     assert (dup["total_rows"], dup["duplicate_rows"]) == (3, 1)
+
+
+def test_lenient_csv_skips_unreadable_required_fields(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from quipu.sources.csv import read_csv_lenient, write_csv
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("TIPO,DURACION\nVT,1.5\nLH,x\nVT,\n VT,2\n", encoding="utf-8")
+    schema = T.StructType([T.StructField("TIPO", T.StringType()), T.StructField("DURACION", T.DoubleType())])
+    rows = [tuple(r) for r in read_csv_lenient(spark, str(tmp_path / "in"), schema, ["DURACION"]).collect()]
+    assert sorted(rows) == [(" VT", 2.0), ("VT", 1.5)]
+    df = spark.createDataFrame(rows, schema)
+    write_csv(df, str(tmp_path / "out"))
+    back = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).schema(schema)
+            .csv(str(tmp_path / "out")))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_key_violations(spark):
+    from quipu.sources.jdbc import key_violations
+    assert key_violations(spark.createDataFrame([(1,), (2,)], "k long"), "k") == 0
+    assert key_violations(spark.createDataFrame([(1,), (1,), (None,)], "k long"), "k") == 2
