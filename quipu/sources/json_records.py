@@ -6,38 +6,44 @@ written as one file holding one array: records are serialised on the JVM with
 ``to_json`` (accented text stays as characters, null fields are kept), and a
 tiny per-partition step adds the brackets and commas.  No shuffle is needed and
 the file count grows with the data, so no single file or task holds everything.
+The bracket-and-comma step works on Arrow batches with Arrow's own string
+kernels, so no record becomes a Python object.
 """
 
 from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _as_array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prefix the first record of a partition with ``[`` and every other with ``,``; close with ``]``."""
     first = True
     for batch in batches:
-        if batch.empty:
+        if batch.num_rows == 0:
             continue
-        records = batch["record"]
-        prefixes = pd.Series(",", index=records.index)
+        records = batch.column("record")
         if first:
-            prefixes.iloc[0] = "["
+            lines = pa.concat_arrays([pc.binary_join_element_wise("[", records.slice(0, 1), ""),
+                                      pc.binary_join_element_wise(",", records.slice(1), "")])
             first = False
-        yield pd.DataFrame({"value": prefixes + records})
+        else:
+            lines = pc.binary_join_element_wise(",", records, "")
+        yield pa.RecordBatch.from_arrays([lines], ["value"])
     if not first:
-        yield pd.DataFrame({"value": ["]"]})
+        yield pa.RecordBatch.from_arrays([pa.array(["]"], pa.string())], ["value"])
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON array files, one array per partition, with null fields kept."""
     records = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                                   {"ignoreNullFields": "false"}).alias("record"))
-    lines = records.mapInPandas(_as_array_lines, "value string")
+    lines = records.mapInArrow(_as_array_lines, "value string")
     lines.write.mode(mode).text(path)
 
 
