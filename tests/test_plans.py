@@ -25,3 +25,23 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     # Only the three columns the summary uses are read.
     summary = plan(accidents.accident_department_summary(spark, odd_dir))
     assert "ReadSchema: struct<DEPARTAMENTO:string,FALLECIDOS:string,HERIDOS:string>" in summary
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, odd_dir):
+    from quipu.operators.profiling import count_duplicate_rows
+    from quipu.operators.relational import first_row_per_key
+    census = schools.read_census(spark, odd_dir)
+    assert "partial_min" in plan(first_row_per_key(census, "cod_mod"))
+    assert "partial_count" in plan(count_duplicate_rows(census))
+    assert "partial_sum" in plan(electricity.consumption_by_group_use(spark, odd_dir))
+
+
+def test_small_tables_smoke(spark, small_dir):
+    from tests.conftest import duckdb_over
+    from tests.helpers import rows_of, same_rows, sql_rows
+    con = duckdb_over(small_dir)
+    for query, sql in ((electricity.consumption_by_group_use, electricity.CONSUMPTION_BY_GROUP_USE_SQL),
+                       (seismic.monthly_energy_growth_rank, seismic.MONTHLY_ENERGY_GROWTH_RANK_SQL),
+                       (accidents.accident_department_summary, accidents.ACCIDENT_DEPARTMENT_SUMMARY_SQL),
+                       (schools.describe_school_staff, schools.DESCRIBE_SCHOOL_STAFF_SQL)):
+        assert same_rows(rows_of(query(spark, small_dir)), sql_rows(con, sql)), query.__name__
