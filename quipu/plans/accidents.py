@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.functions import leading_hour, lenient_whole_number, trim_spaces_upper, yyyymmdd_to_date
-from quipu.operators.sampling import bernoulli_sample
+from quipu.operators.sampling import bernoulli_sample, keyed_sample
 from quipu.plans.common import keep, publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv, write_csv
@@ -89,16 +89,20 @@ def accidents_by_department_mode(spark: SparkSession, tables_dir: str, output_di
 
 
 def july_accident_sample(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         fraction: float = SAMPLE_FRACTION, seed: int | None = None) -> DataFrame:
+                         fraction: float = SAMPLE_FRACTION, seed: int | None = None,
+                         key: list[str] | None = None) -> DataFrame:
     """A one-in-ten Bernoulli sample of the reports, keeping those dated in July of any year.
 
     Filtering on the month first and sampling second keeps exactly the same
     distribution (each July row survives with probability ``fraction``) while
-    drawing only for July rows.  No seed is fixed unless one is given.
+    drawing only for July rows.  No seed is fixed unless one is given.  With
+    ``key`` (columns identifying a report) the draw is a hash of the key and
+    the seed instead, so the same reports are sampled on every run.
     """
     clean = _clean(spark, tables_dir)
     july = clean.where(F.month("fecha_accidente") == JULY)
-    sample = keep(bernoulli_sample(july, fraction, seed))
+    drawn = keyed_sample(july, fraction, key, seed or 0) if key else bernoulli_sample(july, fraction, seed)
+    sample = keep(drawn)
     folder = run_folder(spark, "july_accident_sample", output_dir)
     sample.select(F.concat_ws(",", *[field(c) for c in sample.columns]).alias("value")).write.text(f"{folder}/lines")
     return sample
