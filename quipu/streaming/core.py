@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 COMMITS = "commits"
 
+# Files taken into one micro-batch; a large backlog is worked off in several batches.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
 
 def arriving_files(spark: SparkSession, landing: str, schema: T.StructType, file_format: str = "parquet",
-                   max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+                   options: dict | None = None) -> DataFrame:
     """A stream over the files that appear under ``landing`` (one level of sub-folders included).
 
     The schema is declared, never inferred, so every batch has the same types.
@@ -75,7 +80,7 @@ def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> Data
     """The latest committed snapshot of a table kept by ``keep_snapshot`` (empty before the first batch)."""
     try:
         commits = spark.read.parquet(f"{table}/{COMMITS}")
-    except Exception:  # no batch committed yet
+    except AnalysisException:  # the commit list does not exist before the first batch
         return spark.createDataFrame([], schema)
     latest = commits.orderBy(F.col("epoch").desc(), F.col("path").asc()).first()
     if latest is None:
