@@ -20,25 +20,31 @@ def totals_by_period(df: DataFrame, period: Column, value: str, period_name: str
 
 
 def with_previous_period(totals: DataFrame, period: str, total: str, previous_of: Column,
-                         previous_name: str = "previous_total") -> DataFrame:
-    """Pair each period with its calendar predecessor's total.
+                         previous_name: str = "previous_total", series: list[str] | None = None) -> DataFrame:
+    """Pair each period with its calendar predecessor's total (within the same ``series``, if given).
 
     ``previous_of`` computes the predecessor's label from ``period``.  The pair
     is an equi-join of the totals with themselves, so a period whose
     predecessor has no total is absent: gaps are never bridged the way a plain
     ``lag`` would bridge them.
     """
-    current = totals.select(F.col(period), F.col(total), previous_of.alias("__previous"))
-    previous = totals.select(F.col(period).alias("__previous"), F.col(total).alias(previous_name))
-    return current.join(previous, "__previous").drop("__previous")
+    keys = list(series or [])
+    current = totals.select(*keys, F.col(period), F.col(total), previous_of.alias("__previous"))
+    previous = totals.select(*keys, F.col(period).alias("__previous"), F.col(total).alias(previous_name))
+    return current.join(previous, keys + ["__previous"]).drop("__previous")
 
 
-def growth_ranking(pairs: DataFrame, period: str, total: str, previous: str = "previous_total") -> DataFrame:
+def growth_ranking(pairs: DataFrame, period: str, total: str, previous: str = "previous_total",
+                   series: list[str] | None = None) -> DataFrame:
     """growth_pct = (total - previous) / previous * 100 when previous > 0, else 0; ranked 1..n
-    by growth descending, ties to the earlier period, no shared ranks."""
+    by growth descending, ties to the earlier period, no shared ranks (per series, if given).
+
+    The ranking window holds one row per period of a series, so its partitions
+    are bounded by the calendar.
+    """
     growth = F.when(F.col(previous) > 0, (F.col(total) - F.col(previous)) / F.col(previous) * 100.0).otherwise(0.0)
     with_growth = pairs.withColumn("growth_pct", growth)
-    order = Window.orderBy(F.col("growth_pct").desc(), F.col(period).asc())
+    order = Window.partitionBy(*(series or [])).orderBy(F.col("growth_pct").desc(), F.col(period).asc())
     return with_growth.withColumn("rank", F.row_number().over(order))
 
 

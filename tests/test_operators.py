@@ -89,3 +89,14 @@ def test_key_violations(spark):
     from quipu.sources.jdbc import key_violations
     assert key_violations(spark.createDataFrame([(1,), (2,)], "k long"), "k") == 0
     assert key_violations(spark.createDataFrame([(1,), (1,), (None,)], "k long"), "k") == 2
+
+
+def test_growth_per_series(spark):
+    from quipu.operators.timeseries import growth_ranking
+    totals = spark.createDataFrame([("A", "2024-01", 1.0), ("A", "2024-02", 3.0), ("B", "2024-01", 4.0),
+                                    ("B", "2024-02", 2.0), ("B", "2024-03", 2.0)], "s string, m string, t double")
+    prev = F.date_format(F.add_months(F.to_date(F.concat("m", F.lit("-01"))), -1), "yyyy-MM")
+    pairs = with_previous_period(totals, "m", "t", prev, series=["s"])
+    got = sorted((r["s"], r["m"], r["growth_pct"], r["rank"])
+                 for r in growth_ranking(pairs, "m", "t", series=["s"]).collect())
+    assert got == [("A", "2024-02", 200.0, 1), ("B", "2024-02", -50.0, 2), ("B", "2024-03", 0.0, 1)]
