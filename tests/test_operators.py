@@ -100,3 +100,25 @@ def test_growth_per_series(spark):
     got = sorted((r["s"], r["m"], r["growth_pct"], r["rank"])
                  for r in growth_ranking(pairs, "m", "t", series=["s"]).collect())
     assert got == [("A", "2024-02", 200.0, 1), ("B", "2024-02", -50.0, 2), ("B", "2024-03", 0.0, 1)]
+
+
+def test_dataframe_level_cleaning(spark):
+    from quipu.operators.cleaning import combine_date_time, extract_hour, normalize_text, parse_dates
+    df = spark.createDataFrame([("  lima ", "20240115", 20240101, 5, "08:30"),
+                                (None, "20240230", 20240101, 250000, "8:30")],
+                               "dep string, d string, fd long, ft long, h string")
+    out = normalize_text(df, ["dep"], upper=True, nbsp=True)
+    assert [r["dep"] for r in out.collect()] == ["LIMA", None]
+    dates = [r["d"] for r in parse_dates(df, ["d"]).collect()]
+    assert dates == [dt.date(2024, 1, 15), None]
+    stamps = combine_date_time(df, "fd", "ft", "ts")
+    assert "fd" not in stamps.columns and [r["ts"] for r in stamps.collect()] == [dt.datetime(2024, 1, 1, 0, 0, 5), None]
+    assert [r["h"] for r in extract_hour(df, "h").collect()] == [8, 0]
+
+
+def test_template_lines(spark, tmp_path):
+    from quipu.sources.text import write_text
+    df = spark.createDataFrame([("LIMA", "CHOQUE", 3), (None, "N.I.", 0)], "d string, m string, n long")
+    write_text(df, str(tmp_path / "t"), "(({d},{m}),{n})", single_file=True)
+    text = "".join(p.read_text() for p in (tmp_path / "t").glob("part-*"))
+    assert sorted(text.split()) == ["((LIMA,CHOQUE),3)", "((null,N.I.),0)"]
