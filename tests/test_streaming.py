@@ -42,3 +42,19 @@ def test_monthly_energy_counts_late_events(spark, odd_dir, tmp_path):
     got = {m: round(v, 9) for m, v in _rows(jobs.read_monthly_energy(spark, table))}
     want = {m: round(v, 9) for m, v in _rows(seismic.monthly_energy_totals(spark, odd_dir))}
     assert got == want
+
+
+def test_department_totals_from_semicolon_files(spark, tmp_path):
+    # Made-up report lines in the raw export layout, arriving as two files.
+    header = "FECHA;DEPARTAMENTO;MODALIDAD;CODIGO_VIA;KILOMETRO;FALLECIDOS;HERIDOS;HORA"
+    waves = [["20230714;LIMA;CHOQUE;PE-1N;1;1;2;08:30", "20230715; lima ;CHOQUE;PE-1N;2;N.I.;1;9:00"],
+             ["20230716;CUSCO;DESPISTE;LO-103;3;0;4;10:10", "20230714;LIMA;CHOQUE;PE-1N;1;1;2;08:30"]]
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    options = {"header": "true", "sep": ";"}
+    for i, lines in enumerate(waves):
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        (tmp_path / "landing" / f"reports-{i}.csv").write_text("\n".join([header] + lines) + "\n", encoding="utf-8")
+        run_to_end(jobs.accidents_stream_department_totals(spark, landing, table, checkpoint, file_format="csv",
+                                                           options=options))
+    got = _rows(jobs.read_department_mode_totals(spark, table))
+    assert got == [("CUSCO", "DESPISTE", 1, 0, 4), ("LIMA", "CHOQUE", 3, 2, 5)]
