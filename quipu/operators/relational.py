@@ -36,15 +36,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Compute a small side once and broadcast it only when its size is proven small.
 
     The side is cached (memory, spilling to disk) and counted; only a side of
-    at most ``max_rows`` rows is marked for broadcast.  A larger side is
-    returned as is, so the join falls back to a shuffle join, and adaptive
-    execution may still pick a broadcast from the measured shuffle size.
+    at most ``max_rows`` rows is marked for broadcast and kept cached.  A
+    larger side is released and returned as is, so the join falls back to a
+    shuffle join (adaptive execution still splits skewed keys).
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = cached.count()
     if rows <= max_rows:
         return F.broadcast(cached), True
-    return cached, False
+    cached.unpersist()
+    return df, False
 
 
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],

@@ -209,15 +209,16 @@ def usage_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_training(spark: SparkSession, tables_dir: str):
+    """The cached training rows and their train and test parts."""
     rows = materialise(training_rows(spark, tables_dir, TRAIN_FRACTION, SEED))
-    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    return rows, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
 def _usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (5, 4), max_iter: int = 100):
-    train, test = _split_training(spark, tables_dir)
+    rows, train, test = _split_training(spark, tables_dir)
     classes = train.select(F.count_distinct("USO")).first()[0]
     model = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED).fit(train)
-    return model, train, test, classes
+    return model, rows, train, test, classes
 
 
 def _with_sizes(metrics: dict, train: DataFrame, test: DataFrame) -> dict:
@@ -230,9 +231,10 @@ def classify_usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tupl
                               max_iter: int = 100) -> DataFrame:
     """Perceptron (layers 2, 5, 4, classes; block 128; seed 12345) predicting use from consumption
     and supplies, trained on 80% of the rows; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    model, train, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
+    model, rows, train, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
     metrics = _with_sizes(classification_metrics(model.transform(test)), train, test)
     metrics["classes"] = float(classes)
+    rows.unpersist()
     return metrics_frame(spark, metrics)
 
 
@@ -245,34 +247,36 @@ def _prediction_listing(model, test: DataFrame, label: str) -> DataFrame:
 
 def usage_perceptron_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every held-out row scored by the usage perceptron: actual use, features and predicted use."""
-    model, _, test, _ = _usage_perceptron(spark, tables_dir)
+    model, _, _, test, _ = _usage_perceptron(spark, tables_dir)
     return _prediction_listing(model, test, "USO")
 
 
 def _company_group_forest(spark: SparkSession, tables_dir: str):
-    train, test = _split_training(spark, tables_dir)
+    rows, train, test = _split_training(spark, tables_dir)
     model = forest_pipeline("GRUPO", FEATURES, seed=SEED, handle_invalid="skip").fit(train)
-    return model, train, test
+    return model, rows, train, test
 
 
 def classify_company_group_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest (10 trees, depth 5, seed 12345) predicting company group from consumption and
     supplies; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    model, train, test = _company_group_forest(spark, tables_dir)
-    return metrics_frame(spark, _with_sizes(classification_metrics(model.transform(test)), train, test))
+    model, rows, train, test = _company_group_forest(spark, tables_dir)
+    metrics = _with_sizes(classification_metrics(model.transform(test)), train, test)
+    rows.unpersist()
+    return metrics_frame(spark, metrics)
 
 
 def company_group_forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every held-out row scored by the company-group forest: actual group, features and predicted group."""
-    model, _, test = _company_group_forest(spark, tables_dir)
+    model, _, _, test = _company_group_forest(spark, tables_dir)
     return _prediction_listing(model, test, "GRUPO")
 
 
 def company_group_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much consumption and supplies each contribute to the company-group forest."""
-    model, _, _ = _company_group_forest(spark, tables_dir)
-    rows = feature_importances(model.stages[-1], FEATURES)
-    return spark.createDataFrame(rows, "feature string, importance double")
+    model, rows, _, _ = _company_group_forest(spark, tables_dir)
+    rows.unpersist()
+    return spark.createDataFrame(feature_importances(model.stages[-1], FEATURES), "feature string, importance double")
 
 
 def consumption_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -298,18 +298,21 @@ def _level_forest(spark, tables_dir):
     fitted_indexers = Pipeline(stages=indexers).fit(rows)
     indexed = fitted_indexers.transform(rows)
     model = Pipeline(stages=pipeline.getStages()[2:]).fit(indexed.where(F.col("split") == "train"))
-    return fitted_indexers, model, indexed.where(F.col("split") == "test")
+    return fitted_indexers, model, indexed.where(F.col("split") == "test"), rows
 
 
 def classify_school_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy, weighted precision, recall and F1 of the school-level forest."""
-    _, model, test = _level_forest(spark, tables_dir)
-    return metrics_frame(spark, classification_metrics(model.transform(test)))
+    _, model, test, rows = _level_forest(spark, tables_dir)
+    metrics = classification_metrics(model.transform(test))
+    rows.unpersist()
+    return metrics_frame(spark, metrics)
 
 
 def school_level_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each input of the school-level forest."""
-    _, model, _ = _level_forest(spark, tables_dir)
+    _, model, _, rows = _level_forest(spark, tables_dir)
+    rows.unpersist()
     return spark.createDataFrame(feature_importances(model.stages[-1], LEVEL_FEATURES),
                                  "feature string, importance double")
 
@@ -317,7 +320,7 @@ def school_level_feature_importances(spark: SparkSession, tables_dir: str) -> Da
 def school_level_prediction_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with actual and predicted level (names and indexes) and their teacher counts, plus
     hits, misses, total and hit percentage over all of them (the same totals on every row)."""
-    indexers, model, test = _level_forest(spark, tables_dir)
+    indexers, model, test, _ = _level_forest(spark, tables_dir)
     scored = decode_labels(model.transform(test), indexers.stages[0].labels)
     listed = scored.select("cod_mod", F.col("nivel_educativo").alias("actual_level"),
                            F.col("predicted").alias("predicted_level"),
