@@ -79,3 +79,11 @@ def test_semicolon_reports_are_read_as_text(spark, tmp_path):
     rows = [tuple(r) for r in accidents.clean_accident_rows(raw).orderBy("departamento").collect()]
     assert rows[0][1:] == ("CUSCO", "DESPISTE", "LO-103", None, 0, 1, 0)
     assert rows[1][1:] == ("LIMA", "CHOQUE", "PE-1N", "123+500", 1, 2, 8)
+
+
+def test_injury_statistics_on_four_rows(spark, tmp_path):
+    folder = write_tables(spark, tmp_path / "t", {"road_accidents": [report(hurt=h) for h in ("1", "2", "3", "10")]})
+    row = accidents.injury_statistics(spark, folder).first()
+    assert row["approx_median_injuries"] == 2
+    assert math.isclose(row["stddev_injuries"], math.sqrt(50 / 3))
+    assert (row["mean_injuries"], row["max_injuries"], row["min_injuries"]) == (4.0, 10, 1)

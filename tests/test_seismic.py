@@ -112,3 +112,17 @@ def test_duplicate_count(spark, tables):
     folder = tables([event(20240101, 1)] * 3 + [event(20240101, 2), event(None, None)] * 2)
     row = seismic.count_duplicate_seismic_rows(spark, folder).first()
     assert (row["total_rows"], row["duplicate_rows"]) == (7, 4)
+
+
+def test_ols_agrees_with_mllib(spark, odd_dir):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    events = seismic.clean_event_rows(seismic.read_seismic_export(spark, odd_dir)).dropna(
+        subset=["FRECUENCIA_PRINCIPAL", "DURACION", "ENERGIA"])
+    data = VectorAssembler(inputCols=["FRECUENCIA_PRINCIPAL", "DURACION"], outputCol="features").transform(events)
+    lr = LinearRegression(featuresCol="features", labelCol="ENERGIA", regParam=0.0, solver="normal",
+                          standardization=False).fit(data)
+    row = seismic.energy_ols_fit(spark, odd_dir).first()
+    assert math.isclose(row["intercept"], lr.intercept, rel_tol=1e-6, abs_tol=1e-12)
+    assert math.isclose(row["coef_frequency"], lr.coefficients[0], rel_tol=1e-6, abs_tol=1e-12)
+    assert math.isclose(row["coef_duration"], lr.coefficients[1], rel_tol=1e-6, abs_tol=1e-12)
