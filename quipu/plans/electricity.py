@@ -15,6 +15,7 @@ join never sees the billing lines themselves.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,11 +215,18 @@ def _split_training(spark: SparkSession, tables_dir: str):
     return rows, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
+def _fit_after_indexing(pipeline: Pipeline, rows: DataFrame, train: DataFrame) -> PipelineModel:
+    """Fit the label indexer (the first stage) on all rows, as before a split, and the rest on ``train``."""
+    label_indexer = pipeline.getStages()[0].fit(rows)
+    rest = Pipeline(stages=pipeline.getStages()[1:]).fit(label_indexer.transform(train))
+    return PipelineModel(stages=[label_indexer, *rest.stages])
+
+
 def _usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (5, 4), max_iter: int = 100):
     rows, train, test = _split_training(spark, tables_dir)
-    classes = train.select(F.count_distinct("USO")).first()[0]
-    model = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED).fit(train)
-    return model, rows, train, test, classes
+    classes = rows.select(F.count_distinct("USO")).first()[0]
+    pipeline = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED)
+    return _fit_after_indexing(pipeline, rows, train), rows, train, test, classes
 
 
 def _with_sizes(metrics: dict, train: DataFrame, test: DataFrame) -> dict:
@@ -253,7 +261,7 @@ def usage_perceptron_predictions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _company_group_forest(spark: SparkSession, tables_dir: str):
     rows, train, test = _split_training(spark, tables_dir)
-    model = forest_pipeline("GRUPO", FEATURES, seed=SEED, handle_invalid="skip").fit(train)
+    model = _fit_after_indexing(forest_pipeline("GRUPO", FEATURES, seed=SEED, handle_invalid="skip"), rows, train)
     return model, rows, train, test
 
 
