@@ -19,7 +19,24 @@ from quipu.plans.common import keep, publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv, write_csv
 from quipu.sources.tables import ACCIDENTS_SCHEMA, ROAD_ACCIDENTS, read_table
-from quipu.sources.text import field, key_value_line
+from quipu.sources.text import template_line, write_lines
+
+# Layouts of the written report lines; {column} is replaced by the column's value.
+PAIR_LINE = "(({departamento},{modalidad}),{value})"
+SAMPLE_LINE = "[{fecha_accidente},{departamento},{modalidad},{codigo_via},{km},{nro_fallecidos},{nro_heridos},{hora}]"
+MODE_LINE = "({modalidad},{value})"
+DEATH_RANGE_LINE = "{departamento} -> Max: {max_deaths}, Min: {min_deaths}"
+DEPARTMENT_LINE = "({departamento},{fatality_rate})"
+HOUR_LINE = "({hora},{severity_index})"
+INJURY_STATISTICS_LINES = [
+    "Estadísticas Descriptivas de nro_heridos",
+    "========================================",
+    "Promedio (Media):      {mean_injuries}",
+    "Mediana:               {approx_median_injuries}",
+    "Desviación Estándar:   {stddev_injuries}",
+    "Máximo:                {max_injuries}",
+    "Mínimo:                {min_injuries}",
+]
 
 DEATH_WEIGHT = 3          # severity index: one death weighs as three injuries
 JULY = 7
@@ -70,7 +87,7 @@ def department_mode_totals(clean: DataFrame) -> DataFrame:
 
 def _pair_report(spark, tables_dir, job, measure, output_dir):
     totals = department_mode_totals(_clean(spark, tables_dir)).select("departamento", "modalidad", measure)
-    return publish_lines(totals, job, key_value_line(["departamento", "modalidad"], [measure]), output_dir)
+    return publish_lines(totals, job, template_line(PAIR_LINE.replace("{value}", "{" + measure + "}")), output_dir)
 
 
 def deaths_by_department_mode(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +121,7 @@ def july_accident_sample(spark: SparkSession, tables_dir: str, output_dir: str |
     drawn = keyed_sample(july, fraction, key, seed or 0) if key else bernoulli_sample(july, fraction, seed)
     sample = keep(drawn)
     folder = run_folder(spark, "july_accident_sample", output_dir)
-    sample.select(F.concat_ws(",", *[field(c) for c in sample.columns]).alias("value")).write.text(f"{folder}/lines")
+    write_lines(sample, f"{folder}/lines", template_line(SAMPLE_LINE))
     return sample
 
 
@@ -115,8 +132,8 @@ def modes_on_national_roads(spark: SparkSession, tables_dir: str, output_dir: st
     on_road = clean.where(F.upper("codigo_via").contains(mark.upper()))
     counts = on_road.groupBy("modalidad").agg(F.count(F.lit(1)).alias("accident_count"))
     ranked = counts.orderBy(F.col("accident_count").desc(), F.col("modalidad").asc())
-    return publish_lines(ranked, "modes_on_national_roads", key_value_line(["modalidad"], ["accident_count"]),
-                         output_dir)
+    return publish_lines(ranked, "modes_on_national_roads",
+                         template_line(MODE_LINE.replace("{value}", "{accident_count}")), output_dir)
 
 
 def death_range_by_department(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +142,7 @@ def death_range_by_department(spark: SparkSession, tables_dir: str, output_dir:
     ranges = (clean.groupBy("departamento")
               .agg(F.max("nro_fallecidos").alias("max_deaths"), F.min("nro_fallecidos").alias("min_deaths"))
               .orderBy(F.col("departamento").asc_nulls_first()))
-    line = F.format_string("(%s,(%s,%s))", field("departamento"), field("max_deaths"), field("min_deaths"))
-    return publish_lines(ranges, "death_range_by_department", line, output_dir)
+    return publish_lines(ranges, "death_range_by_department", template_line(DEATH_RANGE_LINE), output_dir)
 
 
 def injury_statistics(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -138,7 +154,7 @@ def injury_statistics(spark: SparkSession, tables_dir: str, output_dir: str | No
         F.avg(h).alias("mean_injuries"), F.stddev_samp(h).alias("stddev_injuries"),
         F.max(h).alias("max_injuries"), F.min(h).alias("min_injuries"),
         F.percentile_approx(h, 0.5, int(round(1 / relative_error))).cast("int").alias("approx_median_injuries"))
-    line = F.concat_ws("\n", *[F.concat(F.lit(f"{c}\t"), field(c)) for c in stats.columns])
+    line = F.concat_ws("\n", *[template_line(text) for text in INJURY_STATISTICS_LINES])
     return publish_lines(stats, "injury_statistics", line, output_dir)
 
 
@@ -157,8 +173,7 @@ def fatality_rate_by_department(spark: SparkSession, tables_dir: str, output_dir
              .withColumn("fatality_pct", F.col("fatality_rate") * 100.0)
              .orderBy(F.col("fatality_rate").desc(), F.col("departamento").asc_nulls_first()))
     folder = run_folder(spark, "fatality_rate_by_department", output_dir)
-    kept = publish_lines(rates, "fatality_rate_by_department",
-                         key_value_line(["departamento"], ["fatality_rate", "fatality_pct"]), f"{folder}/text")
+    kept = publish_lines(rates, "fatality_rate_by_department", template_line(DEPARTMENT_LINE), f"{folder}/text")
     write_csv(kept, f"{folder}/csv", single_file=True)
     return kept
 
@@ -169,7 +184,7 @@ def injuries_per_accident_by_mode(spark: SparkSession, tables_dir: str, output_d
     rates = (clean.groupBy("modalidad").agg(F.avg(F.col("nro_heridos").cast("double")).alias("injuries_per_accident"))
              .orderBy(F.col("injuries_per_accident").desc(), F.col("modalidad").asc_nulls_first()))
     return publish_lines(rates, "injuries_per_accident_by_mode",
-                         key_value_line(["modalidad"], ["injuries_per_accident"]), output_dir)
+                         template_line(MODE_LINE.replace("{value}", "{injuries_per_accident}")), output_dir)
 
 
 def severity_by_hour(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -178,8 +193,7 @@ def severity_by_hour(spark: SparkSession, tables_dir: str, output_dir: str | Non
     clean = _clean(spark, tables_dir)
     index = (F.col("nro_fallecidos") * death_weight + F.col("nro_heridos")).cast("double")
     by_hour = clean.groupBy("hora").agg(F.avg(index).alias("severity_index")).orderBy("hora")
-    line = F.format_string("%02d:00\t%.2f", F.col("hora"), F.col("severity_index"))
-    return publish_lines(by_hour, "severity_by_hour", line, output_dir)
+    return publish_lines(by_hour, "severity_by_hour", template_line(HOUR_LINE), output_dir)
 
 
 def accident_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from quipu.plans.common import keep, publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import write_csv
 from quipu.sources.tables import SEISMIC_EVENTS, read_table
-from quipu.sources.text import field, key_value_line, write_lines
+from quipu.sources.text import field, write_lines
 
 FREQUENCY, DURATION, ENERGY = "FRECUENCIA_PRINCIPAL", "DURACION", "ENERGIA"
 EVENT_TIME = "DATETIME_UTC"
@@ -35,6 +35,20 @@ EVENT_TIME = "DATETIME_UTC"
 BAND_EDGES = (3.0, 6.0)
 BAND_NAMES = ("Baja", "Media", "Alta")
 
+# Layouts of the written report lines (printf-style fields, filled in order).
+MEAN_LINE = "Promedio Duracion\t%s"
+MEDIAN_LINE = "Mediana Duracion\t%s"
+STDDEV_LINE = "Desviacion Estandar Duracion\t%s"
+MONTH_TOTAL_LINE = "%s\t%s"
+MONTH_PAIR_LINE = "%s\tActual=%s,Anterior=%s"
+GROWTH_RANK_LINE = "%s\tRank: %d, Crecimiento: %.2f%%"
+BAND_LINE = "%s,%s\tPromedio_Energia=%.6f,Total_Eventos=%d"
+OLS_LINES = ("Modelo_Regresion\tEcuacion: ENERGIA = %.6f + %.6f*FRECUENCIA + %.6f*DURACION, N=%d\n"
+             "Estadisticas\tMedia_Frecuencia=%.2f, Media_Duracion=%.2f, Media_Energia=%.6f")
+PROFILE_LINES = ("%s\tN=%d,P(clase)=%.4f,Media_Freq=%.2f,Std_Freq=%.2f,Media_Dur=%.2f,Std_Dur=%.2f,"
+                 "Media_Energ=%.6f,Std_Energ=%.6f\n"
+                 "%s_Reglas\tSi Frecuencia cerca de %.2f y Duracion cerca de %.2f entonces probablemente es %s")
+
 NUMERIC_RAW_COLUMNS = ["FECHA_UTC", "HORA_UTC", "FECHA_CORTE", "ANIO", FREQUENCY, DURATION, ENERGY]
 
 CLEAN_COLUMNS = ["FECHA_CORTE", EVENT_TIME, "UBIGEO", "ANIO", "DEPARTAMENTO", "PROVINCIA", "TIPO", FREQUENCY,
@@ -91,23 +105,23 @@ def seismic_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlier_summary(_events(spark, tables_dir), [FREQUENCY, DURATION, ENERGY])
 
 
-def _single_value(spark, value: float | None, name: str, job: str, output_dir) -> DataFrame:
+def _single_value(spark, value: float | None, name: str, job: str, layout: str, output_dir) -> DataFrame:
     rows = [] if value is None else [(float(value),)]
     result = spark.createDataFrame(rows, T.StructType([T.StructField(name, T.DoubleType())]))
-    return publish_lines(result, job, field(name), output_dir)
+    return publish_lines(result, job, F.format_string(layout, field(name)), output_dir)
 
 
 def mean_event_duration(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean duration of the cleaned events; no row when no event has a duration."""
     stats = _events(spark, tables_dir).agg(F.count(DURATION).alias("n"), F.avg(DURATION).alias("mean_duration"))
     result = stats.where(F.col("n") > 0).select("mean_duration")
-    return publish_lines(result, "mean_event_duration", field("mean_duration"), output_dir)
+    return publish_lines(result, "mean_event_duration", F.format_string(MEAN_LINE, field("mean_duration")), output_dir)
 
 
 def median_event_duration(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exact median duration of the cleaned events (mean of the two middle values for an even count)."""
     median = exact_percentiles(_events(spark, tables_dir), [DURATION], [0.5])[DURATION][0]
-    return _single_value(spark, median, "median_duration", "median_event_duration", output_dir)
+    return _single_value(spark, median, "median_duration", "median_event_duration", MEDIAN_LINE, output_dir)
 
 
 def stddev_event_duration(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,7 +129,8 @@ def stddev_event_duration(spark: SparkSession, tables_dir: str, output_dir: str
     stats = _events(spark, tables_dir).agg(F.count(DURATION).alias("n"),
                                            F.stddev_pop(DURATION).alias("stddev_duration"))
     result = stats.where(F.col("n") > 0).select("stddev_duration")
-    return publish_lines(result, "stddev_event_duration", field("stddev_duration"), output_dir)
+    return publish_lines(result, "stddev_event_duration", F.format_string(STDDEV_LINE, field("stddev_duration")),
+                         output_dir)
 
 
 def _monthly_totals(events: DataFrame) -> DataFrame:
@@ -136,11 +151,13 @@ def monthly_energy_growth_rank(spark: SparkSession, tables_dir: str, output_dir:
     pairs = with_previous_period(totals, "month", "total_energy", previous_month_text("month", "yyyy-MM"))
     ranked = growth_ranking(pairs, "month", "total_energy").orderBy("rank")
     folder = run_folder(spark, "monthly_energy_growth_rank", output_dir)
-    write_lines(totals.orderBy("month"), f"{folder}/totals", key_value_line(["month"], ["total_energy"]),
-                single_file=True)
+    write_lines(totals.orderBy("month"), f"{folder}/totals",
+                F.format_string(MONTH_TOTAL_LINE, F.col("month"), field("total_energy")), single_file=True)
     write_lines(pairs.orderBy("month"), f"{folder}/pairs",
-                key_value_line(["month"], ["total_energy", "previous_total"]), single_file=True)
-    line = F.format_string("%d\t%s\t%s", F.col("rank"), F.col("month"), F.bround("growth_pct", 2).cast("string"))
+                F.format_string(MONTH_PAIR_LINE, F.col("month"), field("total_energy"), field("previous_total")),
+                single_file=True)
+    # Growth is shown rounded half-to-even to two decimals; the ranking uses the unrounded value.
+    line = F.format_string(GROWTH_RANK_LINE, F.col("month"), F.col("rank"), F.bround("growth_pct", 2))
     result = ranked.select("month", "total_energy", "previous_total", "growth_pct", F.col("rank").cast("int"))
     return publish_lines(result, "monthly_energy_growth_rank", line, f"{folder}/ranking")
 
@@ -158,8 +175,7 @@ def energy_by_frequency_band(spark: SparkSession, tables_dir: str, output_dir: s
         F.avg(ENERGY).alias("mean"), F.count(ENERGY).alias("energy_count"))
     result = grouped.select("TIPO", "band", F.coalesce(F.round("mean", 6), F.lit(0.0)).alias("mean_energy"),
                             "energy_count")
-    line = F.format_string("%s_%s\t%.6f,%d", field("TIPO"), F.col("band"), F.col("mean_energy"),
-                           F.col("energy_count"))
+    line = F.format_string(BAND_LINE, field("TIPO"), F.col("band"), F.col("mean_energy"), F.col("energy_count"))
     return publish_lines(result, "energy_by_frequency_band", line, output_dir)
 
 
@@ -203,8 +219,8 @@ def energy_day_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_ols_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Least squares of energy on main frequency and duration over the cleaned events; writes the equation."""
     fit = ols_two_features(_events(spark, tables_dir), ENERGY, FREQUENCY, DURATION)
-    line = F.format_string("ENERGIA = %s + %s * FRECUENCIA_PRINCIPAL + %s * DURACION (n = %s)",
-                           field("intercept"), field("coef_frequency"), field("coef_duration"), field("n"))
+    line = F.format_string(OLS_LINES, "intercept", "coef_frequency", "coef_duration", "n", "mean_frequency",
+                           "mean_duration", "mean_energy")
     return publish_lines(fit, "energy_ols_fit", line, output_dir)
 
 
@@ -212,9 +228,10 @@ def event_type_gaussian_profile(spark: SparkSession, tables_dir: str, output_dir
     """Per event type: size, prior and mean / population deviation of frequency, duration and energy."""
     profile = gaussian_class_profile(_events(spark, tables_dir), "TIPO",
                                      {"frequency": FREQUENCY, "duration": DURATION, "energy": ENERGY})
-    values = ["n", "prior", "mean_frequency", "std_frequency", "mean_duration", "std_duration", "mean_energy",
-              "std_energy"]
-    return publish_lines(profile, "event_type_gaussian_profile", key_value_line(["TIPO"], values), output_dir)
+    line = F.format_string(PROFILE_LINES, "TIPO", "n", "prior", "mean_frequency", "std_frequency", "mean_duration",
+                           "std_duration", "mean_energy", "std_energy", "TIPO", "mean_frequency", "mean_duration",
+                           "TIPO")
+    return publish_lines(profile, "event_type_gaussian_profile", line, output_dir)
 
 
 # Reference SQL (DuckDB) over a view ``seismic_events`` of the raw catalogue; used by the tests.
