@@ -87,3 +87,20 @@ def test_injury_statistics_on_four_rows(spark, tmp_path):
     assert row["approx_median_injuries"] == 2
     assert math.isclose(row["stddev_injuries"], math.sqrt(50 / 3))
     assert (row["mean_injuries"], row["max_injuries"], row["min_injuries"]) == (4.0, 10, 1)
+
+
+def _lines(folder):
+    import glob
+    return sorted(line for f in glob.glob(f"{folder}/**/part-*", recursive=True)
+                  for line in open(f, encoding="utf-8").read().splitlines())
+
+
+def test_written_report_lines(spark, tmp_path):
+    rows = [report(dep="LIMA", dead="1", hurt="2", hora="08:30"), report(dep="LIMA", dead="1", hurt="0", hora="08:10")]
+    folder = write_tables(spark, tmp_path / "t", {"road_accidents": rows})
+    accidents.deaths_by_department_mode(spark, folder, output_dir=str(tmp_path / "deaths")).collect()
+    assert _lines(tmp_path / "deaths") == ["((LIMA,CHOQUE),2)"]
+    accidents.death_range_by_department(spark, folder, output_dir=str(tmp_path / "range")).collect()
+    assert _lines(tmp_path / "range") == ["LIMA -> Max: 1, Min: 1"]
+    accidents.severity_by_hour(spark, folder, output_dir=str(tmp_path / "hour")).collect()
+    assert _lines(tmp_path / "hour") == ["(8,4.0)"]

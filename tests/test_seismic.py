@@ -126,3 +126,16 @@ def test_ols_agrees_with_mllib(spark, odd_dir):
     assert math.isclose(row["intercept"], lr.intercept, rel_tol=1e-6, abs_tol=1e-12)
     assert math.isclose(row["coef_frequency"], lr.coefficients[0], rel_tol=1e-6, abs_tol=1e-12)
     assert math.isclose(row["coef_duration"], lr.coefficients[1], rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_written_report_lines(spark, tables, tmp_path):
+    import glob
+    folder = tables([event(20240101, 10 + i, dur=d, freq=2.0, energy=0.5) for i, d in enumerate([1.0, 2.0, 3.0, 10.0])])
+    seismic.median_event_duration(spark, folder, output_dir=str(tmp_path / "median")).collect()
+    seismic.energy_by_frequency_band(spark, folder, output_dir=str(tmp_path / "bands")).collect()
+
+    def lines(name):
+        return [line for f in glob.glob(str(tmp_path / name / "**" / "part-*"), recursive=True)
+                for line in open(f, encoding="utf-8").read().splitlines()]
+    assert lines("median") == ["Mediana Duracion\t2.5"]
+    assert lines("bands") == ["VT,Baja\tPromedio_Energia=0.500000,Total_Eventos=4"]
