@@ -124,6 +124,16 @@ def school_jdbc_roundtrip(spark: SparkSession, tables_dir: str, jdbc_url: str, j
         "staff": read_jdbc(spark, jdbc_url, "staff", jdbc_properties, "cod_mod", partitions)})
 
 
+def school_table_row_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write institutions and staff as Parquet tables, read them back and count each one's rows."""
+    institutions, staff = _tables(spark, tables_dir)
+    folder = run_folder(spark, "school_table_row_counts", output_dir)
+    institutions.write.parquet(f"{folder}/institutions")
+    staff.write.parquet(f"{folder}/staff")
+    return row_counts({"institutions": spark.read.parquet(f"{folder}/institutions"),
+                       "staff": spark.read.parquet(f"{folder}/staff")})
+
+
 def school_staff_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The staff side of the split, written as Parquet under the run folder and returned."""
     staff = staff_rows(read_census(spark, tables_dir))
@@ -479,3 +489,8 @@ SCHOOLS_SORTED_BY_LOCATION_SQL = f"""
 SELECT nombre_colegio, departamento, distrito FROM ({INSTITUTIONS_SQL})
 ORDER BY departamento NULLS FIRST, distrito NULLS FIRST
 """
+
+SCHOOL_TABLE_ROW_COUNTS_SQL = """
+SELECT 'institutions' AS table_name, count(DISTINCT cod_mod)::BIGINT AS row_count FROM school_census
+UNION ALL SELECT 'staff', count(*)::BIGINT FROM school_census
+"""

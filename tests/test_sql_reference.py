@@ -30,6 +30,7 @@ CASES = [
     (electricity.count_duplicate_billing_rows, electricity.COUNT_DUPLICATE_BILLING_ROWS_SQL),
     (schools.normalize_schools, schools.INSTITUTIONS_SQL),
     (schools.school_staff_table, schools.STAFF_SQL),
+    (schools.school_table_row_counts, schools.SCHOOL_TABLE_ROW_COUNTS_SQL),
     (schools.rural_public_schools, schools.RURAL_PUBLIC_SCHOOLS_SQL),
     (schools.schools_sorted_by_location, schools.SCHOOLS_SORTED_BY_LOCATION_SQL),
     (schools.schools_by_level, schools.SCHOOLS_BY_LEVEL_SQL),
