@@ -10,7 +10,9 @@ jobs train MLlib forests and a linear regression on their join.
 Institutions are built with an aggregation (the smallest row of each code), so
 a code listed many times is reduced on the map side.  Joins of institutions
 and staff shuffle both on ``cod_mod`` unless adaptive execution finds one side
-small at run time; filters are applied before the join on each side.
+small at run time; filters are applied before the join on each side.  Staff
+rows are the streamed (left) side and institutions, one row per code, the
+buffered side, so a code with very many staff rows never has to be buffered.
 """
 
 from __future__ import annotations
@@ -193,7 +195,7 @@ def large_rural_schools(spark: SparkSession, tables_dir: str, above: int = LARGE
     rural = institutions.where(F.col("area_geografica") == RURAL).select("cod_mod", "nombre_colegio", "departamento")
     large = staff.where(F.col("total_docentes") > above).select(
         "cod_mod", "total_docentes", "docentes_hombres", "docentes_mujeres")
-    return rural.join(large, "cod_mod").select("nombre_colegio", "departamento", "total_docentes",
+    return large.join(rural, "cod_mod").select("nombre_colegio", "departamento", "total_docentes",
                                                "docentes_hombres", "docentes_mujeres")
 
 
@@ -223,7 +225,7 @@ def contract_majority_schools(spark: SparkSession, tables_dir: str, limit: int =
     institutions, staff = _tables(spark, tables_dir)
     return run_sql(spark, """
         SELECT i.nombre_colegio, i.departamento, i.tipo_gestion, s.condicion_nombrados, s.condicion_contratados
-        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        FROM {staff} s JOIN {institutions} i ON i.cod_mod = s.cod_mod
         WHERE s.condicion_contratados > s.condicion_nombrados
         LIMIT {limit}""", institutions=institutions, staff=staff, limit=int(limit))
 
@@ -234,7 +236,7 @@ def largest_schools_in_department(spark: SparkSession, tables_dir: str, departme
     institutions, staff = _tables(spark, tables_dir)
     return run_sql(spark, """
         SELECT i.nombre_colegio, i.distrito, s.total_docentes
-        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        FROM {staff} s JOIN {institutions} i ON i.cod_mod = s.cod_mod
         WHERE i.departamento = {department}
         ORDER BY s.total_docentes DESC NULLS LAST
         LIMIT {k}""", institutions=institutions, staff=staff, department=department, k=int(k))
@@ -245,7 +247,7 @@ def smallest_preschools(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     institutions, staff = _tables(spark, tables_dir)
     return run_sql(spark, """
         SELECT i.provincia, i.distrito, i.nombre_colegio, s.total_docentes
-        FROM {institutions} i JOIN {staff} s ON i.cod_mod = s.cod_mod
+        FROM {staff} s JOIN {institutions} i ON i.cod_mod = s.cod_mod
         WHERE i.nivel_educativo = {level} AND s.total_docentes > 0 AND s.total_docentes <= 2
         ORDER BY i.provincia ASC NULLS FIRST, s.total_docentes ASC
         LIMIT {k}""", institutions=institutions, staff=staff, level=PRESCHOOL, k=int(k))
@@ -275,7 +277,7 @@ def training_table(spark: SparkSession, tables_dir: str, train_fraction: float |
     if train_fraction is not None:
         staff_side = assign_split(staff_side, train_fraction, seed)
         extra = ["split"]
-    pairs = institutions.select("cod_mod", "nivel_educativo", "area_geografica").join(staff_side, "cod_mod")
+    pairs = staff_side.join(institutions.select("cod_mod", "nivel_educativo", "area_geografica"), "cod_mod")
     return drop_incomplete(pairs.select(TRAINING_COLUMNS + extra), subset=TRAINING_COLUMNS)
 
 
