@@ -73,13 +73,16 @@ def _grid(grid: int) -> Column:
 
 
 def _first_round(df: DataFrame, columns: list[str], fractions: Column, accuracy: int) -> dict:
+    """Per column: count, approximate distinct count, min, max, sketch grid, mean and sample deviation."""
     aggs = []
     for i, c in enumerate(columns):
         v = _value(df, c)
         aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}"), F.min(v).alias(f"lo{i}"),
-                 F.max(v).alias(f"hi{i}"), F.percentile_approx(v, fractions, accuracy).alias(f"e{i}")]
+                 F.max(v).alias(f"hi{i}"), F.percentile_approx(v, fractions, accuracy).alias(f"e{i}"),
+                 F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}")]
     row = df.agg(*aggs).first()
-    return {c: (row[f"n{i}"], row[f"d{i}"], row[f"lo{i}"], row[f"hi{i}"], row[f"e{i}"])
+    return {c: {"n": row[f"n{i}"], "d": row[f"d{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"],
+                "edges": row[f"e{i}"], "mean": row[f"mean{i}"], "stddev": row[f"sd{i}"]}
             for i, c in enumerate(columns)}
 
 
@@ -152,21 +155,23 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int
 
     ``ranks`` maps a column to its wanted ranks, or is a function from a
     column's non-null count to them (so no separate counting pass is needed).
-    Returns ``({(column, rank): value}, {column: count})``.
+    Returns ``({(column, rank): value}, summary)``, where ``summary[column]``
+    holds the count, min, max, mean and sample deviation from the first pass.
     """
     fractions = _grid(grid)
     stats = _first_round(df, columns, fractions, accuracy)
-    counts = {c: stats[c][0] for c in columns}
     targets: list[_Target] = []
     for name in columns:
-        n, d, lo, hi, edges = stats[name]
-        wanted = ranks(n) if callable(ranks) else ranks.get(name, [])
+        st = stats[name]
+        wanted = ranks(st["n"]) if callable(ranks) else ranks.get(name, [])
         for rank in sorted(set(wanted)):
-            if 0 <= rank < n:
-                targets.append(_Target(name, rank, lo=lo, hi=hi, inside=n, distinct=d, edges=edges or []))
+            if 0 <= rank < st["n"]:
+                targets.append(_Target(name, rank, lo=st["min"], hi=st["max"], inside=st["n"], distinct=st["d"],
+                                       edges=st["edges"] or []))
     _refine(df, targets, fractions, grid, accuracy, collect_limit, max_rounds)
     _collect(df, targets)
-    return {(t.name, t.rank): t.value for t in targets}, counts
+    summary = {c: {k: stats[c][k] for k in ("n", "min", "max", "mean", "stddev")} for c in columns}
+    return {(t.name, t.rank): t.value for t in targets}, summary
 
 
 def exact_percentiles(df: DataFrame, columns: list[str], probabilities: list[float],
@@ -177,13 +182,19 @@ def exact_percentiles(df: DataFrame, columns: list[str], probabilities: list[flo
     position p * (n - 1) and is interpolated between its two neighbours.  A
     column without values gives None.
     """
+    return summarize(df, columns, probabilities, **options)[0]
+
+
+def summarize(df: DataFrame, columns: list[str], probabilities: list[float], **options):
+    """``exact_percentiles`` together with each column's count, min, max, mean and sample deviation,
+    all from the same passes.  Returns ``(percentiles, summary)``."""
     def wanted(n: int) -> list[int]:
         return [r for p in probabilities for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))] if n else []
 
-    found, counts = exact_ranks(df, columns, wanted, **options)
+    found, summary = exact_ranks(df, columns, wanted, **options)
     result: dict[str, list[float | None]] = {}
     for c in columns:
-        n = counts[c]
+        n = summary[c]["n"]
         if not n:
             result[c] = [None] * len(probabilities)
             continue
@@ -193,4 +204,4 @@ def exact_percentiles(df: DataFrame, columns: list[str], probabilities: list[flo
             lo, hi = found[(c, math.floor(pos))], found[(c, math.ceil(pos))]
             values.append(lo + (pos - math.floor(pos)) * (hi - lo))
         result[c] = values
-    return result
+    return result, summary
