@@ -229,9 +229,9 @@ def _usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, .
     return _fit_after_indexing(pipeline, rows, train), rows, train, test, classes
 
 
-def _with_sizes(metrics: dict, train: DataFrame, test: DataFrame) -> dict:
-    sizes = train.agg(F.count(F.lit(1))).first()[0], test.agg(F.count(F.lit(1))).first()[0]
-    metrics.update({"train_rows": float(sizes[0]), "test_rows": float(sizes[1])})
+def _with_sizes(metrics: dict, rows: DataFrame) -> dict:
+    sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    metrics.update({"train_rows": float(sizes.get("train", 0)), "test_rows": float(sizes.get("test", 0))})
     return metrics
 
 
@@ -239,8 +239,8 @@ def classify_usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tupl
                               max_iter: int = 100) -> DataFrame:
     """Perceptron (layers 2, 5, 4, classes; block 128; seed 12345) predicting use from consumption
     and supplies, trained on 80% of the rows; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    model, rows, train, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
-    metrics = _with_sizes(classification_metrics(model.transform(test)), train, test)
+    model, rows, _, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
+    metrics = _with_sizes(classification_metrics(model.transform(test)), rows)
     metrics["classes"] = float(classes)
     rows.unpersist()
     return metrics_frame(spark, metrics)
@@ -268,8 +268,8 @@ def _company_group_forest(spark: SparkSession, tables_dir: str):
 def classify_company_group_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest (10 trees, depth 5, seed 12345) predicting company group from consumption and
     supplies; held-out accuracy, weighted precision, recall, F1 and log loss."""
-    model, rows, train, test = _company_group_forest(spark, tables_dir)
-    metrics = _with_sizes(classification_metrics(model.transform(test)), train, test)
+    model, rows, _, test = _company_group_forest(spark, tables_dir)
+    metrics = _with_sizes(classification_metrics(model.transform(test)), rows)
     rows.unpersist()
     return metrics_frame(spark, metrics)
 
