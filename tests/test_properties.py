@@ -58,3 +58,28 @@ def test_day_classes_match_brute_force(spark, days):
         medium = sum(1 for e in totals if 1.5 * mean > e >= 0.5 * mean)
         expected[year] = (len(totals), high, medium, len(totals) - high - medium)
     assert got == expected
+
+
+ROWS = st.lists(st.tuples(st.integers(min_value=0, max_value=6), st.sampled_from(["a", "b", " a", None]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=3))), max_size=80)
+
+
+@SETTINGS
+@given(ROWS)
+def test_first_row_per_key_takes_whole_source_rows(spark, rows):
+    from quipu.operators.relational import first_row_per_key
+    df = spark.createDataFrame(rows, "k int, s string, n int")
+    got = [tuple(r) for r in first_row_per_key(df, "k").collect()]
+    assert sorted(r[0] for r in got) == sorted({r[0] for r in rows})
+    assert all(r in rows for r in got)
+
+
+@SETTINGS
+@given(ROWS)
+def test_duplicate_count_matches_counter(spark, rows):
+    from collections import Counter
+
+    from quipu.operators.profiling import count_duplicate_rows
+    df = spark.createDataFrame(rows, "k int, s string, n int")
+    got = count_duplicate_rows(df).first()
+    assert (got["total_rows"], got["duplicate_rows"]) == (len(rows), sum(c - 1 for c in Counter(rows).values()))
