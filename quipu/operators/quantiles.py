@@ -149,7 +149,7 @@ def _collect(df: DataFrame, targets: list[_Target]) -> None:
                 break
 
 
-def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int = 20_000, grid: int = 1000,
+def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int = 50_000, grid: int = 1000,
                 accuracy: int = 10_000, max_rounds: int = 30):
     """The value at 0-based ranks of each column's non-null values (as double).
 
