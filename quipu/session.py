@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "quipu.output.dir"
+# Where a local session without spark.checkpoint.dir keeps its scratch folder (Spark's own setting is fixed at start).
+LOCAL_ROOT_CONF = "quipu.local.dir"
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,23 +59,24 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  A local session without it gets a
+    The setting is read from the session (or from the context's checkpoint
+    folder, when one was set in code).  A local session without either gets a
     fresh scratch folder, registered as its checkpoint folder; a cluster session
     without it is a configuration error, because a machine-local folder would
     not survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_CONF, None)
+            or context.getCheckpointDir())
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="quipu-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(LOCAL_ROOT_CONF, root)
+    context.setCheckpointDir(root)
     return root
 
 
