@@ -107,8 +107,8 @@ def accidents_by_department_mode(spark: SparkSession, tables_dir: str, output_di
 
 def july_accident_sample(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          fraction: float = SAMPLE_FRACTION, seed: int | None = None,
-                         key: list[str] | None = None) -> DataFrame:
-    """A one-in-ten Bernoulli sample of the reports, keeping those dated in July of any year.
+                         key: list[str] | None = None, month: int = JULY) -> DataFrame:
+    """A one-in-ten Bernoulli sample of the reports, keeping those dated in July (``month``) of any year.
 
     Filtering on the month first and sampling second keeps exactly the same
     distribution (each July row survives with probability ``fraction``) while
@@ -117,7 +117,7 @@ def july_accident_sample(spark: SparkSession, tables_dir: str, output_dir: str |
     the seed instead, so the same reports are sampled on every run.
     """
     clean = _clean(spark, tables_dir)
-    july = clean.where(F.month("fecha_accidente") == JULY)
+    july = clean.where(F.month("fecha_accidente") == month)
     drawn = keyed_sample(july, fraction, key, seed or 0) if key else bernoulli_sample(july, fraction, seed)
     sample = keep(drawn)
     folder = run_folder(spark, "july_accident_sample", output_dir)

@@ -199,9 +199,9 @@ def large_rural_schools(spark: SparkSession, tables_dir: str, above: int = LARGE
                                                "docentes_hombres", "docentes_mujeres")
 
 
-def gender_balance_rows(staff: DataFrame) -> DataFrame:
-    """Staff rows with teachers, the share of women and its category (bounds count as balanced)."""
-    low, high = BALANCE_BOUNDS
+def gender_balance_rows(staff: DataFrame, low: float = BALANCE_BOUNDS[0], high: float = BALANCE_BOUNDS[1]) -> DataFrame:
+    """Staff rows with teachers, the share of women and its category: above ``high`` female majority,
+    below ``low`` male majority, otherwise (bounds and unknown shares included) balanced."""
     staffed = staff.where(F.col("total_docentes") > 0)
     ratio = F.col("docentes_mujeres") / F.col("total_docentes")
     category = F.when(ratio > high, FEMALE_MAJORITY).when(ratio < low, MALE_MAJORITY).otherwise(BALANCED)
