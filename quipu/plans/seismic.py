@@ -100,9 +100,9 @@ def count_duplicate_seismic_rows(spark: SparkSession, tables_dir: str) -> DataFr
     return count_duplicate_rows(read_seismic_export(spark, tables_dir))
 
 
-def seismic_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Box-plot figures of frequency, duration and energy of the cleaned events."""
-    return outlier_summary(_events(spark, tables_dir), [FREQUENCY, DURATION, ENERGY])
+def seismic_outlier_summary(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
+    """Box-plot figures of frequency, duration and energy of the cleaned events (whiskers at ``k`` IQR)."""
+    return outlier_summary(_events(spark, tables_dir), [FREQUENCY, DURATION, ENERGY], k)
 
 
 def _single_value(spark, value: float | None, name: str, job: str, layout: str, output_dir) -> DataFrame:
@@ -162,16 +162,17 @@ def monthly_energy_growth_rank(spark: SparkSession, tables_dir: str, output_dir:
     return publish_lines(result, "monthly_energy_growth_rank", line, f"{folder}/ranking")
 
 
-def frequency_band(frequency: str = FREQUENCY) -> F.Column:
-    low, high = BAND_EDGES
+def frequency_band(frequency: str = FREQUENCY, edges: tuple[float, float] = BAND_EDGES) -> F.Column:
+    low, high = edges
     return (F.when(F.col(frequency) < low, BAND_NAMES[0]).when(F.col(frequency) < high, BAND_NAMES[1])
             .otherwise(BAND_NAMES[2]))
 
 
-def energy_by_frequency_band(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def energy_by_frequency_band(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                             edges: tuple[float, float] = BAND_EDGES) -> DataFrame:
     """Mean energy (6 decimals, 0 when no energy) and energy count per (type, frequency band)."""
     events = _events(spark, tables_dir).where(F.col(FREQUENCY).isNotNull())
-    grouped = events.groupBy("TIPO", frequency_band().alias("band")).agg(
+    grouped = events.groupBy("TIPO", frequency_band(FREQUENCY, edges).alias("band")).agg(
         F.avg(ENERGY).alias("mean"), F.count(ENERGY).alias("energy_count"))
     result = grouped.select("TIPO", "band", F.coalesce(F.round("mean", 6), F.lit(0.0)).alias("mean_energy"),
                             "energy_count")
@@ -211,9 +212,10 @@ def daily_energy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_totals(_events(spark, tables_dir))
 
 
-def energy_day_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per year: high, medium and low energy days against that year's mean daily energy."""
-    return annual_day_classes(_daily_totals(_events(spark, tables_dir)))
+def energy_day_classes(spark: SparkSession, tables_dir: str, high: float = 1.5, low: float = 0.5) -> DataFrame:
+    """Per year: high (at least ``high`` x the year's mean daily energy), medium (at least ``low`` x)
+    and low energy days."""
+    return annual_day_classes(_daily_totals(_events(spark, tables_dir)), high=high, low=low)
 
 
 def energy_ols_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
