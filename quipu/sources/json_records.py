@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 
 def _as_array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Prefix the first record of a partition with ``[`` and every other with ``,``; close with ``]``."""
+    """Prefix the first record of a partition with ``[`` and every other with ``,``; close with ``]``
+    (a partition without records becomes ``[]``)."""
     first = True
     for batch in batches:
         if batch.num_rows == 0:
@@ -35,8 +36,8 @@ def _as_array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         else:
             lines = pc.binary_join_element_wise(",", records, "")
         yield pa.RecordBatch.from_arrays([lines], ["value"])
-    if not first:
-        yield pa.RecordBatch.from_arrays([pa.array(["]"], pa.string())], ["value"])
+    # A partition without records still writes a valid (empty) array.
+    yield pa.RecordBatch.from_arrays([pa.array(["[]" if first else "]"], pa.string())], ["value"])
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
