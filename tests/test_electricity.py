@@ -51,7 +51,8 @@ def test_json_arrays_round_trip(spark, tmp_path):
 
 
 def test_star_row_counts_read_arrays_back(spark, odd_dir):
-    counts = {r["table_name"]: r["row_count"] for r in electricity.consumption_star_row_counts(spark, odd_dir).collect()}
+    result = electricity.consumption_star_row_counts(spark, odd_dir)
+    counts = {r["table_name"]: r["row_count"] for r in result.collect()}
     assert counts["fact"] == spark.read.parquet(f"{odd_dir}/power_billing.parquet").count()
     assert counts["companies"] == electricity.company_dimension(spark, odd_dir).count()
 

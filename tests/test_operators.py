@@ -10,7 +10,8 @@ from quipu.operators.timeseries import with_annual_baseline, with_previous_perio
 
 
 def test_first_row_per_key_takes_one_whole_row(spark):
-    df = spark.createDataFrame([(1, "b", "x"), (1, "a", "y"), (2, None, "z"), (1, "a", "y")], "k int, p string, q string")
+    df = spark.createDataFrame([(1, "b", "x"), (1, "a", "y"), (2, None, "z"), (1, "a", "y")],
+                               "k int, p string, q string")
     got = sorted(tuple(r) for r in first_row_per_key(df, "k").collect())
     assert got == [(1, "a", "y"), (2, None, "z")]
     got = sorted(tuple(r) for r in first_row_per_key(df, "k", order_by=["q"]).collect())
@@ -112,7 +113,8 @@ def test_dataframe_level_cleaning(spark):
     dates = [r["d"] for r in parse_dates(df, ["d"]).collect()]
     assert dates == [dt.date(2024, 1, 15), None]
     stamps = combine_date_time(df, "fd", "ft", "ts")
-    assert "fd" not in stamps.columns and [r["ts"] for r in stamps.collect()] == [dt.datetime(2024, 1, 1, 0, 0, 5), None]
+    assert "fd" not in stamps.columns
+    assert [r["ts"] for r in stamps.collect()] == [dt.datetime(2024, 1, 1, 0, 0, 5), None]
     assert [r["h"] for r in extract_hour(df, "h").collect()] == [8, 0]
 
 
