@@ -58,18 +58,29 @@ def with_annual_baseline(daily: DataFrame, day: str = "day", total: str = "total
     return daily.withColumn("year", F.year(day)).withColumn(mean_name, F.avg(total).over(per_year))
 
 
+def classify_days(daily: DataFrame, day: str = "day", total: str = "total_energy", high: float = 1.5,
+                  low: float = 0.5) -> DataFrame:
+    """Each day with its total, its year's mean daily total and its class: ``high`` when the total is at
+    least ``high`` x the mean, ``medium`` when at least ``low`` x, else ``low``."""
+    with_baseline = with_annual_baseline(daily, day, total)
+    mean = F.col("mean_daily_energy")
+    day_class = (F.when(F.col(total) >= mean * high, F.lit("high"))
+                 .when(F.col(total) >= mean * low, F.lit("medium")).otherwise(F.lit("low")))
+    return with_baseline.select(F.col(day), F.col("year").cast("int").alias("year"), F.col(total), mean,
+                                day_class.alias("day_class"))
+
+
 def annual_day_classes(daily: DataFrame, day: str = "day", total: str = "total_energy",
                        high: float = 1.5, low: float = 0.5) -> DataFrame:
     """Per year: days with a total, their mean total, the high threshold and counts of high,
-    medium and low days against that year's mean."""
-    with_baseline = with_annual_baseline(daily, day, total)
-    high_t = F.col("mean_daily_energy") * high
-    low_t = F.col("mean_daily_energy") * low
-    return (with_baseline.groupBy("year").agg(
+    medium and low days against that year's mean (the per-day classes of ``classify_days``, counted)."""
+    classes = classify_days(daily, day, total, high, low)
+    counts = classes.groupBy("year").agg(
         F.count(F.lit(1)).alias("day_count"),
         F.first("mean_daily_energy").alias("mean_daily_energy"),
-        F.count_if(F.col(total) >= high_t).alias("high_days"),
-        F.count_if((F.col(total) < high_t) & (F.col(total) >= low_t)).alias("medium_days"),
-        F.count_if((F.col(total) < high_t) & (F.col(total) < low_t)).alias("low_days"))
-        .select(F.col("year").cast("int").alias("year"), "day_count", "mean_daily_energy",
-                (F.col("mean_daily_energy") * high).alias("high_threshold"), "high_days", "medium_days", "low_days"))
+        F.count_if(F.col("day_class") == "high").alias("high_days"),
+        F.count_if(F.col("day_class") == "medium").alias("medium_days"),
+        F.count_if(F.col("day_class") == "low").alias("low_days"))
+    return counts.select("year", "day_count", "mean_daily_energy",
+                         (F.col("mean_daily_energy") * high).alias("high_threshold"), "high_days", "medium_days",
+                         "low_days")

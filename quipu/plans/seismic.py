@@ -21,7 +21,8 @@ from quipu.functions import event_timestamp_from_numbers, month_text, previous_m
 from quipu.operators.models import gaussian_class_profile, ols_two_features
 from quipu.operators.profiling import count_duplicate_rows, describe_numeric, outlier_summary, profile_columns
 from quipu.operators.quantiles import exact_percentiles
-from quipu.operators.timeseries import annual_day_classes, growth_ranking, totals_by_period, with_previous_period
+from quipu.operators.timeseries import (annual_day_classes, classify_days, growth_ranking, totals_by_period,
+                                        with_previous_period)
 from quipu.plans.common import keep, publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import write_csv
@@ -218,6 +219,12 @@ def energy_day_classes(spark: SparkSession, tables_dir: str, high: float = 1.5,
     return annual_day_classes(_daily_totals(_events(spark, tables_dir)), high=high, low=low)
 
 
+def energy_day_class_by_day(spark: SparkSession, tables_dir: str, high: float = 1.5, low: float = 0.5) -> DataFrame:
+    """Every day with events: its total energy, its year's mean daily energy and its class
+    (high, medium or low), the per-day view behind ``energy_day_classes``."""
+    return classify_days(_daily_totals(_events(spark, tables_dir)), high=high, low=low)
+
+
 def energy_ols_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Least squares of energy on main frequency and duration over the cleaned events; writes the equation."""
     fit = ols_two_features(_events(spark, tables_dir), ENERGY, FREQUENCY, DURATION)
@@ -323,6 +330,15 @@ SELECT y.year::INTEGER AS year, count(*)::BIGINT AS day_count, y.mean_daily_ener
 FROM daily d JOIN years y ON year(d.day) = y.year GROUP BY y.year, y.mean_daily_energy
 """
 
+ENERGY_DAY_CLASS_BY_DAY_SQL = f"""
+WITH daily AS ({DAILY_ENERGY_TOTALS_SQL}),
+years AS (SELECT year(day) AS year, avg(total_energy) AS mean_daily_energy FROM daily GROUP BY 1)
+SELECT d.day, y.year::INTEGER AS year, d.total_energy, y.mean_daily_energy,
+  CASE WHEN d.total_energy >= 1.5 * y.mean_daily_energy THEN 'high'
+       WHEN d.total_energy >= 0.5 * y.mean_daily_energy THEN 'medium' ELSE 'low' END AS day_class
+FROM daily d JOIN years y ON year(d.day) = y.year
+"""
+
 EVENT_TYPE_GAUSSIAN_PROFILE_SQL = f"""
 SELECT TIPO, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS prior,
   avg(FRECUENCIA_PRINCIPAL) AS mean_frequency, stddev_pop(FRECUENCIA_PRINCIPAL) AS std_frequency,

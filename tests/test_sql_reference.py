@@ -59,6 +59,7 @@ CASES = [
     (seismic.peak_duration_month_by_type, seismic.PEAK_DURATION_MONTH_BY_TYPE_SQL),
     (seismic.daily_energy_totals, seismic.DAILY_ENERGY_TOTALS_SQL),
     (seismic.energy_day_classes, seismic.ENERGY_DAY_CLASSES_SQL),
+    (seismic.energy_day_class_by_day, seismic.ENERGY_DAY_CLASS_BY_DAY_SQL),
     (seismic.energy_ols_fit, seismic.ENERGY_OLS_FIT_SQL),
     (seismic.event_type_gaussian_profile, seismic.EVENT_TYPE_GAUSSIAN_PROFILE_SQL),
 ]
