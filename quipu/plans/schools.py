@@ -72,10 +72,21 @@ def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_any_encoding(spark, path, CENSUS_SCHEMA)
 
 
-def institution_rows(census: DataFrame) -> DataFrame:
-    """One row per school code; all seven attributes come from one census row of that code."""
+def institution_rows(census: DataFrame, file_order: bool = False) -> DataFrame:
+    """One row per school code; all seven attributes come from one census row of that code.
+
+    By default the row kept is the smallest by its seven attributes, which any
+    rerun reproduces.  With ``file_order`` (Parquet sources) it is the code's
+    first row in file order - files by path, rows by position - as a
+    spreadsheet-style "keep first" would pick.
+    """
     renamed = project_columns(census, INSTITUTION_COLUMNS)
-    return first_row_per_key(renamed.where(F.col("cod_mod").isNotNull()), "cod_mod")
+    if not file_order:
+        return first_row_per_key(renamed.where(F.col("cod_mod").isNotNull()), "cod_mod")
+    positioned = renamed.select("*", F.col("_metadata.file_path").alias("__file"),
+                                F.col("_metadata.row_index").alias("__row"))
+    return first_row_per_key(positioned.where(F.col("cod_mod").isNotNull()), "cod_mod",
+                             order_by=["__file", "__row"]).drop("__file", "__row")
 
 
 def staff_rows(census: DataFrame) -> DataFrame:
@@ -83,22 +94,24 @@ def staff_rows(census: DataFrame) -> DataFrame:
     return project_columns(census, STAFF_COLUMNS)
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _tables(spark: SparkSession, tables_dir: str, file_order: bool = False) -> tuple[DataFrame, DataFrame]:
     census = read_census(spark, tables_dir)
-    return institution_rows(census), staff_rows(census)
+    return institution_rows(census, file_order), staff_rows(census)
 
 
 def normalize_schools(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+                      jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                      file_order: bool = False) -> DataFrame:
     """Split the census into institutions and staff and write both.
 
     The tables are written as Parquet under the run folder, and ``cod_mod`` is
     checked to be unique and non-null on the written institutions.  With
     ``jdbc_url`` both are then loaded into that database, replacing earlier
     tables of the same names, with ``cod_mod`` as the institutions' primary key.
-    Returns the written institutions.
+    Returns the written institutions.  ``file_order`` keeps each repeated code's
+    first row in file order instead of its smallest row.
     """
-    institutions, staff = _tables(spark, tables_dir)
+    institutions, staff = _tables(spark, tables_dir, file_order)
     folder = run_folder(spark, "normalize_schools", output_dir)
     institutions.write.parquet(f"{folder}/institutions")
     staff.write.parquet(f"{folder}/staff")

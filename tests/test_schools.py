@@ -71,3 +71,13 @@ def test_census_csv_in_two_encodings(spark, tmp_path):
     rows = schools.read_census_csv(spark, str(tmp_path / "csv")).collect()
     assert [r["cen_edu"] for r in rows] == ["I.E. AÑOS PÚBLICA"] * 2
     assert [r["gestion"] for r in rows] == ["1.Pública"] * 2
+
+
+def test_institutions_in_file_order(spark, tmp_path):
+    rows = [school(1, name="I.E. SOL"), school(2), school(1, name=" i.e. sol "), school(3), school(3, name="A")]
+    folder = write_tables(spark, tmp_path / "t", {"school_census": rows})
+    census = schools.read_census(spark, folder)
+    first = {r["cod_mod"]: r["nombre_colegio"] for r in schools.institution_rows(census, file_order=True).collect()}
+    assert first == {1: "I.E. SOL", 2: "I.E. SOL", 3: "I.E. SOL"}
+    smallest = {r["cod_mod"]: r["nombre_colegio"] for r in schools.institution_rows(census).collect()}
+    assert smallest == {1: " i.e. sol ", 2: "I.E. SOL", 3: "A"}
