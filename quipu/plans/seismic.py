@@ -74,10 +74,15 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_event_rows(read_seismic_export(spark, tables_dir))
 
 
-def clean_seismic_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the catalogue and write it as CSV with a header; returns the cleaned events."""
+def clean_seismic_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         partition_by: list[str] | None = None) -> DataFrame:
+    """Clean the catalogue and write it as CSV with a header; returns the cleaned events.
+
+    ``partition_by`` (for example ``["ANIO"]``) writes one folder per value, so
+    later time-bounded reads skip the other years.
+    """
     events = _events(spark, tables_dir)
-    write_csv(events, run_folder(spark, "clean_seismic_events", output_dir))
+    write_csv(events, run_folder(spark, "clean_seismic_events", output_dir), partition_by=partition_by)
     return events
 
 

@@ -78,8 +78,12 @@ def read_csv_lenient(spark: SparkSession, paths, schema: T.StructType, required:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = UTF_8, mode: str = "errorifexists",
-              single_file: bool = False) -> None:
-    """Write with a header, keeping blanks around text.  ``single_file`` is for small reports only."""
+              single_file: bool = False, partition_by: list[str] | None = None) -> None:
+    """Write with a header, keeping blanks around text.  ``single_file`` is for small reports only;
+    ``partition_by`` writes one sub-folder per value, so later reads filtering on it skip the others."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", True).option("sep", sep).option("encoding", encoding)
-     .options(**_KEEP_BLANKS).csv(path))
+    writer = (out.write.mode(mode).option("header", True).option("sep", sep).option("encoding", encoding)
+              .options(**_KEEP_BLANKS))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)

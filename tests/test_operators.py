@@ -124,3 +124,17 @@ def test_template_lines(spark, tmp_path):
     write_text(df, str(tmp_path / "t"), "(({d},{m}),{n})", single_file=True)
     text = "".join(p.read_text() for p in (tmp_path / "t").glob("part-*"))
     assert sorted(text.split()) == ["((LIMA,CHOQUE),3)", "((null,N.I.),0)"]
+
+
+def test_partitioned_sinks_prune_on_read(spark, tmp_path):
+    from quipu.sources.csv import write_csv
+    from quipu.sources.tables import write_table
+    df = spark.createDataFrame([(2023, "a"), (2024, "b"), (2024, "c")], "year int, v string")
+    write_table(df, str(tmp_path / "t"), partition_by=["year"])
+    assert sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("year=")) == ["year=2023",
+                                                                                             "year=2024"]
+    pruned = spark.read.parquet(str(tmp_path / "t")).where("year = 2024")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and pruned.count() == 2
+    write_csv(df, str(tmp_path / "c"), partition_by=["year"])
+    assert (tmp_path / "c" / "year=2023").is_dir()
