@@ -40,17 +40,25 @@ def _as_array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(["[]" if first else "]"], pa.string())], ["value"])
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as JSON array files, one array per partition, with null fields kept."""
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists", array: bool = True) -> None:
+    """Write ``df`` as JSON array files, one array per partition, with null fields kept.
+
+    With ``array=False`` the files are JSON Lines (one record per line) instead.
+    """
+    if not array:
+        df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+        return
     records = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                                   {"ignoreNullFields": "false"}).alias("record"))
     lines = records.mapInArrow(_as_array_lines, "value string")
     lines.write.mode(mode).text(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read files that each hold one JSON array; every array element becomes a row."""
-    reader = spark.read.option("multiLine", True)
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                      array: bool = True) -> DataFrame:
+    """Read files that each hold one JSON array; every array element becomes a row.
+    With ``array=False`` read JSON Lines."""
+    reader = spark.read.option("multiLine", array)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -72,3 +72,10 @@ def test_top_consumption_rows(spark, odd_dir):
     allv = sorted((r[0] for r in electricity.fact_rows(electricity.read_billing_export(spark, odd_dir))
                    .select("PROMEDIO_CONSUMO").collect()), reverse=True)
     assert top == allv[:3]
+
+
+def test_json_lines_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([(1, "Cañón"), (2, None)], "id long, name string")
+    write_json_records(df, str(tmp_path / "l"), array=False)
+    back = read_json_records(spark, str(tmp_path / "l"), df.schema, array=False)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Cañón"), (2, None)]
