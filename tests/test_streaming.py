@@ -58,3 +58,9 @@ def test_department_totals_from_semicolon_files(spark, tmp_path):
                                                            options=options))
     got = _rows(jobs.read_department_mode_totals(spark, table))
     assert got == [("CUSCO", "DESPISTE", 1, 0, 4), ("LIMA", "CHOQUE", 3, 2, 5)]
+
+
+def test_snapshot_before_the_first_batch_is_empty(spark, tmp_path):
+    totals = jobs.read_department_mode_totals(spark, str(tmp_path / "never-written"))
+    assert totals.count() == 0
+    assert totals.columns == ["departamento", "modalidad", "accident_count", "total_deaths", "total_injuries"]
