@@ -1,0 +1,122 @@
+r"""Secrets in texts: known shapes, and strings too random to be words.
+
+Everything here is a SQL expression.  Known shapes are found by pattern.  Further candidate strings are runs of one
+character class; a window slides over each, the counts of the characters that enter and leave it update its Shannon
+entropy, and a candidate counts as a secret when any window passes its class's threshold and no allow-list pattern
+explains it.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quipu.llm.store import documents
+
+ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# Known shapes: kind, pattern, the group that must be long enough, its least length.  The last two are whole runs, so
+# their pattern asks for the length itself.
+SHAPES = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("hex", r"[0-9a-f]{24,}", 0, 24))
+# Character classes: name, candidate strings, bits that a window must reach.  A candidate of the first mixes digits and
+# capitals, one of the second also small letters, so words, names and numbers are none.  Long runs come in stretches.
+CLASSES = (
+    ("random_hex", r"(?=[0-9A-F]{20})(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,400}", 3.0),
+    ("random_text", r"(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+                    r"[A-Za-z0-9+/_-]{20,400}", 4.0))
+WINDOW = 20
+# Random strings that are no secrets: UUIDs and placeholders.
+ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|placeholder|changeme|xxxx)"
+
+# The matches of a pattern whose group meets a condition, as (start, end, kind, rank) in code points.  Splitting at the
+# pattern gives the stretches between matches, so lengths alone give every position; nothing follows the last stretch.
+_FOUND = """
+if({text} rlike {pattern}, aggregate(
+  transform(arrays_zip(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0),
+                       regexp_extract_all({text}, {pattern}, {group})),
+            m -> struct(m.`0` as gap, m.`1` as hit, m.`2` as inner)),
+  struct(0 as at, cast(array() as array<struct<start:int,end:int,kind:string,rank:int>>) as spans),
+  (s, m) -> struct(
+    s.at + length(m.gap) + coalesce(length(m.hit), 0) as at,
+    if(m.hit is not null and {condition}, array_append(s.spans, named_struct(
+      'start', s.at + length(m.gap), 'end', s.at + length(m.gap) + length(m.hit), 'kind', '{kind}', 'rank', {rank})),
+      s.spans) as spans),
+  s -> s.spans), cast(array() as array<struct<start:int,end:int,kind:string,rank:int>>))"""
+
+# The highest entropy of any window.  {terms}[k] is k * log2(k), and a window's entropy is
+# log2(size) - sum(terms of its character counts) / size.  With `stay` the characters between the one that leaves and
+# the one that enters, each step changes the terms of these two alone (nothing leaves the first window).
+_ENTROPY = """
+aggregate(
+  transform(sequence(1, length({text})), i -> struct(
+    i, substring({text}, greatest(i - {last}, 1), least(i - 1, {last})) as stay, substring({text}, i, 1) as enters,
+    if(i > {window}, substring({text}, i - {window}, 1), '') as leaves)),
+  struct(0D as total, 0D as best),
+  (s, c) -> transform(
+    array(s.total
+          + {terms}[length(c.stay) - length(replace(c.stay, c.leaves, ''))]
+          - {terms}[length(c.stay) - length(replace(c.stay, c.leaves, '')) + 1]
+          + {terms}[length(c.stay) - length(replace(c.stay, c.enters, '')) + 1]
+          - {terms}[length(c.stay) - length(replace(c.stay, c.enters, ''))]),
+    total -> struct(total, greatest(s.best, if(c.i >= {window}, {most} - total / {window}, 0D)) as best))[0],
+  s -> s.best)"""
+
+
+def _quoted(pattern: str) -> str:
+    escaped = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def window_entropy(text: str, window: int = WINDOW) -> str:
+    """SQL for the highest Shannon entropy, in bits, of any ``window`` characters of the expression ``text``."""
+    terms = ", ".join(f"{k * math.log2(k) if k else 0.0!r}D" for k in range(window + 1))
+    return _ENTROPY.format(text=text, window=window, last=window - 1, most=f"{math.log2(window)!r}D",
+                           terms=f"array({terms})")
+
+
+def _found(text: str, kind: str, rank: int, pattern: str, group: int, condition: str) -> str:
+    return _FOUND.format(text=text, kind=kind, rank=rank, pattern=_quoted(pattern), group=group, condition=condition)
+
+
+def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -> DataFrame:
+    """``docs`` with an array of the secrets of every text in the column ``into``, by start and then kind.
+
+    An element has ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``rank`` (the kind's place in the
+    list).  Known shapes come as found, also where different kinds overlap.  A random string is added where it overlaps
+    none of them.  Null and empty texts give an empty array.  Other columns stay as they are.
+    """
+    text = "_scanned_text"
+    shapes = [_found(text, kind, rank, pattern, group, f"length(m.inner) >= {least}")
+              for rank, (kind, pattern, group, least) in enumerate(SHAPES)]
+    random = [_found(text, kind, rank, pattern, 0,
+                     f"not m.hit rlike {_quoted(ALLOWED)} and {window_entropy('m.hit')} >= {bits}D")
+              for rank, (kind, pattern, bits) in enumerate(CLASSES, len(SHAPES))]
+    found = docs.withColumn(text, F.coalesce(F.col(text_column), F.lit(""))).withColumns({
+        "_shapes": F.expr(f"concat({', '.join(shapes)})"), "_random": F.expr(f"concat({', '.join(random)})")})
+    return found.withColumn(into, F.expr("""array_sort(
+        if(size(_random) = 0, _shapes, concat(_shapes, filter(_random, (r, i) ->
+            not exists(_shapes, s -> s.start < r.end and r.start < s.end)
+            and not exists(slice(_random, 1, i), s -> s.start < r.end and r.start < s.end)))),
+        (a, b) -> if(a.start != b.start, a.start - b.start, a.rank - b.rank))""")).drop(text, "_shapes", "_random")
+
+
+def redacted(docs: DataFrame, mark: str = "[secret]", text_column: str = "text") -> DataFrame:
+    """``docs`` with every secret in the texts replaced by ``mark``; secrets that overlap are replaced together."""
+    cut = F.expr(f"""if(size(_secrets) = 0, {text_column}, aggregate(
+        _secrets, struct(0 as at, '' as done),
+        (s, m) -> struct(greatest(s.at, m.end) as at, concat(
+            s.done, substring({text_column}, s.at + 1, greatest(m.start - s.at, 0)),
+            if(m.start < s.at, '', {_quoted(mark)})) as done),
+        s -> concat(s.done, substring({text_column}, s.at + 1))))""")
+    return scanned(docs, text_column, "_secrets").withColumn(text_column, cut).drop("_secrets")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document: counts of each known shape, a digest of their places, and all places."""
+    places = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return scanned(documents(spark, tables_dir).select("doc_id", "text")).select(
+        "doc_id", *[F.expr(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+                    for kind, *_ in SHAPES],
+        F.sha2(F.expr(places(f"filter(secrets, s -> s.rank < {len(SHAPES)})")), 256).alias("base_sha256"),
+        F.expr(places("secrets")).alias("spans"))
