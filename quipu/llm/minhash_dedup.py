@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from quipu.llm.shingles import batches, mixed, shingle_sets
 from quipu.llm.similar_sets import similar_groups
-from quipu.llm.store import documents, stored
+from quipu.llm.store import documents, small_side, stored
 
 POSITIONS = 1 << 20
-BANDS, ROWS = 24, 8  # two texts with a similarity of 0.85 share no bucket with a chance of about 0.0005
+BANDS, ROWS = 18, 6  # two texts with a similarity of 0.85 share no bucket with a chance of about 0.0002
 
 
 class CirculantMinHash:
@@ -100,7 +100,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     sets = stored(base.groupBy("content").agg(F.min("id").alias("item"), F.first("keys").alias("keys")), "distinct")
     groups = similar_groups(
         sets.where("item is not null").select(F.explode("keys").alias("key"), "item"),
-        lambda items: texts.join(items.withColumnRenamed("item", "id"), "id", "left_semi").where(
+        lambda items: texts.join(small_side(items.withColumnRenamed("item", "id")), "id", "left_semi").where(
             "text is not null").withColumnRenamed("id", "item").mapInArrow(_sets(words), "item long, shingles binary")
         .where("length(shingles) > 0"), percent)
     named = sets.select("content", "item").join(groups, "item", "left").select(

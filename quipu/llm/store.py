@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quipu.session import shared_root
 from quipu.sources.tables import read_table
@@ -22,6 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(keys: DataFrame, most: int = 4_000_000) -> DataFrame:
+    """Write a one-column table of numbers and mark it for broadcast if it has at most ``most`` rows (32 MB).
+
+    A join with long texts then leaves the texts where they are; with more rows Spark shuffles both sides.
+    """
+    written = stored(keys, "keys")
+    return F.broadcast(written) if written.count() <= most else written
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
