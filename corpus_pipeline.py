@@ -12,7 +12,7 @@ from quipu.llm.minhash_dedup import near_duplicates
 from quipu.llm.mixing import mixed_documents
 from quipu.llm.packing import packed_documents
 from quipu.llm.quality import quality_scores
-from quipu.llm.secrets import redacted
+from quipu.llm.secret_scan import redacted
 from quipu.llm.store import documents, stored
 from quipu.sources.tables import read_table
 
