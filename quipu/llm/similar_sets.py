@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quipu.llm.components import components
 from quipu.llm.store import stored
 
+DENSE_VALUES = 10_000  # values of a block up to which all its pairs are compared at once
 BLOCK_ITEMS = 64  # items of a bucket that are compared together with another such block
 
 
@@ -35,6 +36,14 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[at] == a))
 
 
+def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Common values of every set of ``one`` with every set of ``two``, as a product of membership tables."""
+    names, places = np.unique(np.concatenate(one + two), return_inverse=True)
+    table = np.zeros((len(one) + len(two), len(names)), np.float32)
+    table[np.repeat(np.arange(len(table)), [len(s) for s in one + two]), places] = 1
+    return table[:len(one)] @ table[len(one):].T
+
+
 def _alike(common, a, b, percent: int):
     return 100 * common >= percent * (a + b - common)
 
@@ -55,14 +64,26 @@ def _compare_blocks(percent: int):
     """Links between a block's items outside the main component and another block, one for each component met."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            us, vs = [], []
+            us, vs, seen = [], [], set()
             for rest, block in zip(batch.column("rest"), batch.column("block")):
                 block = block.as_py()
                 sets = [np.frombuffer(m["shingles"], np.uint64) for m in block]
                 sizes = np.array([len(s) for s in sets])
                 starts = np.cumsum(sizes) - sizes
                 values, groups = np.concatenate(sets), np.array([m["component"] for m in block])
-                for x in rest.as_py():
+                rest = rest.as_py()
+                if len(values) <= DENSE_VALUES and len(rest) > 1:
+                    own = [np.frombuffer(x["shingles"], np.uint64) for x in rest]
+                    hits = _alike(_common(own, sets), np.array([len(o) for o in own])[:, None], sizes, percent)
+                    hits &= groups != np.array([x["component"] for x in rest])[:, None]
+                    for a, b in zip(*np.nonzero(hits)):
+                        if (a, groups[b]) not in seen:
+                            seen.add((a, groups[b]))
+                            us.append(rest[a]["item"])
+                            vs.append(block[b]["item"])
+                    seen.clear()
+                    continue
+                for x in rest:
                     own = np.frombuffer(x["shingles"], np.uint64)
                     if not len(own) or (groups == x["component"]).all():
                         continue
