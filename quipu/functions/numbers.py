@@ -14,9 +14,10 @@ def lenient_whole_number(c: str | Column, default: int = 0) -> Column:
     """Text to an int: spaces trimmed, a decimal number gives its integer part
     (``'2.0'`` is 2, ``' 1'`` is 1), anything else (null, empty, ``N.I.``, ``-``) gives ``default``.
 
-    The value goes through double first because ``try_cast('1.5' AS INT)`` is null.
+    Only digits with an optional sign and decimals count: a cast alone would also read ``5f`` or ``0x1p3``.
     """
-    whole = F.trim(_col(c).cast("string")).try_cast("double").try_cast("int")
+    text = F.trim(_col(c).cast("string"))
+    whole = F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text).try_cast("double").try_cast("int")
     return F.coalesce(whole, F.lit(default))
 
 

@@ -86,9 +86,21 @@ def _first_round(df: DataFrame, columns: list[str], fractions: Column, accuracy:
             for i, c in enumerate(columns)}
 
 
+def _settle(t: _Target, lo: float, hi: float, below: int, inside: int, at_lo: int, at_hi: int) -> None:
+    """Take over a bracket: its ends answer the ranks that fall on them and are left out otherwise, so every round
+    shrinks it, also when many rows share an end's value."""
+    if t.rank < below + at_lo:
+        t.value = lo
+    elif t.rank >= below + inside - at_hi:
+        t.value = hi
+    else:
+        t.lo, t.hi = math.nextafter(lo, math.inf), math.nextafter(hi, -math.inf)
+        t.below, t.inside = below + at_lo, inside - at_lo - at_hi
+
+
 def _refine(df: DataFrame, targets: list[_Target], fractions: Column, grid: int, accuracy: int,
-            collect_limit: int, max_rounds: int) -> None:
-    for _ in range(max_rounds):
+            collect_limit: int) -> None:
+    while True:
         open_targets = [t for t in targets if t.value is None and t.distinct * 2 > collect_limit and t.lo != t.hi]
         if not open_targets:
             break
@@ -104,7 +116,8 @@ def _refine(df: DataFrame, targets: list[_Target], fractions: Column, grid: int,
             v = _value(df, name)
             inside_new = _between(v, nlo, nhi)
             aggs += [F.count_if(_between(v, lo, hi) & (v < F.lit(nlo))).alias(f"lt{j}"),
-                     F.count_if(inside_new).alias(f"m{j}"),
+                     F.count_if(inside_new).alias(f"m{j}"), F.count_if(v == F.lit(nlo)).alias(f"a{j}"),
+                     F.count_if(v == F.lit(nhi)).alias(f"b{j}"),
                      F.approx_count_distinct(F.when(inside_new, v)).alias(f"d{j}"),
                      F.percentile_approx(F.when(inside_new, v), fractions, accuracy).alias(f"e{j}")]
         row = df.agg(*aggs).first()
@@ -113,7 +126,7 @@ def _refine(df: DataFrame, targets: list[_Target], fractions: Column, grid: int,
             j = plans[(t.name, t.lo, t.hi, nlo, nhi)]
             below = t.below + row[f"lt{j}"]
             if below <= t.rank < below + row[f"m{j}"]:
-                t.lo, t.hi, t.below, t.inside = nlo, nhi, below, row[f"m{j}"]
+                _settle(t, nlo, nhi, below, row[f"m{j}"], row[f"a{j}"], row[f"b{j}"])
                 t.distinct, t.edges, t.margin = row[f"d{j}"], row[f"e{j}"] or [], 1
             else:
                 t.margin *= 4  # the sketch missed; widen and try again inside the current bracket
@@ -150,7 +163,7 @@ def _collect(df: DataFrame, targets: list[_Target]) -> None:
 
 
 def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int = 50_000, grid: int = 1000,
-                accuracy: int = 10_000, max_rounds: int = 30):
+                accuracy: int = 10_000):
     """The value at 0-based ranks of each column's non-null values (as double).
 
     ``ranks`` maps a column to its wanted ranks, or is a function from a
@@ -168,7 +181,7 @@ def exact_ranks(df: DataFrame, columns: list[str], ranks, *, collect_limit: int
             if 0 <= rank < st["n"]:
                 targets.append(_Target(name, rank, lo=st["min"], hi=st["max"], inside=st["n"], distinct=st["d"],
                                        edges=st["edges"] or []))
-    _refine(df, targets, fractions, grid, accuracy, collect_limit, max_rounds)
+    _refine(df, targets, fractions, grid, accuracy, collect_limit)
     _collect(df, targets)
     summary = {c: {k: stats[c][k] for k in ("n", "min", "max", "mean", "stddev")} for c in columns}
     return {(t.name, t.rank): t.value for t in targets}, summary

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipu.sources.tables import written_once
+
 # A dimension is broadcast only when its materialised row count is at most this.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -32,20 +33,15 @@ def first_row_per_key(df: DataFrame, key: str | list[str], order_by: list[str] |
     return picked.select(*keys, *[F.col(f"_best._{ordered.index(c)}").alias(c) for c in payload])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Compute a small side once and broadcast it only when its size is proven small.
 
-    The side is cached (memory, spilling to disk) and counted; only a side of
-    at most ``max_rows`` rows is marked for broadcast and kept cached.  A
-    larger side is released and returned as is, so the join falls back to a
-    shuffle join (adaptive execution still splits skewed keys).
+    The side is written once and counted; one of at most ``max_rows`` rows is
+    marked for broadcast.  With a larger one the join is a shuffle join
+    (adaptive execution still splits skewed keys).
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    if rows <= max_rows:
-        return F.broadcast(cached), True
-    cached.unpersist()
-    return df, False
+    written = written_once(df)
+    return F.broadcast(written) if written.count() <= max_rows else written
 
 
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
@@ -57,8 +53,7 @@ def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
     """
     joined = fact
     for dim, key in dimensions:
-        side, _ = checked_broadcast(dim, max_broadcast_rows)
-        joined = joined.join(side, key)
+        joined = joined.join(checked_broadcast(dim, max_broadcast_rows), key)
     return joined
 
 

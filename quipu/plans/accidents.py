@@ -15,27 +15,25 @@ from pyspark.sql import functions as F
 
 from quipu.functions import leading_hour, lenient_whole_number, trim_spaces_upper, yyyymmdd_to_date
 from quipu.operators.sampling import bernoulli_sample, keyed_sample
-from quipu.plans.common import keep, publish_lines
+from quipu.plans.common import publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv, write_csv
-from quipu.sources.tables import ACCIDENTS_SCHEMA, ROAD_ACCIDENTS, read_table
+from quipu.sources.tables import ACCIDENTS_SCHEMA, ROAD_ACCIDENTS, read_table, written_once
 from quipu.sources.text import template_line, write_lines
 
 # Layouts of the written report lines; {column} is replaced by the column's value.
 PAIR_LINE = "(({departamento},{modalidad}),{value})"
 SAMPLE_LINE = "[{fecha_accidente},{departamento},{modalidad},{codigo_via},{km},{nro_fallecidos},{nro_heridos},{hora}]"
 MODE_LINE = "({modalidad},{value})"
-DEATH_RANGE_LINE = "{departamento} -> Max: {max_deaths}, Min: {min_deaths}"
+DEATH_RANGE_LINE = "{departamento}: de {min_deaths} a {max_deaths} fallecidos por accidente"
 DEPARTMENT_LINE = "({departamento},{fatality_rate})"
 HOUR_LINE = "({hora},{severity_index})"
 INJURY_STATISTICS_LINES = [
-    "Estadísticas Descriptivas de nro_heridos",
-    "========================================",
-    "Promedio (Media):      {mean_injuries}",
-    "Mediana:               {approx_median_injuries}",
-    "Desviación Estándar:   {stddev_injuries}",
-    "Máximo:                {max_injuries}",
-    "Mínimo:                {min_injuries}",
+    "Heridos por accidente",
+    "media aritmética = {mean_injuries}",
+    "desviación muestral = {stddev_injuries}",
+    "rango = {min_injuries} a {max_injuries}",
+    "valor central aproximado = {approx_median_injuries}",
 ]
 
 DEATH_WEIGHT = 3          # severity index: one death weighs as three injuries
@@ -119,7 +117,7 @@ def july_accident_sample(spark: SparkSession, tables_dir: str, output_dir: str |
     clean = _clean(spark, tables_dir)
     july = clean.where(F.month("fecha_accidente") == month)
     drawn = keyed_sample(july, fraction, key, seed or 0) if key else bernoulli_sample(july, fraction, seed)
-    sample = keep(drawn)
+    sample = written_once(drawn)
     folder = run_folder(spark, "july_accident_sample", output_dir)
     write_lines(sample, f"{folder}/lines", template_line(SAMPLE_LINE))
     return sample

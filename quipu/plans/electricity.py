@@ -87,9 +87,7 @@ def _star_parts(spark: SparkSession, tables_dir: str):
 
 def joined_star(fact: DataFrame, companies: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Fact joined to every company row of its code and every tariff row of its code."""
-    company_side, _ = checked_broadcast(companies)
-    tariff_side, _ = checked_broadcast(tariffs)
-    return fact.join(company_side, "COD_EMPRESA").join(tariff_side, "COD_TARIFA")
+    return fact.join(checked_broadcast(companies), "COD_EMPRESA").join(checked_broadcast(tariffs), "COD_TARIFA")
 
 
 def build_consumption_star(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -210,7 +208,7 @@ def usage_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_training(spark: SparkSession, tables_dir: str):
-    """The cached training rows and their train and test parts."""
+    """The written training rows and their train and test parts."""
     rows = materialise(training_rows(spark, tables_dir, TRAIN_FRACTION, SEED))
     return rows, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
@@ -242,7 +240,6 @@ def classify_usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tupl
     model, rows, _, test, classes = _usage_perceptron(spark, tables_dir, hidden, max_iter)
     metrics = _with_sizes(classification_metrics(model.transform(test)), rows)
     metrics["classes"] = float(classes)
-    rows.unpersist()
     return metrics_frame(spark, metrics)
 
 
@@ -270,7 +267,6 @@ def classify_company_group_forest(spark: SparkSession, tables_dir: str) -> DataF
     supplies; held-out accuracy, weighted precision, recall, F1 and log loss."""
     model, rows, _, test = _company_group_forest(spark, tables_dir)
     metrics = _with_sizes(classification_metrics(model.transform(test)), rows)
-    rows.unpersist()
     return metrics_frame(spark, metrics)
 
 
@@ -283,7 +279,6 @@ def company_group_forest_predictions(spark: SparkSession, tables_dir: str) -> Da
 def company_group_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much consumption and supplies each contribute to the company-group forest."""
     model, rows, _, _ = _company_group_forest(spark, tables_dir)
-    rows.unpersist()
     return spark.createDataFrame(feature_importances(model.stages[-1], FEATURES), "feature string, importance double")
 
 

@@ -330,14 +330,12 @@ def classify_school_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy, weighted precision, recall and F1 of the school-level forest."""
     _, model, test, rows = _level_forest(spark, tables_dir)
     metrics = classification_metrics(model.transform(test))
-    rows.unpersist()
     return metrics_frame(spark, metrics)
 
 
 def school_level_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each input of the school-level forest."""
     _, model, _, rows = _level_forest(spark, tables_dir)
-    rows.unpersist()
     return spark.createDataFrame(feature_importances(model.stages[-1], LEVEL_FEATURES),
                                  "feature string, importance double")
 

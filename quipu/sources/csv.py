@@ -1,61 +1,71 @@
 """CSV sources and sinks.
 
 Raw exports arrive as CSV with a header, separated by commas or semicolons, in
-UTF-8 or Latin-1.  Spark does not fail on bytes that are not UTF-8 (it keeps
-them), so the encoding is decided per file before parsing: one distributed pass
-checks every line of every file with ``is_valid_utf8`` and yields one flag per
-file, then each group of files is parsed with its own charset and the two
-results are united.
+UTF-8 or Latin-1.  Columns are found by their header, so extra and reordered
+columns do no harm.  Where the encoding is unknown, files are read byte for
+byte and every text is then decoded as UTF-8 if its bytes are valid UTF-8, else
+as Latin-1; no list of files reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LATIN_1 = "ISO-8859-1"  # Spark rejects the alias "latin1"
 UTF_8 = "UTF-8"
 
-# Text keeps its leading and trailing blanks (` VT`, `LIMA `) in both directions.
-_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text keeps its leading and trailing blanks (` VT`, `LIMA `), and quotes inside quoted text are doubled.
+_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
+def _text(raw: DataFrame, position: int) -> Column:
+    name = raw.columns[position].replace("`", "``")
+    return F.col(f"`{name}`")
+
+
+def _by_header(raw: DataFrame, names: list[str], schema: T.StructType, text=_text) -> DataFrame:
+    """The columns of ``schema`` from text columns with the given header names; what does not parse is null."""
+    places = {name.lstrip("\ufeff").strip(): i for i, name in enumerate(names)}
+    missing = [f.name for f in schema.fields if f.name not in places]
+    if missing:
+        raise ValueError(f"columns missing from the CSV header: {', '.join(missing)}")
+    return raw.select([(text(raw, places[f.name]) if isinstance(f.dataType, T.StringType)
+                        else text(raw, places[f.name]).try_cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None, sep: str = ",",
              encoding: str = UTF_8, header: bool = True) -> DataFrame:
-    """CSV with a header; the declared ``schema`` is used when given, else types are inferred."""
+    """CSV files.  With a ``schema`` its columns are taken by header name, or by place without a header;
+    without one, types are inferred.  Files read together must have the same header."""
     reader = (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
-              .options(**_KEEP_BLANKS))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(paths)
+              .option("enforceSchema", False).options(**_OPTIONS))
+    if schema is None:
+        return reader.option("inferSchema", True).csv(paths)
+    if not header:
+        return reader.schema(schema).csv(paths)
+    raw = reader.csv(paths)
+    return _by_header(raw, raw.columns, schema)
 
 
-def file_encodings(spark: SparkSession, path: str) -> dict[str, str]:
-    """Decide, for every file under ``path``, whether it is UTF-8 or Latin-1.
-
-    Files in sub-folders are included.  A file is UTF-8 when every one of its
-    lines is valid UTF-8, else Latin-1.
-    The check runs on the executors; only one row per file reaches the driver.
-    """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .select(F.col("_metadata.file_path").alias("file"), "value"))
-    flags = lines.groupBy("file").agg(F.bool_and(F.expr("is_valid_utf8(value)")).alias("utf8"))
-    return {row.file: (UTF_8 if row.utf8 else LATIN_1) for row in flags.collect()}
+def read_csv_any_encoding(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Every CSV file under ``path``, sub-folders included, whether in UTF-8 or Latin-1, with the columns of ``schema``."""
+    raw = (spark.read.option("header", True).option("sep", sep).option("encoding", LATIN_1)
+           .option("enforceSchema", False).option("recursiveFileLookup", True).options(**_OPTIONS).csv(path))
 
+    def decoded(raw: DataFrame, position: int) -> Column:
+        read = _text(raw, position)
+        as_utf8 = F.encode(read, LATIN_1).cast("string")
+        return F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(read)
 
-def read_csv_any_encoding(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read every CSV file under ``path``, each decoded with the charset its bytes call for."""
-    by_encoding: dict[str, list[str]] = {}
-    for file, encoding in file_encodings(spark, path).items():
-        by_encoding.setdefault(encoding, []).append(file)
-    parts = [read_csv(spark, files, schema=schema, sep=sep, encoding=encoding)
-             for encoding, files in sorted(by_encoding.items())]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    names = []
+    for name in raw.columns:
+        try:
+            names.append(name.encode("latin-1").decode("utf-8"))
+        except UnicodeError:
+            names.append(name)
+    return _by_header(raw, names, schema, decoded)
 
 
 def read_csv_lenient(spark: SparkSession, paths, schema: T.StructType, required: list[str],
@@ -83,7 +93,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = UTF_8, m
     ``partition_by`` writes one sub-folder per value, so later reads filtering on it skip the others."""
     out = df.coalesce(1) if single_file else df
     writer = (out.write.mode(mode).option("header", True).option("sep", sep).option("encoding", encoding)
-              .options(**_KEEP_BLANKS))
+              .options(**_OPTIONS))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

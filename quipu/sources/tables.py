@@ -7,9 +7,15 @@ column types downstream (``HORA`` of the accident reports is text, not a time).
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quipu.session import shared_root
+from quipu.sources.csv import read_csv_any_encoding
+
 SEISMIC_EVENTS = "seismic_events"
 ROAD_ACCIDENTS = "road_accidents"
 SCHOOL_CENSUS = "school_census"
@@ -55,21 +61,41 @@ RAW_SCHEMAS = {
 }
 
 
+# Columns of the CSV exports are parted by commas, except:
+RAW_SEPARATORS = {ROAD_ACCIDENTS: ";"}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables (``<dir>/<name>.parquet``).
+    """Read one table of a folder: ``<dir>/<name>.parquet``, or for a raw export without it ``<dir>/<name>.csv``.
 
     The four raw exports are read with their declared schema; any other table
-    with the schema stored in its files.
+    with the schema stored in its files.  CSV columns are found by their header.
     """
     reader = spark.read
     schema = RAW_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    try:
+        return reader.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv_any_encoding(spark, f"{tables_dir.rstrip('/')}/{name}.csv", schema,
+                                 RAW_SEPARATORS.get(name, ","))
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now, keep it as Parquet in the shared folder and return the written table.
+
+    Unlike a cached frame it belongs to this call alone: later queries on the same files compute from the files.
+    """
+    path = f"{shared_root(df.sparkSession)}/computed/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

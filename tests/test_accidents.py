@@ -101,6 +101,6 @@ def test_written_report_lines(spark, tmp_path):
     accidents.deaths_by_department_mode(spark, folder, output_dir=str(tmp_path / "deaths")).collect()
     assert _lines(tmp_path / "deaths") == ["((LIMA,CHOQUE),2)"]
     accidents.death_range_by_department(spark, folder, output_dir=str(tmp_path / "range")).collect()
-    assert _lines(tmp_path / "range") == ["LIMA -> Max: 1, Min: 1"]
+    assert _lines(tmp_path / "range") == ["LIMA: de 1 a 1 fallecidos por accidente"]
     accidents.severity_by_hour(spark, folder, output_dir=str(tmp_path / "hour")).collect()
     assert _lines(tmp_path / "hour") == ["(8,4.0)"]

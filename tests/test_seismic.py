@@ -137,5 +137,5 @@ def test_written_report_lines(spark, tables, tmp_path):
     def lines(name):
         return [line for f in glob.glob(str(tmp_path / name / "**" / "part-*"), recursive=True)
                 for line in open(f, encoding="utf-8").read().splitlines()]
-    assert lines("median") == ["Mediana Duracion\t2.5"]
-    assert lines("bands") == ["VT,Baja\tPromedio_Energia=0.500000,Total_Eventos=4"]
+    assert lines("median") == ["duración central (s): 2.5"]
+    assert lines("bands") == ["VT;banda Baja;energía media 0.500000;4 eventos"]
