@@ -53,7 +53,17 @@ class ProductCode:
         return found
 
 
-def _filtered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _units(x: np.ndarray) -> np.ndarray:
+    x = x / np.abs(x).max(axis=1, keepdims=True)  # no square overflows or vanishes
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _filtered(kind: str):
+    """Every vector as ``kind`` (a NumPy type that holds it exactly) with the filters it passes."""
+    return lambda parts: _filter_batches(parts, kind)
+
+
+def _filter_batches(parts: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     codes: dict[int, ProductCode] = {}
     for part in parts:
         vectors = part.column("vector")
@@ -62,15 +72,13 @@ def _filtered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for width in np.unique(widths).tolist():
             own = np.flatnonzero(widths == width)
             x = matrix(vectors.take(pa.array(own)))
-            x /= np.abs(x).max(axis=1, keepdims=True)  # no square overflows or vanishes
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
             code = codes.get(width) or codes.setdefault(width, ProductCode(width))
-            for i, unit, passed in zip(own, x, code.filters(x)):
-                units[i], filters[i] = unit.tobytes(), passed
+            for i, unit, passed in zip(own, x, code.filters(_units(x))):
+                units[i], filters[i] = unit.astype(kind).tobytes(), passed
         yield pa.RecordBatch.from_arrays(
             [part.column("label"), part.column("item"), part.column("n"), pa.array(units, pa.binary()),
-             pa.array([f.tobytes() for f in filters], pa.binary()), pa.array(filters, pa.list_(pa.int32()))],
-            ["label", "item", "n", "unit", "passed", "filters"])
+             pa.array([f.astype(np.int16).tobytes() for f in filters], pa.binary()), pa.array(filters, pa.list_(pa.int32()))],
+            ["label", "item", "n", "values", "passed", "filters"])
 
 
 def _spanning(links: np.ndarray) -> np.ndarray:
@@ -85,7 +93,7 @@ def _spanning(links: np.ndarray) -> np.ndarray:
         least = new
 
 
-def _compared(cosine: float):
+def _compared(cosine: float, kind: str):
     """Links between two groups of a filter: how many each vector gains, and enough of them to connect what is linked.
 
     A link counts at the lowest filter that both vectors pass, so it counts once.
@@ -98,10 +106,10 @@ def _compared(cosine: float):
                 both = row["one"] if row["same"] else row["one"] + row["two"]
                 by_width: dict[int, list] = {}
                 for member in both:
-                    by_width.setdefault(len(member["unit"]), []).append(member)
+                    by_width.setdefault(len(member["values"]), []).append(member)
                 split = {m["item"] for m in row["one"]}
                 for members in by_width.values():
-                    x = np.stack([np.frombuffer(m["unit"]) for m in members])
+                    x = _units(np.stack([np.frombuffer(m["values"], kind) for m in members]).astype(float))
                     links = x @ x.T >= cosine
                     np.fill_diagonal(links, False)
                     side = np.array([m["item"] in split for m in members])
@@ -113,7 +121,7 @@ def _compared(cosine: float):
                     links = links[np.ix_(own, own)]
                     items = np.array([members[j]["item"] for j in own])
                     weights = np.array([members[j]["n"] for j in own])
-                    passed = [np.frombuffer(members[j]["passed"], np.int32) for j in own]
+                    passed = [np.frombuffer(members[j]["passed"], np.int16) for j in own]
                     earlier = [p[p < row["filter"]] for p in passed]
                     names, places = np.unique(np.concatenate(earlier), return_inverse=True)
                     table = np.zeros((len(own), max(1, len(names))), np.float32)
@@ -137,18 +145,23 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         F.exists("vector", lambda x: x != 0), F.lit(False))
     same = stored(rows.where(fit).groupBy("label", F.col("vector").cast("array<double>").alias("vector")).agg(
         F.min("id").alias("item"), F.count(F.lit(1)).alias("n")), "distinct")
+    kind = "f4" if vectors.schema["vector"].dataType.elementType.typeName() == "float" else "f8"
     label_type = same.schema["label"].dataType.simpleString()
-    coded = stored(same.mapInArrow(_filtered, f"label {label_type}, item long, n long, unit binary, passed binary, "
+    coded = stored(same.mapInArrow(_filtered(kind), f"label {label_type}, item long, n long, values binary, passed binary, "
                                               "filters array<int>"), "filtered")
     sizes = coded.select("label", F.explode("filters").alias("filter")).groupBy("label", "filter").count().where("count > 1")
     member = coded.withColumn("filter", F.explode("filters")).join(sizes, ["label", "filter"])
-    groups = stored(member.groupBy("label", "filter", F.pmod(
+    groups = stored(member.groupBy("label", "filter", "count", F.pmod(
         F.xxhash64("item"), F.ceil(F.col("count") / GROUP)).cast("int").alias("part")).agg(
-        F.collect_list(F.struct("item", "n", "unit", "passed")).alias("members")), "groups")
-    met = groups.withColumnRenamed("members", "one").join(groups.select(
+        F.collect_list(F.struct("item", "n", "values", "passed")).alias("members")), "groups")
+    # Every group is compared with itself; only those of filters with several groups are joined with others.
+    alone = groups.select("filter", F.col("members").alias("one"), F.expr("slice(members, 1, 0)").alias("two"),
+                          F.lit(True).alias("same"))
+    split = groups.where(F.col("count") > GROUP)
+    met = alone.unionAll(split.withColumnRenamed("members", "one").join(split.select(
         "label", "filter", F.col("part").alias("other"), F.col("members").alias("two")), ["label", "filter"]).where(
-        "part <= other").select("filter", "one", "two", F.expr("part = other").alias("same"))
-    links = stored(met.mapInArrow(_compared(cosine), "item long, other long, gained long"), "links")
+        "part < other").select("filter", "one", "two", F.lit(False)))
+    links = stored(met.mapInArrow(_compared(cosine, kind), "item long, other long, gained long"), "links")
     found = components(links.select(F.col("item").alias("u"), F.col("other").alias("v")))
     gained = links.groupBy("item").agg(F.sum("gained").alias("gained"))
     named = same.join(gained, "item", "left").join(found, "item", "left").select(
