@@ -56,15 +56,18 @@ def read_billing_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_any_encoding(spark, path, BILLING_SCHEMA)
 
 
-def fact_rows(raw: DataFrame) -> DataFrame:
-    """One fact row per export row: codes trimmed of Unicode white space, missing measures as 0."""
+def fact_rows(raw: DataFrame, others: list[str] | None = None) -> DataFrame:
+    """One fact row per export row: codes trimmed of Unicode white space, missing measures as 0.
+
+    The columns ``others`` are carried along as they are.
+    """
     return raw.select(
         "MES_FACTURACION", "FECHA_EMISION", "FECHA_CORTE",
         strip_unicode_space("COD_EMPRESA").alias("COD_EMPRESA"),
         "COD_TARIFA",
         strip_unicode_space("COD_SIS_ELECTR").alias("COD_SIS_ELECTR"),
         F.coalesce("SUMINISTROS", F.lit(0).cast("bigint")).alias("SUMINISTROS"),
-        F.coalesce("PROMEDIO_CONSUMO", F.lit(0.0)).alias("PROMEDIO_CONSUMO"))
+        F.coalesce("PROMEDIO_CONSUMO", F.lit(0.0)).alias("PROMEDIO_CONSUMO"), *(others or []))
 
 
 def company_rows(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 COMMITS = "commits"
+COMMIT_SCHEMA = "version long, path string"
 
 # Files taken into one micro-batch; a large backlog is worked off in several batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
@@ -49,12 +50,22 @@ def append_to_table(rows: DataFrame, table: str, checkpoint: str, once: bool = T
     return _trigger(writer, once, interval).start(table)
 
 
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/{COMMITS}")
+    except AnalysisException:  # the commit list does not exist before the first batch
+        return None
+
+
 def _snapshot_writer(table: str):
     def write(batch: DataFrame, epoch: int) -> None:
         attempt = f"{table}/epoch={epoch}/attempt={uuid.uuid4().hex}"
         batch.write.parquet(attempt)
         spark = batch.sparkSession
-        commit = spark.createDataFrame([(int(epoch), attempt)], "epoch long, path string")
+        # Versions belong to the table: epochs start again when a job gets a new checkpoint.
+        commits = _commits(spark, table)
+        latest = commits.agg(F.max("version")).first()[0] if commits else None
+        commit = spark.createDataFrame([((latest or 0) + 1, attempt)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
     return write
 
@@ -78,11 +89,8 @@ def keep_snapshot(totals: DataFrame, table: str, checkpoint: str, once: bool = T
 
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The latest committed snapshot of a table kept by ``keep_snapshot`` (empty before the first batch)."""
-    try:
-        commits = spark.read.parquet(f"{table}/{COMMITS}")
-    except AnalysisException:  # the commit list does not exist before the first batch
-        return spark.createDataFrame([], schema)
-    latest = commits.orderBy(F.col("epoch").desc(), F.col("path").asc()).first()
+    commits = _commits(spark, table)
+    latest = commits.orderBy(F.desc("version")).first() if commits else None
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(latest["path"])

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quipu.functions import month_text
 from quipu.plans.accidents import clean_accident_rows, department_mode_totals
-from quipu.plans.electricity import fact_rows
+from quipu.plans.electricity import FACT_COLUMNS, fact_rows
+from quipu.plans.energy_market import current_lines
 from quipu.plans.seismic import ENERGY, EVENT_TIME, clean_event_rows
 from quipu.sources.tables import ACCIDENTS_SCHEMA, BILLING_SCHEMA, SEISMIC_SCHEMA
 from quipu.streaming.core import append_to_table, arriving_files, keep_snapshot, read_snapshot
@@ -73,6 +74,23 @@ def read_department_mode_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_snapshot(spark, table, DEPARTMENT_MODE_SCHEMA)
 
 
+CURRENT_LINES_SCHEMA = T.StructType([BILLING_SCHEMA[c] for c in (*FACT_COLUMNS, "GRUPO", "USO")])
+
+
+def billing_stream_current_lines(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True,
+                                 interval: str = "1 minute", file_format: str = "parquet") -> StreamingQuery:
+    """Keep the latest version of every billing line current as export files arrive, in any order.
+
+    The state holds one row per line; no watermark is set, since a line may be re-issued a year later.
+    """
+    lines = current_lines(arriving_files(spark, landing, BILLING_SCHEMA, file_format))
+    return keep_snapshot(lines, table, checkpoint, once, interval)
+
+
+def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
+    return read_snapshot(spark, table, CURRENT_LINES_SCHEMA)
+
+
 def billing_stream_fact_load(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True,
                              interval: str = "1 minute", file_format: str = "parquet") -> StreamingQuery:
     """Append cleaned consumption fact rows to ``table`` as billing export files arrive."""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from quipu.plans import accidents, electricity, schools, seismic
+from quipu.plans import (accidents, electricity, energy_market, road_hotspots, school_checks, schools, seismic,
+                         unrest)
 from tests.conftest import duckdb_over
 from tests.helpers import rows_of, same_rows, sql_rows
 
@@ -62,6 +63,12 @@ CASES = [
     (seismic.energy_day_class_by_day, seismic.ENERGY_DAY_CLASS_BY_DAY_SQL),
     (seismic.energy_ols_fit, seismic.ENERGY_OLS_FIT_SQL),
     (seismic.event_type_gaussian_profile, seismic.EVENT_TYPE_GAUSSIAN_PROFILE_SQL),
+    (road_hotspots.road_accident_hotspots, road_hotspots.ROAD_ACCIDENT_HOTSPOTS_SQL),
+    (energy_market.company_market_share, energy_market.COMPANY_MARKET_SHARE_SQL),
+    (school_checks.validate_school_census, school_checks.VALIDATE_SCHOOL_CENSUS_SQL),
+    (school_checks.teacher_retirement_outlook, school_checks.TEACHER_RETIREMENT_OUTLOOK_SQL),
+    (unrest.seismic_energy_episodes, unrest.SEISMIC_ENERGY_EPISODES_SQL),
+    (unrest.classify_event_types, unrest.CLASSIFY_EVENT_TYPES_SQL),
 ]
 
 
