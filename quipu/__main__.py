@@ -16,7 +16,8 @@ import argparse
 import inspect
 import sys
 
-from quipu.plans import accidents, electricity, schools, seismic
+from quipu.plans import (accidents, electricity, energy_market, road_hotspots, school_checks, schools, seismic,
+                         unrest)
 from quipu.session import build_session
 from quipu.streaming import jobs as streaming_jobs
 from quipu.streaming.core import run_to_end
@@ -29,7 +30,7 @@ _SKIP = {"read_", "clean_accident_rows", "clean_event_rows", "department_mode_to
 def batch_jobs() -> dict:
     """Every public job of the plan modules that takes ``(spark, tables_dir)``."""
     found = {}
-    for module in (accidents, electricity, schools, seismic):
+    for module in (accidents, electricity, energy_market, road_hotspots, school_checks, schools, seismic, unrest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or any(name.startswith(s) for s in _SKIP):
                 continue
@@ -44,6 +45,7 @@ STREAMING_JOBS = {
     "seismic_monthly_energy_stream": streaming_jobs.seismic_monthly_energy_stream,
     "accidents_stream_department_totals": streaming_jobs.accidents_stream_department_totals,
     "billing_stream_fact_load": streaming_jobs.billing_stream_fact_load,
+    "billing_stream_current_lines": streaming_jobs.billing_stream_current_lines,
 }
 
 
