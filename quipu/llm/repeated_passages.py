@@ -84,7 +84,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_column
     """Every place at which a document holds a passage that another document holds too.
 
     Returns the id, ``start_word`` and ``n_words`` of the passage, ``first_doc`` (smallest id with a part of it) and
-    ``removed`` (false in that document, where the passage stays).  Null and empty texts have no passages; rows without
+    ``removed`` (false where this document is the first to hold the text, which stays there).  Repeated text of at least
+    ``least_words`` words counts; where one part of it stays and the next goes, each is a row.  Null and empty texts have no passages; rows without
     an id are left out, and rows that share an id are one document.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
@@ -106,15 +107,22 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_column
         "group", F.coalesce("component", "item"))
     shared = named.groupBy("group").agg(F.min("id").alias("first_doc"), F.max("id").alias("last_doc")).where(
         "first_doc < last_doc").select("group", "first_doc")
-    places = named.join(shared, "group").select("id", "start_word", "n_words", "first_doc")
+    places = named.join(shared, "group").select("id", "start_word", "n_words", "first_doc",
+                                                (F.col("first_doc") < F.col("id")).alias("removed"))
     own = Window.partitionBy("id").orderBy("start_word")
-    opens = F.coalesce(F.lag(F.col("start_word") + F.col("n_words")).over(own) < F.col("start_word"), F.lit(True))
-    return places.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(own)).groupBy(
-        "id", "passage").agg(F.min("start_word").alias("start_word"),
-                             F.max(F.col("start_word") + F.col("n_words")).alias("end_word"),
-                             F.min("first_doc").alias("first_doc")).select(
+    end = F.col("start_word") + F.col("n_words")
+    opens = F.coalesce(F.lag(end).over(own) < F.col("start_word"), F.lit(True))
+    # Each stretch stays or goes by its own first document, so text that is new beside an older passage stays once.
+    turns = opens | (F.lag("removed").over(own) != F.col("removed"))
+    run = Window.partitionBy("id", "run")
+    return places.withColumns({"opens": opens.cast("int"), "turns": turns.cast("int")}).withColumns({
+        "run": F.sum("opens").over(own), "passage": F.sum("turns").over(own)}).withColumn(
+        "run_words", F.max(end).over(run) - F.min("start_word").over(run)).where(
+        F.col("run_words") >= least_words).groupBy("id", "passage", "removed").agg(
+        F.min("start_word").alias("start_word"), F.max(end).alias("end_word"),
+        F.min("first_doc").alias("first_doc")).select(
         F.col("id").alias(id_column), "start_word", (F.col("end_word") - F.col("start_word")).alias("n_words"),
-        "first_doc", (F.col("first_doc") < F.col("id")).alias("removed")).where(F.col("n_words") >= least_words)
+        "first_doc", "removed")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
