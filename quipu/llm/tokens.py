@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANKS = "byte_bpe_50k.tiktoken"  # same ids as byte_bpe_50k.json
+RANKS = "byte_bpe_50k.tiktoken"  # same ids as the vocabulary of TOKENIZER
+TOKENIZER = "byte_bpe_50k.json"  # also lists the added tokens, which have one id wherever a text holds them
 END = 1  # id that closes a document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space other than the plain space, and what shows a space that does not stand alone.
@@ -32,6 +35,9 @@ class WordEncoder(dict):
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.model = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+            self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.load(file)["added_tokens"]}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.model.encode_ordinary(text), "<u4").tobytes()
@@ -43,6 +49,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return b"".join(self.added.get(part) or self.encode(part) for part in self.cuts.split(text))
         if "  " in text or any(s in text and (f" {s}" in text or f"{s} " in text) for s in _SPACES):
             return self.whole(text)
         first, *words = text.split(" ")
