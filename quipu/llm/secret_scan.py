@@ -19,15 +19,21 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # Known shapes: kind, pattern, the group that must be long enough, its least length.  The last two are whole runs, so
 # their pattern asks for the length itself.
 SHAPES = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("hex", r"[0-9a-f]{24,}", 0, 24))
-# Character classes: name, candidate strings, bits that a window must reach.  A candidate of the first mixes digits and
-# capitals, one of the second also small letters, so words, names and numbers are none.  Long runs come in stretches.
+# Character classes: name, candidate strings, and bits that a window must reach in strings of at least 20, 24 and 32
+# characters, which one in a thousand random strings of that class and length misses.  A candidate mixes digits and
+# letters, one of the first also small letters and capitals, so words, names and numbers are none.  Wide classes come
+# first, as a string counts once.  Long runs come in stretches.
 CLASSES = (
-    ("random_hex", r"(?=[0-9A-F]{20})(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,400}", 3.0),
     ("random_text", r"(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-                    r"[A-Za-z0-9+/_-]{20,400}", 4.0))
+                    r"[A-Za-z0-9+/_-]{20,400}", (3.52, 3.58, 3.78)),
+    ("random_small", r"(?=[a-z0-9]{20})(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,400}", (3.24, 3.42, 3.54)),
+    ("random_capitals", r"(?=[A-Z0-9]{20})(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,400}", (3.24, 3.42, 3.54)),
+    ("random_hex", r"(?=[0-9A-F]{20})(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,400}", (2.67, 2.84, 3.02)),
+    ("random_hex", r"(?=[0-9a-f]{20})(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,400}", (2.67, 2.84, 3.02)))
 WINDOW = 20
-# Random strings that are no secrets: UUIDs and placeholders.
-ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|placeholder|changeme|xxxx)"
+# Random strings that are no secrets: UUIDs, placeholders, and paths and names made of capitalised words and numbers.
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|placeholder|changeme|xxxx)"
+           r"|^(?=.*[A-Z])(?=.*[a-z])(?:[A-Z]?[a-z]{2,}+[0-9]*+[+/_-]*+|[0-9]++[+/_-]++)+$")
 
 # The matches of a pattern whose group meets a condition, as (start, end, kind, rank) in code points.  Splitting at the
 # pattern gives the stretches between matches, so lengths alone give every position; nothing follows the last stretch.
@@ -79,6 +85,12 @@ def _found(text: str, kind: str, rank: int, pattern: str, group: int, condition:
     return _FOUND.format(text=text, kind=kind, rank=rank, pattern=_quoted(pattern), group=group, condition=condition)
 
 
+def _random(hit: str, bits: tuple[float, float, float]) -> str:
+    """SQL for whether a candidate string is too random to be words."""
+    least = f"case when length({hit}) >= 32 then {bits[2]}D when length({hit}) >= 24 then {bits[1]}D else {bits[0]}D end"
+    return f"not {hit} rlike {_quoted(ALLOWED)} and {window_entropy(hit)} >= {least}"
+
+
 def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -> DataFrame:
     """``docs`` with an array of the secrets of every text in the column ``into``, by start and then kind.
 
@@ -89,8 +101,7 @@ def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -
     text = "_scanned_text"
     shapes = [_found(text, kind, rank, pattern, group, f"length(m.inner) >= {least}")
               for rank, (kind, pattern, group, least) in enumerate(SHAPES)]
-    random = [_found(text, kind, rank, pattern, 0,
-                     f"not m.hit rlike {_quoted(ALLOWED)} and {window_entropy('m.hit')} >= {bits}D")
+    random = [_found(text, kind, rank, pattern, 0, _random("m.hit", bits))
               for rank, (kind, pattern, bits) in enumerate(CLASSES, len(SHAPES))]
     found = docs.withColumn(text, F.coalesce(F.col(text_column), F.lit(""))).withColumns({
         "_shapes": F.expr(f"concat({', '.join(shapes)})"), "_random": F.expr(f"concat({', '.join(random)})")})
