@@ -22,15 +22,16 @@ SHAPES = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("h
 # Character classes: name, candidate strings, and bits that a window must reach in strings of at least 20, 24 and 32
 # characters, which one in a thousand random strings of that class and length misses.  A candidate mixes digits and
 # letters, one of the first also small letters and capitals, so words, names and numbers are none.  Wide classes come
-# first, as a string counts once.  Long runs come in stretches.
+# first, as a string counts once.  A candidate is a whole run, so no part of a secret is left over.
 CLASSES = (
-    ("random_text", r"(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-                    r"[A-Za-z0-9+/_-]{20,400}", (3.52, 3.58, 3.78)),
-    ("random_small", r"(?=[a-z0-9]{20})(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,400}", (3.24, 3.42, 3.54)),
-    ("random_capitals", r"(?=[A-Z0-9]{20})(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,400}", (3.24, 3.42, 3.54)),
-    ("random_hex", r"(?=[0-9A-F]{20})(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,400}", (2.67, 2.84, 3.02)),
-    ("random_hex", r"(?=[0-9a-f]{20})(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,400}", (2.67, 2.84, 3.02)))
+    ("random_text", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+                    r"[A-Za-z0-9+/_-]{20,}+", (3.52, 3.58, 3.78)),
+    ("random_small", r"(?<![a-z0-9])(?=[a-z0-9]{20})(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}+", (3.24, 3.42, 3.54)),
+    ("random_capitals", r"(?<![A-Z0-9])(?=[A-Z0-9]{20})(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}+", (3.24, 3.42, 3.54)),
+    ("random_hex", r"(?<![0-9A-F])(?=[0-9A-F]{20})(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,}+", (2.67, 2.84, 3.02)),
+    ("random_hex", r"(?<![0-9a-f])(?=[0-9a-f]{20})(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,}+", (2.67, 2.84, 3.02)))
 WINDOW = 20
+STRETCH = 400  # windows of a long run that are looked at together, which bounds the memory
 # Random strings that are no secrets: UUIDs, placeholders, and paths and names made of capitalised words and numbers.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|placeholder|changeme|xxxx)"
            r"|^(?=.*[A-Z])(?=.*[a-z])(?:[A-Z]?[a-z]{2,}+[0-9]*+[+/_-]*+|[0-9]++[+/_-]++)+$")
@@ -86,9 +87,11 @@ def _found(text: str, kind: str, rank: int, pattern: str, group: int, condition:
 
 
 def _random(hit: str, bits: tuple[float, float, float]) -> str:
-    """SQL for whether a candidate string is too random to be words."""
+    """SQL for whether any stretch of a candidate string is too random to be words; stretches share windows' ends."""
     least = f"case when length({hit}) >= 32 then {bits[2]}D when length({hit}) >= 24 then {bits[1]}D else {bits[0]}D end"
-    return f"not {hit} rlike {_quoted(ALLOWED)} and {window_entropy(hit)} >= {least}"
+    return f"""exists(
+        transform(sequence(1, length({hit}) - {WINDOW - 1}, {STRETCH}), at -> substring({hit}, at, {STRETCH + WINDOW - 1})),
+        part -> not part rlike {_quoted(ALLOWED)} and {window_entropy('part')} >= {least})"""
 
 
 def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -> DataFrame:
