@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipu.sources.tables import written_once
-
-# A dimension is broadcast only when its materialised row count is at most this.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from quipu.sources.written import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 
 def extract_dimension(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,17 +30,6 @@ def first_row_per_key(df: DataFrame, key: str | list[str], order_by: list[str] |
     return picked.select(*keys, *[F.col(f"_best._{ordered.index(c)}").alias(c) for c in payload])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Compute a small side once and broadcast it only when its size is proven small.
-
-    The side is written once and counted; one of at most ``max_rows`` rows is
-    marked for broadcast.  With a larger one the join is a shuffle join
-    (adaptive execution still splits skewed keys).
-    """
-    written = written_once(df)
-    return F.broadcast(written) if written.count() <= max_rows else written
-
-
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Inner-join a fact to each dimension on its key; unmatched facts drop out.

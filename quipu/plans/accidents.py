@@ -18,8 +18,9 @@ from quipu.operators.sampling import bernoulli_sample, keyed_sample
 from quipu.plans.common import publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import read_csv, write_csv
-from quipu.sources.tables import ACCIDENTS_SCHEMA, ROAD_ACCIDENTS, read_table, written_once
+from quipu.sources.tables import ACCIDENTS_SCHEMA, ROAD_ACCIDENTS, read_table
 from quipu.sources.text import template_line, write_lines
+from quipu.sources.written import written_once
 
 # Layouts of the written report lines; {column} is replaced by the column's value.
 PAIR_LINE = "(({departamento},{modalidad}),{value})"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipu.session import run_folder
-from quipu.sources.tables import written_once
+from quipu.sources.written import written_once
 from quipu.sources.text import write_lines
 
 

@@ -8,7 +8,7 @@ The other jobs read the star back or derive it again from the export.
 Dimensions are distinct projections of the export; their size follows the
 number of companies and tariffs, not the number of billing lines, and every
 join checks that size before broadcasting (see
-``quipu.operators.relational.checked_broadcast``).  The grouped report first
+``quipu.sources.written.checked_broadcast``).  The grouped report first
 reduces the fact to one row per (company, tariff) and only then joins, so the
 join never sees the billing lines themselves.
 """
@@ -24,7 +24,7 @@ from quipu.functions import nbsp_to_space, previous_month_text, strip_unicode_sp
 from quipu.operators.ml import (classification_metrics, decode_labels, feature_importances, forest_pipeline,
                                 label_index_table, materialise, metrics_frame, perceptron_pipeline)
 from quipu.operators.profiling import count_duplicate_rows, profile_columns, row_counts
-from quipu.operators.relational import checked_broadcast, extract_dimension, top_k
+from quipu.operators.relational import extract_dimension, star_join, top_k
 from quipu.operators.sampling import assign_split
 from quipu.operators.timeseries import growth_ranking, totals_by_period, with_previous_period
 from quipu.plans.common import save_table
@@ -32,6 +32,7 @@ from quipu.session import run_folder
 from quipu.sources.csv import read_csv_any_encoding
 from quipu.sources.json_records import read_json_records, write_json_records
 from quipu.sources.tables import BILLING_SCHEMA, POWER_BILLING, read_table
+from quipu.sources.written import written_once
 
 RESIDENTIAL = "Residencial"
 SEED = 12345
@@ -70,27 +71,36 @@ def fact_rows(raw: DataFrame, others: list[str] | None = None) -> DataFrame:
         F.coalesce("PROMEDIO_CONSUMO", F.lit(0.0)).alias("PROMEDIO_CONSUMO"), *(others or []))
 
 
+def _clean_labels(raw: DataFrame) -> DataFrame:
+    """The export with the columns of both dimensions trimmed; no-break spaces in tariff names become spaces."""
+    trimmed = {c: strip_unicode_space(c) for c in ("COD_EMPRESA", "RAZON_SOCIAL", "GRUPO", "USO")}
+    return raw.withColumns({**trimmed, "ATARIFA": strip_unicode_space(nbsp_to_space("ATARIFA"))})
+
+
 def company_rows(raw: DataFrame) -> DataFrame:
     """Distinct (code, legal name, group) after trimming; a code with two names keeps both rows."""
-    trimmed = raw.select(*[strip_unicode_space(c).alias(c) for c in ("COD_EMPRESA", "RAZON_SOCIAL", "GRUPO")])
-    return extract_dimension(trimmed, ["COD_EMPRESA", "RAZON_SOCIAL", "GRUPO"])
+    return extract_dimension(_clean_labels(raw), COMPANY_SCHEMA.names)
 
 
 def tariff_rows(raw: DataFrame) -> DataFrame:
     """Distinct (code, name, use): no-break spaces in the name become spaces, both texts are trimmed."""
-    cleaned = raw.select("COD_TARIFA", strip_unicode_space(nbsp_to_space("ATARIFA")).alias("ATARIFA"),
-                         strip_unicode_space("USO").alias("USO"))
-    return extract_dimension(cleaned, ["COD_TARIFA", "ATARIFA", "USO"])
+    return extract_dimension(_clean_labels(raw), TARIFF_SCHEMA.names)
+
+
+def star_parts(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fact, companies and tariffs.  Both dimensions follow from one pass that keeps what occurs together."""
+    labels = written_once(extract_dimension(_clean_labels(raw), [*COMPANY_SCHEMA.names, *TARIFF_SCHEMA.names]))
+    return (fact_rows(raw), extract_dimension(labels, COMPANY_SCHEMA.names),
+            extract_dimension(labels, TARIFF_SCHEMA.names))
 
 
 def _star_parts(spark: SparkSession, tables_dir: str):
-    raw = read_billing_export(spark, tables_dir)
-    return fact_rows(raw), company_rows(raw), tariff_rows(raw)
+    return star_parts(read_billing_export(spark, tables_dir))
 
 
 def joined_star(fact: DataFrame, companies: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Fact joined to every company row of its code and every tariff row of its code."""
-    return fact.join(checked_broadcast(companies), "COD_EMPRESA").join(checked_broadcast(tariffs), "COD_TARIFA")
+    return star_join(fact, [(companies, "COD_EMPRESA"), (tariffs, "COD_TARIFA")])
 
 
 def build_consumption_star(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,8 +111,7 @@ def build_consumption_star(spark: SparkSession, tables_dir: str, output_dir: str
     null fields are kept.
     """
     write_consumption_star(spark, tables_dir, output_dir)
-    fact, _, _ = _star_parts(spark, tables_dir)
-    return fact
+    return fact_rows(read_billing_export(spark, tables_dir))
 
 
 def write_consumption_star(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
@@ -140,7 +149,7 @@ def consumption_star_row_counts(spark: SparkSession, tables_dir: str, output_dir
 
 def top_consumption_rows(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` fact rows with the highest average consumption."""
-    fact, _, _ = _star_parts(spark, tables_dir)
+    fact = fact_rows(read_billing_export(spark, tables_dir))
     return top_k(fact, k, [F.col("PROMEDIO_CONSUMO").desc()])
 
 
@@ -148,14 +157,18 @@ def consumption_by_group_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (company group, tariff use) over the joined star: total and mean consumption,
     largest supply count and number of joined rows, largest total first.
 
-    The fact is first reduced to one row per (company, tariff) code pair; joining
-    those partial sums reproduces the row-level join exactly (a code with two
-    dimension rows contributes its sums twice, as its rows would).
+    One pass reduces the export to the companies and tariffs that occur together, with their sums.  Both dimensions
+    and the fact's sums per pair of codes follow from it; joining these reproduces the row-level join exactly (a code
+    with two dimension rows contributes its sums twice, as its rows would).
     """
-    fact, companies, tariffs = _star_parts(spark, tables_dir)
-    partial = fact.groupBy("COD_EMPRESA", "COD_TARIFA").agg(
-        F.sum("PROMEDIO_CONSUMO").alias("s"), F.count(F.lit(1)).alias("c"), F.max("SUMINISTROS").alias("m"))
-    joined = joined_star(partial, companies, tariffs)
+    labels = [*COMPANY_SCHEMA.names, *TARIFF_SCHEMA.names]
+    reduced = written_once(fact_rows(_clean_labels(read_billing_export(spark, tables_dir)), [
+        c for c in labels if c not in FACT_COLUMNS]).groupBy(*labels).agg(
+        F.sum("PROMEDIO_CONSUMO").alias("s"), F.count(F.lit(1)).alias("c"), F.max("SUMINISTROS").alias("m")))
+    partial = reduced.groupBy("COD_EMPRESA", "COD_TARIFA").agg(
+        F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("m").alias("m"))
+    joined = joined_star(partial, extract_dimension(reduced, COMPANY_SCHEMA.names),
+                         extract_dimension(reduced, TARIFF_SCHEMA.names))
     grouped = joined.groupBy("GRUPO", "USO").agg(
         F.sum("s").alias("total_consumption"), F.sum("c").alias("record_count"),
         F.max("m").alias("max_supplies"))

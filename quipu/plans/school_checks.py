@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quipu.plans.schools import read_census
 from quipu.session import run_folder
-from quipu.sources.tables import written_once
+from quipu.sources.written import written_once
 
 AGE_COLUMNS = ["docentes_25_menos_anios", "docentes_26_35_anios", "docentes_36_45_anios", "docentes_46_55_anios",
                "docentes_56_65_anios", "docentes_66_a_mas_anios"]

@@ -32,6 +32,7 @@ from quipu.session import run_folder
 from quipu.sources.csv import read_csv_any_encoding
 from quipu.sources.jdbc import key_violations, read_jdbc, write_jdbc
 from quipu.sources.tables import CENSUS_SCHEMA, SCHOOL_CENSUS, read_table
+from quipu.sources.versions import replace_tables
 
 RURAL = "2.Rural"
 PUBLIC = "1.Pública"        # precomposed ú (U+00FA)
@@ -104,23 +105,26 @@ def normalize_schools(spark: SparkSession, tables_dir: str, output_dir: str | No
                       file_order: bool = False) -> DataFrame:
     """Split the census into institutions and staff and write both.
 
-    The tables are written as Parquet under the run folder, and ``cod_mod`` is
-    checked to be unique and non-null on the written institutions.  With
+    The tables are written as Parquet under the run folder, where they replace
+    those of an earlier run (see ``quipu.sources.versions``) once ``cod_mod`` is
+    found to be unique and non-null on the written institutions.  With
     ``jdbc_url`` both are then loaded into that database, replacing earlier
     tables of the same names, with ``cod_mod`` as the institutions' primary key.
     Returns the written institutions.  ``file_order`` keeps each repeated code's
     first row in file order instead of its smallest row.
     """
     institutions, staff = _tables(spark, tables_dir, file_order)
-    folder = run_folder(spark, "normalize_schools", output_dir)
-    institutions.write.parquet(f"{folder}/institutions")
-    staff.write.parquet(f"{folder}/staff")
-    written = spark.read.parquet(f"{folder}/institutions")
-    if key_violations(written.select("cod_mod"), "cod_mod"):
-        raise ValueError("cod_mod is not unique and non-null in institutions")
+    written = replace_tables(run_folder(spark, "normalize_schools", output_dir),
+                             {"institutions": institutions, "staff": staff}, check_school_key)
     if jdbc_url:
-        load_into_database(written, spark.read.parquet(f"{folder}/staff"), jdbc_url, jdbc_properties or {})
-    return written
+        load_into_database(written["institutions"], written["staff"], jdbc_url, jdbc_properties or {})
+    return written["institutions"]
+
+
+def check_school_key(written: dict[str, DataFrame]) -> None:
+    """Raise an error unless ``cod_mod`` is unique and non-null in the institutions."""
+    if key_violations(written["institutions"].select("cod_mod"), "cod_mod"):
+        raise ValueError("cod_mod is not unique and non-null in institutions")
 
 
 def load_into_database(institutions: DataFrame, staff: DataFrame, url: str, properties: dict) -> None:
@@ -142,19 +146,14 @@ def school_jdbc_roundtrip(spark: SparkSession, tables_dir: str, jdbc_url: str, j
 def school_table_row_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write institutions and staff as Parquet tables, read them back and count each one's rows."""
     institutions, staff = _tables(spark, tables_dir)
-    folder = run_folder(spark, "school_table_row_counts", output_dir)
-    institutions.write.parquet(f"{folder}/institutions")
-    staff.write.parquet(f"{folder}/staff")
-    return row_counts({"institutions": spark.read.parquet(f"{folder}/institutions"),
-                       "staff": spark.read.parquet(f"{folder}/staff")})
+    return row_counts(replace_tables(run_folder(spark, "school_table_row_counts", output_dir),
+                                     {"institutions": institutions, "staff": staff}))
 
 
 def school_staff_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The staff side of the split, written as Parquet under the run folder and returned."""
+    """The staff side of the split, written as Parquet under the run folder, where it replaces an earlier one."""
     staff = staff_rows(read_census(spark, tables_dir))
-    folder = run_folder(spark, "school_staff_table", output_dir)
-    staff.write.parquet(f"{folder}/staff")
-    return spark.read.parquet(f"{folder}/staff")
+    return replace_tables(run_folder(spark, "school_staff_table", output_dir), {"staff": staff})["staff"]
 
 
 def rural_public_schools(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ from quipu.operators.timeseries import (annual_day_classes, classify_days, growt
 from quipu.plans.common import publish_lines
 from quipu.session import run_folder
 from quipu.sources.csv import write_csv
-from quipu.sources.tables import SEISMIC_EVENTS, read_table, written_once
+from quipu.sources.tables import SEISMIC_EVENTS, read_table
 from quipu.sources.text import field, write_lines
+from quipu.sources.written import written_once
 
 FREQUENCY, DURATION, ENERGY = "FRECUENCIA_PRINCIPAL", "DURACION", "ENERGIA"
 EVENT_TIME = "DATETIME_UTC"

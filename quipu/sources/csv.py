@@ -2,9 +2,10 @@
 
 Raw exports arrive as CSV with a header, separated by commas or semicolons, in
 UTF-8 or Latin-1.  Columns are found by their header, so extra and reordered
-columns do no harm.  Where the encoding is unknown, files are read byte for
-byte and every text is then decoded as UTF-8 if its bytes are valid UTF-8, else
-as Latin-1; no list of files reaches the driver.
+columns do no harm.  Where encodings or headers differ between files, a first
+pass over the lines describes every file - whether all its bytes are valid
+UTF-8, and where its header puts each column - and the second reads each row by
+the description of its file; no list of files reaches the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quipu.sources.written import checked_broadcast, written_once
+
 LATIN_1 = "ISO-8859-1"  # Spark rejects the alias "latin1"
 UTF_8 = "UTF-8"
 
@@ -49,23 +52,53 @@ def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None, sep
     return _by_header(raw, raw.columns, schema)
 
 
+def describe_files(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+    """One row for each CSV file under ``path``: ``file``, ``utf8``, ``width`` and the ``places`` of the ``columns``.
+
+    A file is UTF-8 if all its bytes are valid UTF-8, else Latin-1.  A place counts from 1; 0 is a missing column.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"))
+    # Tasks number their rows in reading order, so the lowest number in a file's first block is its header.
+    header = F.min(F.when(F.col("block") == 0, F.struct("row", F.col("value").cast("binary").alias("bytes"))))
+    files = written_once(lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+                                                   header.alias("header")))
+    text = F.when(F.col("utf8"), F.decode("header.bytes", UTF_8)).otherwise(F.decode("header.bytes", LATIN_1))
+    files = files.select("file", "utf8", F.ltrim(text, F.lit("\ufeff")).alias("header")).withColumn(
+        "width", F.size(F.split("header", f"[{sep}]")))
+    most = files.agg(F.max("width")).first()[0] or 1
+    fields = F.from_csv("header", ", ".join(f"h{i} string" for i in range(most)), {"sep": sep, "escape": '"'})
+    names = F.transform(F.array(*[fields[f"h{i}"] for i in range(most)]), lambda n: F.trim(n))
+    places = F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in columns])
+    return files.withColumn("names", names).select("file", "utf8", "width", places.alias("places"))
+
+
 def read_csv_any_encoding(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Every CSV file under ``path``, sub-folders included, whether in UTF-8 or Latin-1, with the columns of ``schema``."""
-    raw = (spark.read.option("header", True).option("sep", sep).option("encoding", LATIN_1)
-           .option("enforceSchema", False).option("recursiveFileLookup", True).options(**_OPTIONS).csv(path))
-
-    def decoded(raw: DataFrame, position: int) -> Column:
-        read = _text(raw, position)
-        as_utf8 = F.encode(read, LATIN_1).cast("string")
-        return F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(read)
-
-    names = []
-    for name in raw.columns:
-        try:
-            names.append(name.encode("latin-1").decode("utf-8"))
-        except UnicodeError:
-            names.append(name)
-    return _by_header(raw, names, schema, decoded)
+    """Every CSV file under ``path``, sub-folders included, with the columns of ``schema``; what does not parse is null.
+
+    Files may differ in their encoding (UTF-8 or Latin-1), in the order of their columns and in further columns.  A
+    file that lacks a column of ``schema`` is an error.
+    """
+    columns = [f.name for f in schema.fields]
+    files = describe_files(spark, path, columns, sep)
+    lacking = files.where(F.array_contains("places", 0)).orderBy("file").first()
+    if lacking:
+        missing = [c for c, place in zip(columns, lacking.places) if not place]
+        raise ValueError(f"columns missing from the header of {lacking.file}: {', '.join(missing)}")
+    width = files.agg(F.max("width")).first()[0] or 1
+    fields = [f"c{i}" for i in range(width)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in fields)).option("header", True).option("sep", sep)
+           .option("encoding", LATIN_1).option("recursiveFileLookup", True).options(**_OPTIONS).csv(path))
+    rows = raw.select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")).join(
+        checked_broadcast(files), "file")
+
+    def field(i: int) -> Column:
+        read = F.element_at("fields", F.col("places")[i])
+        return F.when(F.col("utf8"), F.decode(F.encode(read, LATIN_1), UTF_8)).otherwise(read)
+
+    return rows.select([(field(i) if isinstance(f.dataType, T.StringType) else field(i).try_cast(f.dataType)).alias(f.name)
+                        for i, f in enumerate(schema.fields)])
 
 
 def read_csv_lenient(spark: SparkSession, paths, schema: T.StructType, required: list[str],

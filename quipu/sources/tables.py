@@ -7,13 +7,10 @@ column types downstream (``HORA`` of the accident reports is text, not a time).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quipu.session import shared_root
 from quipu.sources.csv import read_csv_any_encoding
 
 SEISMIC_EVENTS = "seismic_events"
@@ -88,16 +85,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
                                  RAW_SEPARATORS.get(name, ","))
 
 
-def written_once(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, keep it as Parquet in the shared folder and return the written table.
-
-    Unlike a cached frame it belongs to this call alone: later queries on the same files compute from the files.
-    """
-    path = f"{shared_root(df.sparkSession)}/computed/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table; with ``partition_by`` one sub-folder per value, so reads that
     filter on those columns prune whole folders."""

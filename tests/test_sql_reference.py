@@ -65,6 +65,7 @@ CASES = [
     (seismic.event_type_gaussian_profile, seismic.EVENT_TYPE_GAUSSIAN_PROFILE_SQL),
     (road_hotspots.road_accident_hotspots, road_hotspots.ROAD_ACCIDENT_HOTSPOTS_SQL),
     (energy_market.company_market_share, energy_market.COMPANY_MARKET_SHARE_SQL),
+    (energy_market.billing_consumption_outliers, energy_market.BILLING_CONSUMPTION_OUTLIERS_SQL),
     (school_checks.validate_school_census, school_checks.VALIDATE_SCHOOL_CENSUS_SQL),
     (school_checks.teacher_retirement_outlook, school_checks.TEACHER_RETIREMENT_OUTLOOK_SQL),
     (unrest.seismic_energy_episodes, unrest.SEISMIC_ENERGY_EPISODES_SQL),
