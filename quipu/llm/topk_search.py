@@ -4,6 +4,9 @@ Vectors are dealt by length into buckets.  The bucket of the longest gives every
 reach.  For another bucket that score means a local threshold on the cosine: above 1 the query skips the bucket; if it
 is high, one coordinate of a candidate already rules most of them out; if it is low, the candidates' lengths are
 compared with the least length that can reach the score.  What is left is verified by whole products.
+
+Queries travel in blocks, and only to buckets that are long enough for one of them.  Where all vectors are equally long
+that leaves out none, and every block meets every bucket.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from quipu.llm.vectors import matrix, usable
 BUCKET, BLOCK = 2048, 256  # vectors of a bucket, queries of a block
 STEEP = 0.6  # local cosine threshold from which a coordinate prunes better than the length
 _SLACK = 1e-9  # relative, for rounding
+TOGETHER = 4  # buckets that a copy of a block of queries meets in one task, about
 _PACKED = "longest double, ids binary, vectors binary, width int"
 
 
@@ -60,21 +64,27 @@ def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors.astype(np.int64) * query.astype(np.int64)).sum(axis=1)
 
 
-def _first_scores(k: int):
-    """Each query's k-th best score among the longest vectors, or minus infinity if they are fewer."""
+def _first_scores(k: int, longest: dict):
+    """Each query's k-th best score among the longest vectors, or minus infinity if they are fewer.
+
+    ``q_shortest`` is the least length at which a vector can still reach the score of any query of the block.
+    """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            reach = []
+            reach, shortest = [], []
+            others, vectors, _ = _unpacked(longest, "b")
             for row in part.to_pylist():
-                ids, queries, _ = _unpacked(row, "q")
-                others, vectors, _ = _unpacked(row, "b")
+                ids, queries, lengths = _unpacked(row, "q")
                 least = np.full(len(ids), -np.inf)
                 for i, query in enumerate(queries):
                     scores = _products(vectors, query)[others != ids[i]]
                     if len(scores) >= k:
                         least[i] = np.partition(scores, -k)[-k]
                 reach.append(least.tobytes())
-            yield part.select(["q_longest", "q_ids", "q_vectors", "q_width"]).append_column("q_reach", pa.array(reach))
+                open_to_all = (least <= 0) | (lengths == 0)
+                shortest.append(0.0 if open_to_all.any() else float((least / lengths).min() * (1 - _SLACK)))
+            yield part.append_column("q_reach", pa.array(reach, pa.binary())).append_column(
+                "q_shortest", pa.array(shortest, pa.float64()))
     return run
 
 
@@ -95,6 +105,11 @@ def _candidates(vectors, lengths, directions, query, length, reach, longest) ->
     return np.flatnonzero((directions[:, f] >= low - 1e-7) & (directions[:, f] <= high + 1e-7))
 
 
+def _level(length: Column) -> Column:
+    """Lengths in steps of a factor of 2^(1/8), as whole numbers; zero comes below all others."""
+    return F.when(length > 0, F.floor(F.log2(length) * 8)).otherwise(-100_000).cast("int")
+
+
 def _searched(k: int):
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -134,15 +149,23 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         return stored(made.toDF(*[f"{side}_{c}" for c in made.columns]), "buckets")
 
     buckets, asked = blocks(good, BUCKET, "b"), blocks(good.where(queries), BLOCK, "q")
-    # The first bucket is one row of at most BUCKET vectors.
-    first = F.broadcast(buckets.orderBy(F.desc("b_longest")).limit(1))
-    asked = asked.join(first).mapInArrow(_first_scores(k), ", ".join(
-        f"q_{c}" for c in _PACKED.split(", ")) + ", q_reach binary")
-    # Every block of queries meets every bucket once: blocks are copied for groups of buckets and joined by group.
-    groups = max(1, buckets.count() // 4)
-    dealt = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    met = dealt.join(buckets.withColumn("group", F.pmod(F.xxhash64("b_ids"), F.lit(groups)).cast("int")), "group")
-    found = met.drop("group").mapInArrow(_searched(k), "query_id long, id long, score long")
+    buckets = buckets.withColumn("level", _level(F.col("b_longest")))
+    # The first bucket is one row of at most BUCKET vectors, and levels are few: each holds lengths within a tenth.
+    longest = buckets.orderBy(F.desc("b_longest")).limit(1).collect()
+    levels = buckets.groupBy("level").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("groups")).collect()
+    asked = asked.mapInArrow(_first_scores(k, longest[0].asDict() if longest else {}), ", ".join(
+        f"q_{c}" for c in _PACKED.split(", ")) + ", q_reach binary, q_shortest double")
+    # A block of queries is copied for every group of buckets on the levels that can hold one of its results.
+    known = F.array(*[F.struct(F.lit(r.level).alias("level"), F.lit(r.groups).alias("groups")) for r in levels]).cast(
+        "array<struct<level:int,groups:int>>")
+    reached = F.filter(known, lambda l: l["level"] >= F.col("least"))
+    dealt = asked.withColumn("least", _level(F.col("q_shortest"))).withColumn("to", F.explode(F.flatten(F.transform(
+        reached, lambda l: F.transform(F.sequence(F.lit(0), l["groups"] - 1), lambda g: F.struct(
+            l["level"].alias("level"), g.alias("group"))))))).select("*", "to.*").drop("least", "to", "q_shortest")
+    grouped = buckets.join(F.broadcast(asked.sparkSession.createDataFrame(levels, "level int, groups int")), "level").withColumn(
+        "group", F.pmod(F.xxhash64("b_ids"), "groups").cast("int")).drop("groups")
+    met = dealt.join(grouped, ["level", "group"])
+    found = met.drop("level", "group").mapInArrow(_searched(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")

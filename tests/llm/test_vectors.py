@@ -47,3 +47,18 @@ def test_top_products_match_brute_force(spark, rows):
             best = sorted((-int(q @ v), j) for j, v in good if j != i)[:7]
             want += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
     assert got == want
+
+
+def test_top_products_of_very_different_lengths(spark, monkeypatch):
+    """Small buckets and blocks, so that most of them hold nothing long enough for a query."""
+    monkeypatch.setattr("quipu.llm.topk_search.BUCKET", 32)
+    monkeypatch.setattr("quipu.llm.topk_search.BLOCK", 4)
+    draw = np.random.default_rng(5)
+    vectors = np.round(draw.normal(size=(900, 8)) * 10 ** draw.uniform(0, 4, (900, 1)))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    got = top_products(frame, F.col("id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = [(q, j) for q in range(0, 900, 20) for j in np.lexsort((np.arange(900), -scores[q]))[:5]]
+    assert [(r.query_id, r.id) for r in got] == want
+    assert top_products(frame.where("false"), F.col("id") % 20 == 0).count() == 0
