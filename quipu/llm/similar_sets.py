@@ -124,10 +124,13 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.when(F.col("item") == F.col("pivot"), F.col("component"))).alias("main")).where("low < high")
     # With a single item outside the main component, of which the pivot was all, nothing is left to compare.
+    parts = F.ceil(F.col("n") / BLOCK_ITEMS).cast("int")
     blocks = stored(named.join(mixed.select("key", "main"), "key").join(sets, "item").groupBy(
-        "key", "main", F.pmod(F.hash("item"), F.ceil(F.col("n") / BLOCK_ITEMS).cast("int")).alias("part")).agg(
+        "key", "main", parts.alias("parts"), F.pmod(F.hash("item"), parts).alias("part")).agg(
         F.collect_list(F.struct("item", "component", "shingles")).alias("block")), "blocks")
-    rest = blocks.select("key", F.expr("filter(block, m -> m.component != main)").alias("rest")).where("size(rest) > 0")
-    more = rest.join(blocks.select("key", "block"), "key").select("rest", "block").mapInArrow(
+    # Each block is a key of its own, so the comparisons of a large bucket spread over tasks.
+    rest = blocks.select("key", F.expr("filter(block, m -> m.component != main)").alias("rest"), "parts").where(
+        "size(rest) > 0").select("key", "rest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    more = rest.join(blocks.select("key", "part", "block"), ["key", "part"]).select("rest", "block").mapInArrow(
         _compare_blocks(percent), "u long, v long")
     return components(found.select(F.col("item").alias("u"), F.col("component").alias("v")).unionAll(more))
