@@ -150,8 +150,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, parts: int = 3, held_out:
     known = labels.where(F.col(label_column).isin(0, 1) & (remainder(id_column, parts) != held_out)).groupBy(
         F.col(id_column).alias("_id")).agg(F.min(label_column).cast("int").alias("label"))
     chosen = F.broadcast(sampled(known, TRAINING_TEXTS, seed=8))
-    network = train_quality(docs.join(chosen, F.col(id_column) == F.col("_id")).select(
-        F.col(text_column).alias("text"), "label"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    network = train_quality(texts.join(chosen, F.col("id") == F.col("_id")).select("text", "label"))
     out = F.coalesce(remainder(id_column, parts) == held_out, F.lit(False))
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), out.alias("held_out"), F.col(text_column).alias("text")).mapInArrow(
