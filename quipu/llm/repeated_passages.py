@@ -46,45 +46,43 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, starts, owner[starts]
 
 
-def _shingled(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(words, np.append(starts, len(words)), SHINGLE)
+def _stretched(column: pa.Array) -> Iterator[tuple]:
+    """For runs of texts: the first of them, words, stretches and owners, shingles with their bounds, and what each
+    stretch holds as one number."""
+    for first, texts in batches(column.cast(pa.binary()).to_pylist()):
+        words, starts, owner = stretches(texts)
+        if len(starts):
+            shingles, at = shingle_hashes(words, np.append(starts, len(words)), SHINGLE)
+            sums = np.add.reduceat(mixed(words) * np.uint64(3), starts) + mixed(np.add.reduceat(shingles, at[:-1]))
+            yield first, words, starts, owner, shingles, at, mixed(sums).view(np.int64)
 
 
 def _found(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    turns = np.random.default_rng(21).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64)
     for part in parts:
-        for first, texts in batches(part.column("text").cast(pa.binary()).to_pylist()):
-            words, starts, owner = stretches(texts)
-            if not len(starts):
-                continue
-            shingles, at = _shingled(words, starts)
-            ends = np.append(starts, len(words))
-            begins, after = np.searchsorted(owner, owner), np.searchsorted(owner, owner, "right")  # of the same text
-            keys = np.stack([mixed(sum(np.minimum.reduceat(mixed(shingles ^ t), at[:-1]) * t for t in band))
-                             for band in turns], axis=1)
-            sums = np.add.reduceat(mixed(words) * np.uint64(3), starts) + mixed(np.add.reduceat(shingles, at[:-1]))
+        for first, words, starts, owner, _, _, items in _stretched(part.column("text")):
+            begins = np.searchsorted(owner, owner)  # first stretch of the same text
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").slice(first, len(texts)).take(pa.array(owner)),
-                 pa.array(starts - starts[begins]), pa.array(np.diff(ends)), pa.array(ends[after] - ends[1:]),
-                 pa.array(mixed(sums).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * BANDS),
-                                          pa.array(keys.ravel().view(np.int64)))],
-                ["id", "start_word", "n_words", "words_left", "item", "keys"])
+                [part.column("id").take(pa.array(first + owner)), pa.array(starts - starts[begins]),
+                 pa.array(np.diff(np.append(starts, len(words)))), pa.array(np.append(owner[1:] != owner[:-1], True)),
+                 pa.array(items)], ["id", "start_word", "n_words", "is_last", "item"])
+
+
+def _bucketed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bucket keys of every stretch, one for each band."""
+    turns = np.random.default_rng(21).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64)
+    for part in parts:
+        for _, _, _, _, shingles, at, items in _stretched(part.column("text")):
+            for band in turns:
+                keys = mixed(sum(np.minimum.reduceat(mixed(shingles ^ t), at[:-1]) * t for t in band))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(items)], ["key", "item"])
 
 
 def _sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every stretch's content hash and its sorted distinct shingles."""
+    """Every stretch's number and its sorted distinct shingles."""
     for part in parts:
-        for _, texts in batches(part.column("text").cast(pa.binary()).to_pylist()):
-            words, starts, _ = stretches(texts)
-            if not len(starts):
-                continue
-            shingles, at = _shingled(words, starts)
-            sums = np.add.reduceat(mixed(words) * np.uint64(3), starts) + mixed(np.add.reduceat(shingles, at[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mixed(sums).view(np.int64)),
-                 pa.array([np.unique(shingles[a:b]).tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
-                ["item", "shingles"])
+        for _, _, _, _, shingles, at, items in _stretched(part.column("text")):
+            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(sets, pa.binary())], ["item", "shingles"])
 
 
 def _words_at(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +119,7 @@ def _continued(texts: DataFrame, places: DataFrame) -> DataFrame:
     reach = f"least(start_word, first_start, {BEYOND})"
     before = seeds.where("start_word > 0 and first_start > 0 and not at <=> start_word").selectExpr(
         "id", "first_doc", "'before'", f"start_word - {reach}", reach, f"first_start - {reach}", reach, "0")
-    after = seeds.where("words_left > 0 and not next <=> end").selectExpr(
+    after = seeds.where("not is_last and not next <=> end").selectExpr(
         "id", "first_doc", "'after'", "end", f"{BEYOND}", "first_end", f"{BEYOND}", "0")
     wanted = stored(between.unionAll(before).unionAll(after), "surroundings")
     spans = wanted.select("id", "at", "n").unionAll(wanted.select("first_doc", "first_at", "first_n")).distinct().groupBy(
@@ -151,10 +149,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_column
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    found = stored(texts.mapInArrow(_found, "id long, start_word long, n_words long, words_left long, item long, "
-                                            "keys array<long>"), "stretches")
-    # Buckets that hold different stretches; equal ones need no comparison.
-    keys = found.select(F.explode("keys").alias("key"), "item")
+    found = stored(texts.mapInArrow(_found, "id long, start_word long, n_words long, is_last boolean, item long"),
+                   "stretches")
+    # Buckets that hold different stretches; equal ones need no comparison.  The keys are four times the size of all else
+    # about a stretch, so they are made twice rather than written.
+    keys = texts.select("text").mapInArrow(_bucketed, "key long, item long")
     unlike = stored(keys.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high"))
                     .where("low < high").select("key"), "buckets")
     near = stored(keys.join(unlike, "key", "left_semi").distinct(), "candidates")
@@ -164,12 +163,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_column
     groups = similar_groups(near, lambda items: texts.join(holders, "id", "left_semi").mapInArrow(
         _sets, "item long, shingles binary").join(small_side(items), "item", "left_semi").groupBy("item").agg(
         F.first("shingles").alias("shingles")), PERCENT)
-    named = found.drop("keys").join(groups, "item", "left").withColumn(
+    named = found.join(groups, "item", "left").withColumn(
         "group", F.coalesce("component", "item"))
     shared = named.groupBy("group").agg(F.min(F.struct("id", "start_word", "n_words")).alias("first"),
                                         F.max("id").alias("last_doc")).where("first.id < last_doc")
     held = stored(named.join(shared, "group").select(
-        "id", "start_word", "n_words", "words_left", F.col("first.id").alias("first_doc"), (F.col("first.id") < F.col("id")).alias("removed"),
+        "id", "start_word", "n_words", "is_last", F.col("first.id").alias("first_doc"), (F.col("first.id") < F.col("id")).alias("removed"),
         F.col("first.start_word").alias("first_start"), F.col("first.n_words").alias("first_words")), "places")
     places = held.select("id", "start_word", "n_words", "first_doc", "removed").unionAll(_continued(texts, held))
     own = Window.partitionBy("id").orderBy("start_word", "n_words", "removed", "first_doc")
