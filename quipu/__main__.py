@@ -16,22 +16,22 @@ import argparse
 import inspect
 import sys
 
-from quipu.plans import (accidents, electricity, energy_market, exports, road_hotspots, school_checks, schools, seismic,
-                         unrest)
+from quipu.plans import (accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
+                         school_checks, schools, seismic, unrest)
 from quipu.session import build_session
 from quipu.streaming import jobs as streaming_jobs
 from quipu.streaming.core import run_to_end
 
 _SKIP = {"read_", "clean_accident_rows", "clean_event_rows", "department_mode_totals", "fact_rows", "company_rows",
          "tariff_rows", "joined_star", "institution_rows", "staff_rows", "gender_balance_rows", "training_",
-         "write_", "load_into_database", "frequency_band", "school_encoding_roundtrip", "school_jdbc_roundtrip"}
+         "write_", "harm_by_kilometre", "load_into_database", "frequency_band", "school_encoding_roundtrip", "school_jdbc_roundtrip"}
 
 
 def batch_jobs() -> dict:
     """Every public job of the plan modules that takes ``(spark, tables_dir)``."""
     found = {}
-    for module in (accidents, electricity, energy_market, exports, road_hotspots, school_checks, schools, seismic,
-                   unrest):
+    for module in (accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
+                   school_checks, schools, seismic, unrest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or any(name.startswith(s) for s in _SKIP):
                 continue
@@ -47,6 +47,7 @@ STREAMING_JOBS = {
     "accidents_stream_department_totals": streaming_jobs.accidents_stream_department_totals,
     "billing_stream_fact_load": streaming_jobs.billing_stream_fact_load,
     "billing_stream_current_lines": streaming_jobs.billing_stream_current_lines,
+    "seismic_swarm_stream": streaming_jobs.seismic_swarm_stream,
 }
 
 

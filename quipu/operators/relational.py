@@ -30,6 +30,15 @@ def first_row_per_key(df: DataFrame, key: str | list[str], order_by: list[str] |
     return picked.select(*keys, *[F.col(f"_best._{ordered.index(c)}").alias(c) for c in payload])
 
 
+def latest_row_per_key(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:
+    """One row per key, the one with the largest ``version`` columns, most important first.
+
+    ``key`` and ``version`` together are all columns.  Nulls are equal in keys and below every value in versions.
+    """
+    latest = df.groupBy(*key).agg(F.max(F.struct(*version)).alias("_latest"))
+    return latest.select(*key, "_latest.*").select(*df.columns)
+
+
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Inner-join a fact to each dimension on its key; unmatched facts drop out.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quipu.functions import strip_unicode_space
 from quipu.operators.forecast import YEAR, seasonal_forecast
 from quipu.operators.group_quantiles import between, group_order_statistics
-from quipu.plans.electricity import BILLING_FACT_SQL, FACT_COLUMNS, fact_rows, read_billing_export
+from quipu.operators.relational import latest_row_per_key
+from quipu.plans.electricity import BILLING_FACT_SQL, fact_rows, read_billing_export
 from quipu.session import run_folder
 from quipu.sources.versions import replace_tables
 from quipu.sources.written import checked_broadcast, written_once
@@ -23,16 +24,18 @@ LINE = ["MES_FACTURACION", "COD_EMPRESA", "COD_TARIFA", "COD_SIS_ELECTR"]
 VERSION = ["FECHA_CORTE", "FECHA_EMISION", "PROMEDIO_CONSUMO", "SUMINISTROS", "USO", "GRUPO"]
 
 
+def line_versions(raw: DataFrame) -> DataFrame:
+    """Every export row as a version of its billing line, cleaned."""
+    # The cleaned fact columns and the two labels are computed from the same row.
+    return fact_rows(raw.withColumns({c: strip_unicode_space(c) for c in ("USO", "GRUPO")}), ["GRUPO", "USO"])
+
+
 def current_lines(raw: DataFrame) -> DataFrame:
     """The latest version of every billing line, all values from one row of the export.
 
-    Nulls are equal in a line's identity and below every value in its version.  As an aggregation it also runs on a
-    stream, where neither the order of arrival nor repeated rows matter.
+    Nulls are equal in a line's identity and below every value in its version.
     """
-    # The cleaned fact columns and the two labels are computed from the same row.
-    rows = fact_rows(raw.withColumns({c: strip_unicode_space(c) for c in ("USO", "GRUPO")}), ["USO", "GRUPO"])
-    latest = rows.groupBy(*LINE).agg(F.max(F.struct(*VERSION)).alias("latest"))
-    return latest.select(*LINE, "latest.*").select(*FACT_COLUMNS, "GRUPO", "USO")
+    return latest_row_per_key(line_versions(raw), LINE, VERSION)
 
 
 def company_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,23 @@ def seismic_energy_episodes(spark: SparkSession, tables_dir: str, high: float =
         (-F.col("peak.energy")).alias("peak_energy"))
 
 
+def swarms(events: DataFrame, gap: str = "6 hours", least: int = 5) -> DataFrame:
+    """Bursts of at least ``least`` events at one volcano, each at most ``gap`` after the one before.
+
+    With its first and last event, number of events, energy, and the time of its strongest event (the earliest on ties,
+    null when none has an energy).  As an aggregation over session windows it also runs on a stream.
+    """
+    # A session ends just before its gap is over; event times are whole seconds.
+    burst = F.session_window(EVENT_TIME, f"{gap} 1 millisecond")
+    strength = F.when(F.col(ENERGY).isNotNull(), F.struct(
+        F.col(ENERGY), (-F.unix_seconds(F.col(EVENT_TIME).cast("timestamp"))).alias("earliness"), F.col(EVENT_TIME)))
+    found = events.groupBy("VOLCAN", burst).agg(
+        F.min(EVENT_TIME).alias("start_time"), F.max(EVENT_TIME).alias("end_time"), F.count(F.lit(1)).alias("event_count"),
+        F.sum(F.coalesce(ENERGY, F.lit(0.0))).alias("total_energy"), F.max(strength).alias("peak"))
+    return found.where(F.col("event_count") >= least).select(
+        "VOLCAN", "start_time", "end_time", "event_count", "total_energy", F.col(f"peak.{EVENT_TIME}").alias("peak_time"))
+
+
 def _log_density(profile) -> F.Column:
     """Log of a type's prior times its three normal densities, without the factor that all types share."""
     terms = [F.pow((F.col(m) - F.lit(profile[f"mean_{m}"])) / F.lit(profile[f"std_{m}"]), F.lit(2.0)) / 2

@@ -87,6 +87,13 @@ def keep_snapshot(totals: DataFrame, table: str, checkpoint: str, once: bool = T
     return _trigger(writer, once, interval).start()
 
 
+def start_batches(rows: DataFrame, checkpoint: str, write, once: bool = True,
+                  interval: str = "1 minute") -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``, which must bear being called again with the same batch."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, once, interval).start()
+
+
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The latest committed snapshot of a table kept by ``keep_snapshot`` (empty before the first batch)."""
     commits = _commits(spark, table)

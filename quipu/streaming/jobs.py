@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quipu.functions import month_text
 from quipu.plans.accidents import clean_accident_rows, department_mode_totals
 from quipu.plans.electricity import FACT_COLUMNS, fact_rows
-from quipu.plans.energy_market import current_lines
+from quipu.plans.energy_market import LINE, VERSION, line_versions
 from quipu.plans.seismic import ENERGY, EVENT_TIME, clean_event_rows
+from quipu.plans.unrest import swarms
 from quipu.sources.tables import ACCIDENTS_SCHEMA, BILLING_SCHEMA, SEISMIC_SCHEMA
 from quipu.streaming.core import append_to_table, arriving_files, keep_snapshot, read_snapshot
+from quipu.streaming.latest import keep_latest, read_latest
 
 MONTHLY_ENERGY_SCHEMA = T.StructType([T.StructField("month", T.StringType()),
                                       T.StructField("total_energy", T.DoubleType())])
@@ -81,14 +83,33 @@ def billing_stream_current_lines(spark: SparkSession, landing: str, table: str,
                                  interval: str = "1 minute", file_format: str = "parquet") -> StreamingQuery:
     """Keep the latest version of every billing line current as export files arrive, in any order.
 
-    The state holds one row per line; no watermark is set, since a line may be re-issued a year later.
+    A batch writes only its own lines and now and then rewrites some buckets, so its work does not grow with the table.
     """
-    lines = current_lines(arriving_files(spark, landing, BILLING_SCHEMA, file_format))
-    return keep_snapshot(lines, table, checkpoint, once, interval)
+    lines = line_versions(arriving_files(spark, landing, BILLING_SCHEMA, file_format))
+    return keep_latest(lines, table, checkpoint, LINE, VERSION, once, interval)
 
 
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
-    return read_snapshot(spark, table, CURRENT_LINES_SCHEMA)
+    return read_latest(spark, table, CURRENT_LINES_SCHEMA, LINE, VERSION)
+
+
+SWARMS_SCHEMA = ("VOLCAN string, start_time timestamp_ntz, end_time timestamp_ntz, event_count long, total_energy double, "
+                 "peak_time timestamp_ntz")
+
+
+def seismic_swarm_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True,
+                         interval: str = "1 minute", file_format: str = "parquet") -> StreamingQuery:
+    """Keep the list of seismic swarms current as events arrive.
+
+    No watermark is set: an event that is months late may still complete, extend or join swarms.  The state is one row per
+    burst of events.
+    """
+    events = clean_event_rows(arriving_files(spark, landing, SEISMIC_SCHEMA, file_format))
+    return keep_snapshot(swarms(events), table, checkpoint, once, interval)
+
+
+def read_swarms(spark: SparkSession, table: str) -> DataFrame:
+    return read_snapshot(spark, table, SWARMS_SCHEMA)
 
 
 def billing_stream_fact_load(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True,

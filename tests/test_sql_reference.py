@@ -2,7 +2,7 @@
 
 import pytest
 
-from quipu.plans import (accidents, electricity, energy_market, road_hotspots, school_checks, schools, seismic,
+from quipu.plans import (accidents, billing_history, electricity, energy_market, road_hotspots, school_checks, schools, seismic,
                          unrest)
 from tests.conftest import duckdb_over
 from tests.helpers import rows_of, same_rows, sql_rows
@@ -66,6 +66,7 @@ CASES = [
     (road_hotspots.road_accident_hotspots, road_hotspots.ROAD_ACCIDENT_HOTSPOTS_SQL),
     (energy_market.company_market_share, energy_market.COMPANY_MARKET_SHARE_SQL),
     (energy_market.billing_consumption_outliers, energy_market.BILLING_CONSUMPTION_OUTLIERS_SQL),
+    (billing_history.billing_revisions, billing_history.BILLING_REVISIONS_SQL),
     (school_checks.validate_school_census, school_checks.VALIDATE_SCHOOL_CENSUS_SQL),
     (school_checks.teacher_retirement_outlook, school_checks.TEACHER_RETIREMENT_OUTLOOK_SQL),
     (unrest.seismic_energy_episodes, unrest.SEISMIC_ENERGY_EPISODES_SQL),
