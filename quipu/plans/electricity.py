@@ -236,11 +236,17 @@ def _fit_after_indexing(pipeline: Pipeline, rows: DataFrame, train: DataFrame) -
     return PipelineModel(stages=[label_indexer, *rest.stages])
 
 
+def fit_usage_perceptron(rows: DataFrame, hidden: tuple[int, ...] = (5, 4), max_iter: int = 100) -> tuple[PipelineModel, int]:
+    """The usage perceptron trained on the ``train`` part of ``rows``, and the number of uses in all of them."""
+    classes = rows.select(F.count_distinct("USO")).first()[0]
+    pipeline = perceptron_pipeline("USO", FEATURES, list(hidden), max(classes, 2), max_iter=max_iter, seed=SEED)
+    return _fit_after_indexing(pipeline, rows, rows.where(F.col("split") == "train")), classes
+
+
 def _usage_perceptron(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (5, 4), max_iter: int = 100):
     rows, train, test = _split_training(spark, tables_dir)
-    classes = rows.select(F.count_distinct("USO")).first()[0]
-    pipeline = perceptron_pipeline("USO", FEATURES, list(hidden), classes, max_iter=max_iter, seed=SEED)
-    return _fit_after_indexing(pipeline, rows, train), rows, train, test, classes
+    model, classes = fit_usage_perceptron(rows, hidden, max_iter)
+    return model, rows, train, test, classes
 
 
 def _with_sizes(metrics: dict, rows: DataFrame) -> dict:

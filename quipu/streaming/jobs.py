@@ -20,6 +20,7 @@ from quipu.plans.electricity import FACT_COLUMNS, fact_rows
 from quipu.plans.energy_market import LINE, VERSION, line_versions
 from quipu.plans.seismic import ENERGY, EVENT_TIME, clean_event_rows
 from quipu.plans.unrest import swarms
+from quipu.plans.usage_scoring import scorable_lines, with_predicted_use
 from quipu.sources.tables import ACCIDENTS_SCHEMA, BILLING_SCHEMA, SEISMIC_SCHEMA
 from quipu.streaming.core import append_to_table, arriving_files, keep_snapshot, read_snapshot
 from quipu.streaming.latest import keep_latest, read_latest
@@ -117,3 +118,13 @@ def billing_stream_fact_load(spark: SparkSession, landing: str, table: str, chec
     """Append cleaned consumption fact rows to ``table`` as billing export files arrive."""
     rows = fact_rows(arriving_files(spark, landing, BILLING_SCHEMA, file_format))
     return append_to_table(rows, table, checkpoint, once, interval)
+
+
+def score_arriving_billing(spark: SparkSession, landing: str, table: str, checkpoint: str, saved: str, once: bool = True,
+                           interval: str = "1 minute", file_format: str = "parquet") -> StreamingQuery:
+    """Append billing lines with their predicted use to ``table`` as export files arrive.
+
+    ``saved`` is the folder of a model kept by ``save_usage_model``.
+    """
+    lines = scorable_lines(arriving_files(spark, landing, BILLING_SCHEMA, file_format))
+    return append_to_table(with_predicted_use(lines, saved), table, checkpoint, once, interval)
