@@ -1,8 +1,7 @@
 r"""Secrets in texts: known shapes, and strings too random to be words.
 
 Everything here is a SQL expression.  Known shapes are found by pattern.  Further candidate strings are runs of one
-character class; a window slides over each, the counts of the characters that enter and leave it update its Shannon
-entropy, and a candidate counts as a secret when any window passes its class's threshold and no allow-list pattern
+character class; a window slides over each, the characters that enter and leave it update its counts and its Shannon entropy, and a candidate counts as a secret when any window passes its class's threshold and no allow-list pattern
 explains it.
 """
 
@@ -32,9 +31,10 @@ CLASSES = (
     ("random_hex", r"(?<![0-9a-f])(?=[0-9a-f]{20})(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,}+", (2.67, 2.84, 3.02)))
 WINDOW = 20
 STRETCH = 400  # windows of a long run that are looked at together, which bounds the memory
-# Random strings that are no secrets: UUIDs, placeholders, and paths and names made of capitalised words and numbers.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|placeholder|changeme|xxxx)"
+# Random strings that are no secrets: UUIDs, and paths and names made of capitalised words and numbers.
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
            r"|^(?=.*[A-Z])(?=.*[a-z])(?:[A-Z]?[a-z]{2,}+[0-9]*+[+/_-]*+|[0-9]++[+/_-]++)+$")
+PLACEHOLDERS = r"(?i:example|placeholder|changeme|x{4,})"  # these excuse themselves, not what stands beside them
 
 # The matches of a pattern whose group meets a condition, as (start, end, kind, rank) in code points.  Splitting at the
 # pattern gives the stretches between matches, so lengths alone give every position; nothing follows the last stretch.
@@ -52,21 +52,23 @@ if({text} rlike {pattern}, aggregate(
   s -> s.spans), cast(array() as array<struct<start:int,end:int,kind:string,rank:int>>))"""
 
 # The highest entropy of any window.  {terms}[k] is k * log2(k), and a window's entropy is
-# log2(size) - sum(terms of its character counts) / size.  With `stay` the characters between the one that leaves and
-# the one that enters, each step changes the terms of these two alone (nothing leaves the first window).
+# log2(size) - sum(terms of its character counts) / size.  The counts are carried along as a string with one place for
+# each ASCII character ('A' for none, 'B' for one and so on).  Each step takes the character that leaves the window off
+# its count and adds the one that enters, which changes the terms of these two alone.
 _ENTROPY = """
 aggregate(
-  transform(sequence(1, length({text})), i -> struct(
-    i, substring({text}, greatest(i - {last}, 1), least(i - 1, {last})) as stay, substring({text}, i, 1) as enters,
-    if(i > {window}, substring({text}, i - {window}, 1), '') as leaves)),
-  struct(0D as total, 0D as best),
+  flatten(transform(sequence(1, length({text})), i -> if(
+    i > {window},
+    array(struct(substring({text}, i - {window}, 1) as sign, -1 as change, false as whole),
+          struct(substring({text}, i, 1) as sign, 1 as change, true as whole)),
+    array(struct(substring({text}, i, 1) as sign, 1 as change, i = {window} as whole))))),
+  struct(0D as total, 0D as best, repeat('A', 128) as counts),
   (s, c) -> transform(
-    array(s.total
-          + {terms}[length(c.stay) - length(replace(c.stay, c.leaves, ''))]
-          - {terms}[length(c.stay) - length(replace(c.stay, c.leaves, '')) + 1]
-          + {terms}[length(c.stay) - length(replace(c.stay, c.enters, '')) + 1]
-          - {terms}[length(c.stay) - length(replace(c.stay, c.enters, ''))]),
-    total -> struct(total, greatest(s.best, if(c.i >= {window}, {most} - total / {window}, 0D)) as best))[0],
+    array(ascii(substring(s.counts, ascii(c.sign) + 1, 1)) - 65),
+    n -> struct(
+      s.total + {terms}[n + c.change] - {terms}[n] as total,
+      if(c.whole, greatest(s.best, {most} - (s.total + {terms}[n + c.change] - {terms}[n]) / {window}), s.best) as best,
+      overlay(s.counts placing chr(65 + n + c.change) from ascii(c.sign) + 1) as counts))[0],
   s -> s.best)"""
 
 
@@ -76,7 +78,7 @@ def _quoted(pattern: str) -> str:
 
 
 def window_entropy(text: str, window: int = WINDOW) -> str:
-    """SQL for the highest Shannon entropy, in bits, of any ``window`` characters of the expression ``text``."""
+    """SQL for the highest Shannon entropy, in bits, of any ``window`` characters of the expression ``text``, all ASCII."""
     terms = ", ".join(f"{k * math.log2(k) if k else 0.0!r}D" for k in range(window + 1))
     return _ENTROPY.format(text=text, window=window, last=window - 1, most=f"{math.log2(window)!r}D",
                            terms=f"array({terms})")
@@ -87,19 +89,22 @@ def _found(text: str, kind: str, rank: int, pattern: str, group: int, condition:
 
 
 def _random(hit: str, bits: tuple[float, float, float]) -> str:
-    """SQL for whether any stretch of a candidate string is too random to be words; stretches share windows' ends."""
-    least = f"case when length({hit}) >= 32 then {bits[2]}D when length({hit}) >= 24 then {bits[1]}D else {bits[0]}D end"
-    return f"""exists(
-        transform(sequence(1, length({hit}) - {WINDOW - 1}, {STRETCH}), at -> substring({hit}, at, {STRETCH + WINDOW - 1})),
-        part -> not part rlike {_quoted(ALLOWED)} and {window_entropy('part')} >= {least})"""
+    """SQL for whether any stretch of a candidate string, placeholders left out, is too random to be words.
+
+    Stretches share windows' ends.  One shorter than a window has no entropy.
+    """
+    least = f"case when length(h) >= 32 then {bits[2]}D when length(h) >= 24 then {bits[1]}D else {bits[0]}D end"
+    return f"""exists(array(regexp_replace({hit}, {_quoted(PLACEHOLDERS)}, '')), h -> exists(
+        transform(sequence(1, greatest(length(h) - {WINDOW - 1}, 1), {STRETCH}), at -> substring(h, at, {STRETCH + WINDOW - 1})),
+        part -> length(part) >= {WINDOW} and not part rlike {_quoted(ALLOWED)} and {window_entropy('part')} >= {least}))"""
 
 
 def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -> DataFrame:
     """``docs`` with an array of the secrets of every text in the column ``into``, by start and then kind.
 
     An element has ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``rank`` (the kind's place in the
-    list).  Known shapes come as found, also where different kinds overlap.  A random string is added where it overlaps
-    none of them.  Null and empty texts give an empty array.  Other columns stay as they are.
+    list).  Known shapes come as found, also where different kinds overlap.  A random string is added unless one of them
+    holds it whole.  Null and empty texts give an empty array.  A column called ``into`` is replaced, others stay as they are.
     """
     text = "_scanned_text"
     shapes = [_found(text, kind, rank, pattern, group, f"length(m.inner) >= {least}")
@@ -110,7 +115,7 @@ def scanned(docs: DataFrame, text_column: str = "text", into: str = "secrets") -
         "_shapes": F.expr(f"concat({', '.join(shapes)})"), "_random": F.expr(f"concat({', '.join(random)})")})
     return found.withColumn(into, F.expr("""array_sort(
         if(size(_random) = 0, _shapes, concat(_shapes, filter(_random, (r, i) ->
-            not exists(_shapes, s -> s.start < r.end and r.start < s.end)
+            not exists(_shapes, s -> s.start <= r.start and r.end <= s.end)
             and not exists(slice(_random, 1, i), s -> s.start < r.end and r.start < s.end)))),
         (a, b) -> if(a.start != b.start, a.start - b.start, a.rank - b.rank))""")).drop(text, "_shapes", "_random")
 
