@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from quipu.plans import (accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
+from quipu.plans import (accident_risk, accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
                          school_checks, school_codes, schools, seismic, unrest)
 from quipu.session import build_session
 from quipu.streaming import jobs as streaming_jobs
@@ -30,7 +30,7 @@ _SKIP = {"read_", "clean_accident_rows", "clean_event_rows", "department_mode_to
 def batch_jobs() -> dict:
     """Every public job of the plan modules that takes ``(spark, tables_dir)``."""
     found = {}
-    for module in (accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
+    for module in (accident_risk, accidents, billing_history, electricity, energy_levels, energy_market, exports, road_hotspots,
                    school_checks, school_codes, schools, seismic, unrest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or any(name.startswith(s) for s in _SKIP):
