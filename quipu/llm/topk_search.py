@@ -11,6 +11,7 @@ that leaves out none, and every block meets every bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,17 @@ BUCKET, BLOCK = 2048, 256  # vectors of a bucket, queries of a block
 STEEP = 0.6  # local cosine threshold from which a coordinate prunes better than the length
 _SLACK = 1e-9  # relative, for rounding
 TOGETHER = 4  # buckets that a copy of a block of queries meets in one task, about
-_PACKED = "longest double, ids binary, vectors binary, width int"
+MOST_COPIES = 128  # of a block of queries, about; with more buckets each copy meets more of them
+_PACKED = "longest double, ids binary, vectors binary, kind string, width int"
+
+
+def _smallest(vectors: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    low, high = vectors.min(initial=0), vectors.max(initial=0)
+    for kind in (np.int8, np.int16, np.int32):
+        if np.iinfo(kind).min <= low and high <= np.iinfo(kind).max:
+            return vectors.astype(kind)
+    return vectors
 
 
 def _packed(size: int):
@@ -33,11 +44,12 @@ def _packed(size: int):
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         def row(table: pa.Table) -> pa.RecordBatch:
-            vectors = matrix(table.column("vector").combine_chunks())
+            vectors = _smallest(matrix(table.column("vector").combine_chunks()))
             return pa.RecordBatch.from_pylist([{
                 "longest": table.column("length")[0].as_py(), "ids": table.column("id").to_numpy().tobytes(),
-                "vectors": vectors.tobytes(), "width": vectors.shape[1]}], pa.schema([
-                    ("longest", pa.float64()), ("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int32())]))
+                "vectors": vectors.tobytes(), "kind": vectors.dtype.str, "width": vectors.shape[1]}], pa.schema([
+                    ("longest", pa.float64()), ("ids", pa.binary()), ("vectors", pa.binary()), ("kind", pa.string()),
+                    ("width", pa.int32())]))
         for part in parts:
             held.append(part)
             rows += part.num_rows
@@ -51,7 +63,7 @@ def _packed(size: int):
 
 
 def _unpacked(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors = np.frombuffer(row[f"{side}_vectors"]).reshape(-1, row[f"{side}_width"])
+    vectors = np.frombuffer(row[f"{side}_vectors"], row[f"{side}_kind"]).reshape(-1, row[f"{side}_width"]).astype(float)
     return np.frombuffer(row[f"{side}_ids"], np.int64), vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
@@ -150,13 +162,18 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
 
     buckets, asked = blocks(good, BUCKET, "b"), blocks(good.where(queries), BLOCK, "q")
     buckets = buckets.withColumn("level", _level(F.col("b_longest")))
-    # The first bucket is one row of at most BUCKET vectors, and levels are few: each holds lengths within a tenth.
-    longest = buckets.orderBy(F.desc("b_longest")).limit(1).collect()
-    levels = buckets.groupBy("level").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("groups")).collect()
+    # Levels are few: each holds lengths within a tenth.  Of the buckets themselves only the longest reaches the driver.
+    name = F.md5("b_ids")
+    levels = buckets.groupBy("level").agg(
+        F.count(F.lit(1)).alias("buckets"), F.max(F.struct(F.col("b_longest").alias("length"), name.alias("name"))).alias("top")).collect()
+    top = max((l.top for l in levels), default=None)
+    longest = buckets.where((F.col("b_longest") == top.length) & (name == top.name)).limit(1).collect() if top else []
+    together = max(TOGETHER, sum(l.buckets for l in levels) / MOST_COPIES)
+    levels = [(l.level, math.ceil(l.buckets / together)) for l in levels]
     asked = asked.mapInArrow(_first_scores(k, longest[0].asDict() if longest else {}), ", ".join(
         f"q_{c}" for c in _PACKED.split(", ")) + ", q_reach binary, q_shortest double")
     # A block of queries is copied for every group of buckets on the levels that can hold one of its results.
-    known = F.array(*[F.struct(F.lit(r.level).alias("level"), F.lit(r.groups).alias("groups")) for r in levels]).cast(
+    known = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(groups).alias("groups")) for level, groups in levels]).cast(
         "array<struct<level:int,groups:int>>")
     reached = F.filter(known, lambda l: l["level"] >= F.col("least"))
     dealt = asked.withColumn("least", _level(F.col("q_shortest"))).withColumn("to", F.explode(F.flatten(F.transform(
@@ -164,7 +181,8 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
             l["level"].alias("level"), g.alias("group"))))))).select("*", "to.*").drop("least", "to", "q_shortest")
     grouped = buckets.join(F.broadcast(asked.sparkSession.createDataFrame(levels, "level int, groups int")), "level").withColumn(
         "group", F.pmod(F.xxhash64("b_ids"), "groups").cast("int")).drop("groups")
-    met = dealt.join(grouped, ["level", "group"])
+    # Spark takes the copied blocks for as small as the blocks before copying and would broadcast them.
+    met = dealt.join(grouped.hint("merge"), ["level", "group"])
     found = met.drop("level", "group").mapInArrow(_searched(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -62,3 +62,10 @@ def test_top_products_of_very_different_lengths(spark, monkeypatch):
     want = [(q, j) for q in range(0, 900, 20) for j in np.lexsort((np.arange(900), -scores[q]))[:5]]
     assert [(r.query_id, r.id) for r in got] == want
     assert top_products(frame.where("false"), F.col("id") % 20 == 0).count() == 0
+
+
+def test_top_products_shuffle_the_copied_queries(spark, rows):
+    """Blocks of queries are copied for many buckets; broadcast, all copies would pass through Spark's driver."""
+    frame = spark.createDataFrame(rows, SCHEMA).withColumn("vector", F.transform("vector", lambda x: F.round(x * 8)))
+    found = top_products(frame, F.col("id") % 20 == 0, k=5)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
