@@ -1,6 +1,9 @@
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from quipu.plans import electricity
 from quipu.sources.json_records import read_json_records, write_json_records
 from tests.conftest import write_tables
@@ -50,6 +53,16 @@ def test_json_arrays_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
 
 
+@pytest.mark.parametrize("count", [0, 1, 4, 5, 8])
+def test_json_arrays_of_bounded_length(spark, tmp_path, count):
+    df = spark.range(count).select("id", F.lit("añ").alias("name")).coalesce(1)
+    write_json_records(df, str(tmp_path / "j"), records_per_file=4)
+    arrays = [json.loads(f.read_text("utf-8")) for f in (tmp_path / "j").glob("part-*")]
+    assert sorted(len(a) for a in arrays) == {0: [0], 1: [1], 4: [4], 5: [1, 4], 8: [4, 4]}[count]
+    back = read_json_records(spark, str(tmp_path / "j"), df.schema)
+    assert sorted(r.id for r in back.collect()) == list(range(count))
+
+
 def test_star_row_counts_read_arrays_back(spark, odd_dir):
     result = electricity.consumption_star_row_counts(spark, odd_dir)
     counts = {r["table_name"]: r["row_count"] for r in result.collect()}
