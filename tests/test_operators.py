@@ -138,3 +138,12 @@ def test_partitioned_sinks_prune_on_read(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(year" in plan and pruned.count() == 2
     write_csv(df, str(tmp_path / "c"), partition_by=["year"])
     assert (tmp_path / "c" / "year=2023").is_dir()
+
+
+def test_duplicate_rows_are_told_apart_by_a_digest(spark):
+    """Grouping holds most rows of a table, so it must not hold them at full width."""
+    rows = [("a", "bc", 1, 0.0), ("ab", "c", 1, 0.0), ("a", "bc", 1, -0.0), ("-", None, 1, None), (None, "-", 1, None),
+            (None, "-", 1, None), ("", None, None, 1.5), (None, "", None, 1.5), ("1:a", "", 12, 1.5), ("1", ":a", 12, 1.5)]
+    counted = count_duplicate_rows(spark.createDataFrame(rows, "a string, `b.c` string, n long, x double"))
+    assert tuple(counted.first()) == (10, 2)
+    assert "keys=[a" not in counted._jdf.queryExecution().executedPlan().toString()
