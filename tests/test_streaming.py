@@ -64,3 +64,13 @@ def test_snapshot_before_the_first_batch_is_empty(spark, tmp_path):
     totals = jobs.read_department_mode_totals(spark, str(tmp_path / "never-written"))
     assert totals.count() == 0
     assert totals.columns == ["departamento", "modalidad", "accident_count", "total_deaths", "total_injuries"]
+
+
+def test_swarms_are_joined_before_the_shuffle(spark, small_dir, tmp_path):
+    """Most events may be at one volcano, which is one task after the shuffle."""
+    before = spark.conf.get(jobs.MERGE_EARLY)
+    query = jobs.seismic_swarm_stream(spark, f"{small_dir}/seismic_events.parquet", str(tmp_path / "t"), str(tmp_path / "c"))
+    run_to_end(query)
+    plan = query._jsq.explainInternal(False)
+    assert "MergingSessions" in plan[plan.rindex("Exchange hashpartitioning"):]
+    assert spark.conf.get(jobs.MERGE_EARLY) == before
