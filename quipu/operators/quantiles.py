@@ -63,7 +63,8 @@ def _propose(t: _Target, grid: int) -> tuple[float, float]:
     i_hi = math.ceil(position) + t.margin
     lo = t.lo if i_lo <= 0 else t.edges[min(i_lo, grid)]
     hi = t.hi if i_hi >= grid else t.edges[max(i_hi, 0)]
-    return lo, hi
+    # The grid may still hold the ends of an earlier bracket, whose values are counted as below or above this one.
+    return max(lo, t.lo), min(hi, t.hi)
 
 
 def _grid(grid: int) -> Column:
