@@ -28,6 +28,14 @@ def test_each_file_has_its_own_encoding_and_header(spark, tmp_path):
         read_csv_any_encoding(spark, str(tmp_path / "in"), schema)
 
 
+def test_files_are_parsed_once_however_often_their_rows_are_used(spark, tmp_path):
+    write_file(tmp_path / "in", "a.csv", "año,nombre\n7,Ñuño\n\u00a08,b\n")
+    rows = read_csv_any_encoding(spark, str(tmp_path / "in"), spark.createDataFrame([], "nombre string, `año` int").schema)
+    used = rows.where("`año` > 5 or nombre = 'b'")
+    assert sorted(tuple(r) for r in used.collect()) == [("b", None), ("Ñuño", 7)]
+    assert used.inputFiles() and not [f for f in used.inputFiles() if f.endswith(".csv")]
+
+
 def test_a_load_replaces_all_tables_at_once(spark, tmp_path):
     rows = lambda n: spark.range(n).selectExpr("id as x")
     folder = str(tmp_path / "tables")
