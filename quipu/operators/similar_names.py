@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quipu.sources.written import written_once
 
-GRAM = 2  # characters in a group of letters
-
 
 @F.pandas_udf(StringType())
 def decomposed(names: pd.Series) -> pd.Series:
@@ -24,26 +22,36 @@ def name_key(name: str) -> F.Column:
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{Nd}]+", " "))
 
 
-def similar_names(names: DataFrame, within: list[str], name: str = "name", part: int = 10) -> DataFrame:
-    """Pairs of different names, ``name`` and ``other``, in the same group of ``within`` that are nearly equal.
+def similar_names(names: DataFrame, within: list[str], item: str, name: str = "name", part: int = 10) -> DataFrame:
+    """Links ``u`` and ``v`` between the items of different names in the same group of ``within`` that are nearly equal.
 
     They differ by at most one ``part``-th of the longer one's length, in single characters inserted, deleted or replaced.
-    An edit changes at most GRAM groups of letters, so two such names share one of their rarest few; only names that do
-    are compared.  ``names`` holds each name of a group once.
+    The longer name is cut into one piece more than edits are allowed, so one of its pieces stands unchanged in the other.
+    With ``i`` pieces before it that piece has moved by at most ``i`` places from the start, and by no more places from the
+    end than there are pieces after it; only names that share such a piece are compared.  ``names`` holds each name of a
+    group once, with its ``item``.
     """
-    most_edits = F.floor(F.length(name) / (part - 1))  # of this name and a longer one
-    places = F.sequence(F.lit(1), F.greatest(F.length(name) - (GRAM - 1), F.lit(1)))
-    # A group of letters that occurs again in a name counts as another one.
-    grams = F.transform(places, lambda i: F.substring(F.col(name), i, F.lit(GRAM)))
-    numbered = F.transform(grams, lambda g, i: F.struct(
-        g.alias("gram"), F.size(F.filter(F.slice(grams, 1, i), lambda h: h == g)).alias("again")))
-    held = written_once(names.where(F.length(name) >= part - 1).select(
-        *within, name, most_edits.alias("edits"), F.explode(numbered).alias("g")).select(*within, name, "edits", "g.*"))
-    counts = held.groupBy(*within, "gram", "again").count()
-    rarest = Window.partitionBy(*within, name).orderBy("count", "gram", "again")
-    telling = written_once(held.join(counts, [*within, "gram", "again"]).withColumn("place", F.row_number().over(rarest)).where(
-        F.col("place") <= GRAM * F.col("edits") + 1).select(*within, "gram", "again", name))
-    longest = F.greatest(F.length(name), F.length("other"))
-    return telling.join(telling.withColumnRenamed(name, "other"), [*within, "gram", "again"]).where(
-        (F.col(name) < F.col("other")) & (F.abs(F.length(name) - F.length("other")) * part <= longest)).select(
-        *within, name, "other").distinct().where(F.levenshtein(name, "other") * part <= longest)
+    several = names.groupBy(*within).agg(F.min(name).alias("low"), F.max(name).alias("high")).where("low < high")
+    size = F.length(name)
+    held = written_once(names.where(size >= part - 1).join(several, within, "left_semi").select(
+        F.xxhash64(*within).alias("place"), F.col(item).alias("item"), F.col(name).alias("name"), size.alias("size")))
+    first, after = "piece * longer div (edits + 1)", "(piece + 1) * longer div (edits + 1)"
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        """Every piece of a name with ``longer`` characters, from ``first`` to ``after``."""
+        return rows.withColumn("edits", F.expr(f"int(longer div {part})")).where("longer - size <= edits and edits > 0").select(
+            "*", F.explode(F.expr("sequence(0, edits)")).alias("piece")).withColumns(
+            {"first": F.expr(f"int({first})"), "n": F.expr(f"int({after} - {first})")})
+
+    key = F.expr("xxhash64(place, longer, piece, substring(name, at + 1, n))").alias("key")
+    own = pieces(held.withColumn("longer", F.col("size"))).withColumn("at", F.col("first")).select(
+        key, F.col("item").alias("v"), F.col("name").alias("other"), "edits")
+    longest = f"int(size * {part} div {part - 1})"
+    moved = pieces(held.withColumn("longer", F.explode(F.expr(f"sequence(size, {longest})")))).withColumns({
+        "least": F.expr("greatest(0, first - piece, first + size - longer - (edits - piece))"),
+        "most": F.expr("least(size - n, first + piece, first + size - longer + (edits - piece))")}).where(
+        "least <= most").withColumn("at", F.explode(F.expr("sequence(least, most)"))).select(
+        key, F.col("item").alias("u"), "name", "size")
+    # Two names of one length meet both ways round.
+    return moved.join(own, "key").where(
+        "(size < length(other) or name < other) and levenshtein(name, other, edits) >= 0").select("u", "v").distinct()

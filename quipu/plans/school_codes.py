@@ -19,16 +19,16 @@ def schools_with_several_codes(spark: SparkSession, tables_dir: str) -> DataFram
     Codes belong together when a district lists them under nearly equal names with the same digits in them, also by way of
     other codes.  Case, accents and punctuation don't matter.
     """
-    listed = read_census(spark, tables_dir).select("cod_mod", "cen_edu", *DISTRICT).dropna(subset=DISTRICT).distinct()
-    keyed = listed.withColumn("name", name_key("cen_edu")).where("name != ''").withColumn(
-        "digits", F.regexp_replace("name", r"\P{Nd}+", ""))
+    listed = read_census(spark, tables_dir).select("cod_mod", "cen_edu", *DISTRICT).dropna(subset=DISTRICT)
+    # Written before it is used, as Spark would otherwise make each key again wherever it is mentioned.
+    keyed = written_once(listed.select("cod_mod", *DISTRICT, name_key("cen_edu").alias("name"))).where("name != ''")
     place = [*DISTRICT, "digits"]
-    codes = written_once(keyed.select(*place, "name", "cod_mod").distinct())
-    names = written_once(codes.groupBy(*place, "name").agg(F.min("cod_mod").alias("code")))
-    same = codes.join(names, [*place, "name"]).select(F.col("cod_mod").alias("u"), F.col("code").alias("v"))
-    others = names.withColumnsRenamed({"name": "other", "code": "other_code"})
-    alike = similar_names(names, place).join(names, [*place, "name"]).join(others, [*place, "other"]).select(
-        F.col("code").alias("u"), F.col("other_code").alias("v"))
+    names = written_once(keyed.groupBy(*DISTRICT, "name").agg(
+        F.min("cod_mod").alias("code"), F.max("cod_mod").alias("last_code")).withColumn(
+        "digits", F.regexp_replace("name", r"\P{Nd}+", "")))
+    same = keyed.join(names.where("code < last_code"), [*DISTRICT, "name"]).select(
+        F.col("cod_mod").alias("u"), F.col("code").alias("v"))
+    alike = similar_names(names, place, "code")
     schools = linked_groups(same.unionAll(alike).where("u != v"))
     counts = schools.groupBy(F.col("least").alias("school_code")).agg(F.count(F.lit(1)).alias("code_count"))
     return schools.join(counts, F.col("least") == F.col("school_code")).select(

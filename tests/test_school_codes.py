@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 from quipu.operators.links import linked_groups
+from quipu.operators.similar_names import similar_names
 from quipu.plans.school_codes import schools_with_several_codes
 from quipu.sources.tables import SCHOOL_CENSUS
 from tests.conftest import write_tables
@@ -59,6 +60,23 @@ def test_matches_a_comparison_of_all_pairs(spark, tmp_path):
     assert got == schools_of(rows) and len({r[1] for r in got}) > 5
 
 
+def test_names_of_any_length_are_linked_by_one_unchanged_piece(spark):
+    draw = random.Random(8)
+    names = set()
+    for length in [8, 9, 10, 19, 20, 21, 40, 75] * 3:
+        start = [draw.choice("ABC") for _ in range(length)]
+        for _ in range(8):
+            name = start[:]
+            for _ in range(draw.randint(0, length // 10 + 1)):
+                at = draw.randrange(len(name))
+                name[at:at + draw.choice([0, 1])] = draw.choice(["", "A", "D"])
+            names.add((draw.choice(["X", "Y"]), "".join(name)))
+    rows = [(place, name, i) for i, (place, name) in enumerate(sorted(names))]
+    got = similar_names(spark.createDataFrame(rows, "place string, name string, code long"), ["place"], "code").collect()
+    expected = {(i, j) for p, a, i in rows for q, b, j in rows[i + 1:] if p == q and edits(a, b) * 10 <= max(len(a), len(b))}
+    assert sorted(tuple(sorted(r)) for r in got) == sorted(expected) and len(expected) > 50
+
+
 def test_long_chains_become_one_group(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, 101), (103, 101)]
     got = {r.item: r.least for r in linked_groups(spark.createDataFrame(chain, "u long, v long")).collect()}
