@@ -36,11 +36,12 @@ from pyspark.sql import functions as F
 class _Target:
     name: str
     rank: int                # 0-based rank in the ascending order of the column's non-null values
-    lo: float = 0.0          # current bracket, inclusive
+    lo: float = 0.0          # current bracket
     hi: float = 0.0
-    below: int = 0           # exact number of values < lo
-    inside: int = 0          # exact number of values in [lo, hi]
-    distinct: int = 0        # approximate distinct values in [lo, hi]
+    open: bool = False       # whether values equal to lo or hi are outside
+    below: int = 0           # exact number of values below the bracket
+    inside: int = 0          # exact number of values in it
+    distinct: int = 0        # approximate distinct values in it
     edges: list = field(default_factory=list)
     margin: int = 1
     value: float | None = None
@@ -50,8 +51,8 @@ def _value(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _between(v: Column, lo: float, hi: float) -> Column:
-    return (v >= F.lit(lo)) & (v <= F.lit(hi))
+def _between(v: Column, lo: float, hi: float, open: bool = False) -> Column:
+    return (v > F.lit(lo)) & (v < F.lit(hi)) if open else (v >= F.lit(lo)) & (v <= F.lit(hi))
 
 
 def _propose(t: _Target, grid: int) -> tuple[float, float]:
@@ -95,7 +96,7 @@ def _settle(t: _Target, lo: float, hi: float, below: int, inside: int, at_lo: in
     elif t.rank >= below + inside - at_hi:
         t.value = hi
     else:
-        t.lo, t.hi = math.nextafter(lo, math.inf), math.nextafter(hi, -math.inf)
+        t.lo, t.hi, t.open = lo, hi, True
         t.below, t.inside = below + at_lo, inside - at_lo - at_hi
 
 
@@ -111,20 +112,21 @@ def _refine(df: DataFrame, targets: list[_Target], fractions: Column, grid: int,
         for t in open_targets:
             nlo, nhi = _propose(t, grid)
             proposal[id(t)] = (nlo, nhi)
-            plans.setdefault((t.name, t.lo, t.hi, nlo, nhi), len(plans))
+            plans.setdefault((t.name, t.lo, t.hi, t.open, nlo, nhi), len(plans))
         aggs = []
-        for (name, lo, hi, nlo, nhi), j in plans.items():
+        for (name, lo, hi, open, nlo, nhi), j in plans.items():
             v = _value(df, name)
-            inside_new = _between(v, nlo, nhi)
-            aggs += [F.count_if(_between(v, lo, hi) & (v < F.lit(nlo))).alias(f"lt{j}"),
-                     F.count_if(inside_new).alias(f"m{j}"), F.count_if(v == F.lit(nlo)).alias(f"a{j}"),
-                     F.count_if(v == F.lit(nhi)).alias(f"b{j}"),
+            inside = _between(v, lo, hi, open)
+            inside_new = inside & _between(v, nlo, nhi)
+            aggs += [F.count_if(inside & (v < F.lit(nlo))).alias(f"lt{j}"),
+                     F.count_if(inside_new).alias(f"m{j}"), F.count_if(inside & (v == F.lit(nlo))).alias(f"a{j}"),
+                     F.count_if(inside & (v == F.lit(nhi))).alias(f"b{j}"),
                      F.approx_count_distinct(F.when(inside_new, v)).alias(f"d{j}"),
                      F.percentile_approx(F.when(inside_new, v), fractions, accuracy).alias(f"e{j}")]
         row = df.agg(*aggs).first()
         for t in open_targets:
             nlo, nhi = proposal[id(t)]
-            j = plans[(t.name, t.lo, t.hi, nlo, nhi)]
+            j = plans[(t.name, t.lo, t.hi, t.open, nlo, nhi)]
             below = t.below + row[f"lt{j}"]
             if below <= t.rank < below + row[f"m{j}"]:
                 _settle(t, nlo, nhi, below, row[f"m{j}"], row[f"a{j}"], row[f"b{j}"])
@@ -140,12 +142,12 @@ def _collect(df: DataFrame, targets: list[_Target]) -> None:
     pending = [t for t in targets if t.value is None]
     if not pending:
         return
-    brackets = sorted({(t.name, t.lo, t.hi) for t in pending})
-    names = sorted({name for name, _, _ in brackets})
+    brackets = sorted({(t.name, t.lo, t.hi, t.open) for t in pending})
+    names = sorted({name for name, *_ in brackets})
     long = df.select([_value(df, c).alias(c) for c in names]).unpivot([], names, "name", "v")
     wanted = None
-    for name, lo, hi in brackets:
-        condition = (F.col("name") == F.lit(name)) & _between(F.col("v"), lo, hi)
+    for name, lo, hi, open in brackets:
+        condition = (F.col("name") == F.lit(name)) & _between(F.col("v"), lo, hi, open)
         wanted = condition if wanted is None else wanted | condition
     pairs: dict[str, list[tuple[float, int]]] = {}
     for row in long.where(wanted).groupBy("name", "v").count().collect():
@@ -155,7 +157,7 @@ def _collect(df: DataFrame, targets: list[_Target]) -> None:
     for t in pending:
         seen = t.below
         for v, c in pairs.get(t.name, []):
-            if v < t.lo or v > t.hi:
+            if v < t.lo or v > t.hi or (t.open and v in (t.lo, t.hi)):
                 continue
             seen += c
             if seen > t.rank:

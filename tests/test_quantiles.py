@@ -1,7 +1,9 @@
+import sys
+
 import numpy as np
 import pandas as pd
 
-from quipu.operators.quantiles import exact_percentiles
+from quipu.operators.quantiles import _settle, _Target, exact_percentiles
 
 
 def test_matches_numpy_with_a_hot_value_and_refinement(spark):
@@ -28,3 +30,13 @@ def test_independent_of_partitioning(spark):
     one = exact_percentiles(df.coalesce(1), ["v"], [0.5], collect_limit=100)
     many = exact_percentiles(df.repartition(9), ["v"], [0.5], collect_limit=100)
     assert one == many
+
+
+def test_brackets_beside_zero_need_no_subnormal_numbers(spark):
+    """Where those count as zero, a bracket that begins right above zero would take in all zeros again."""
+    target = _Target("v", rank=7, hi=3.0, inside=15)
+    _settle(target, 0.0, 2.0, below=0, inside=13, at_lo=6, at_hi=5)
+    assert target.value is None and target.inside == 2
+    assert all(end == 0 or abs(end) >= sys.float_info.min for end in (target.lo, target.hi))
+    df = spark.createDataFrame([(float(v),) for v in [0] * 6 + [1] * 2 + [2] * 5 + [3] * 2], "v double")
+    assert exact_percentiles(df, ["v"], [0.5], collect_limit=3, grid=20, accuracy=200) == {"v": [1.0]}
