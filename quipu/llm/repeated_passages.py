@@ -25,6 +25,7 @@ from quipu.llm.store import documents, small_side, stored
 
 REACH = 5  # a cut stands before a word whose hash is the least among so many words on either side
 BANDS, ROWS = 4, 2  # stretches with a similarity of 0.8 share no band with a chance of 0.017
+KEPT = ~np.uint64(0xFFFFFF)  # bits of a bucket's key
 SHINGLE, PERCENT = 5, 80
 MOST_BETWEEN = 60  # words between two stretches of a passage, at most
 BEYOND = 24  # words looked at before and after a passage; the stretches at its ends are seldom longer
@@ -68,12 +69,17 @@ def _found(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bucketed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bucket keys of every stretch, one for each band."""
+    """The bucket keys of every stretch, one for each band.
+
+    Keys are most of what is shuffled, so their last three bytes are zeros, which compress to nothing.  Buckets that fall
+    together only bring a few more stretches to be compared.
+    """
     turns = np.random.default_rng(21).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64)
     for part in parts:
         for _, _, _, _, shingles, at, items in _stretched(part.column("text")):
             for band in turns:
                 keys = mixed(sum(np.minimum.reduceat(mixed(shingles ^ t), at[:-1]) * t for t in band))
+                keys &= KEPT
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(items)], ["key", "item"])
 
 
