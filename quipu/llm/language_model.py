@@ -31,6 +31,7 @@ BACK = ((1,), (2,), (1, 2), (3,))  # which of the words before the predicted one
 BITS = 16  # weights are kept for 2^16 hashed features
 ROUNDS = 2  # each over texts of its own, so that every training text is learnt from once
 STEP, RATE = 16_384, 0.3  # words of a gradient step, and how far the first of them moves a weight
+SIDE_BY_SIDE = 200  # runs that are worth adding up together
 SMOOTH = 0.1  # occurrences that every word has beforehand, one more for all words never seen
 _END_WORD = np.uint64(0x5851F42D4C957F2D)  # stands for a text's end among the hashes of words
 
@@ -105,6 +106,24 @@ def _classes(near: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
     return found + 1
 
 
+def _sums(values: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the ``values`` at runs of ``rows``, each from its ``first`` to the next one's.
+
+    Most runs are short and are added up side by side; the few long ones hold many rows and are summed one by one.
+    """
+    ends = np.append(first[1:], len(rows))
+    sums = np.take(values, rows[first], axis=0)
+    open_runs, done = np.flatnonzero(ends - first > 1), 1
+    while len(open_runs) > SIDE_BY_SIDE:
+        sums[open_runs] += np.take(values, rows[first[open_runs] + done], axis=0)
+        done += 1
+        open_runs = open_runs[(ends - first)[open_runs] > done]
+    for run in open_runs:
+        own = np.take(values, rows[first[run] + done:ends[run]], axis=0)
+        sums[run] += np.ones(len(own), own.dtype) @ own
+    return sums
+
+
 class WordModel:
     """What tasks need to know of the frequent words, and the weights of the hashed features."""
 
@@ -118,35 +137,50 @@ class WordModel:
         """The rows of weights that speak for each word, one for each feature."""
         longest = max(map(max, BACK))
         at = np.arange(len(numbers)) + longest * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
-        padded = np.full(len(numbers) + longest * (len(bounds) - 1), START, np.uint64)
+        padded = np.full(len(numbers) + longest * (len(bounds) - 1), START, np.uint16)
         padded[at] = numbers
         rows = np.empty((len(BACK), len(numbers)), np.uint16)
-        for k, back in enumerate(BACK):
-            key = np.full(len(numbers), k + 1, np.uint64)
-            for b in back:
-                key = key * np.uint64(65_599) + padded[at - b]
-            rows[k] = mixed(key) >> np.uint64(64 - BITS)
+        for i in range(0, len(numbers), STEP):  # keys are four times as wide as numbers, so few are held at a time
+            own = at[i:i + STEP]
+            for k, back in enumerate(BACK):
+                key = np.full(len(own), k + 1, np.uint64)
+                for b in back:
+                    key = key * np.uint64(65_599) + padded[own - b]
+                rows[k, i:i + STEP] = mixed(key) >> np.uint64(64 - BITS)
         return rows
 
-    def log_classes(self, rows: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the probability of every class for each word."""
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """What the features say for every class of each word; the likeliest class has 0."""
         scores = np.take(self.weights, rows[0], axis=0)
         for own in rows[1:]:
             scores += np.take(self.weights, own, axis=0)
         scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
+        return scores
+
+    def log_classes(self, rows: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the probability of every class for each word."""
+        scores = self.scores(rows)
         scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
         return scores
 
     def learn(self, rows: np.ndarray, classes: np.ndarray, squares: np.ndarray) -> None:
         """One gradient step; ``squares`` holds the past ones, which shorten it."""
-        error = -np.exp(self.log_classes(rows))
+        error = self.scores(rows)
+        np.exp(error, out=error)
+        error *= -1 / (error @ np.ones((error.shape[1], 1), error.dtype))
         error[np.arange(len(classes)), classes] += 1
         order = np.argsort(rows.ravel(), kind="stable")
-        used, first = np.unique(rows.ravel()[order], return_index=True)
-        change = np.add.reduceat(np.take(error, order % len(classes), axis=0), first, axis=0)
-        squares[used] += change * change
-        self.weights[used] += RATE * change / np.sqrt(squares[used] + 1)
+        features = rows.ravel()[order]
+        first = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
+        used, change = features[first], _sums(error, order % len(classes), first)
+        past = np.take(squares, used, axis=0)
+        past += change * change
+        squares[used] = past
+        past += 1
+        change *= RATE
+        change /= np.sqrt(past, out=past)
+        self.weights[used] += change
 
 
 def _learnt(model: WordModel):
@@ -156,10 +190,10 @@ def _learnt(model: WordModel):
         met = np.zeros(len(model.weights), np.int64)
         for part in parts:
             numbers, bounds = _numbers(part.column("numbers"))
-            rows, classes = model.features(numbers, bounds), model.classes[numbers]
+            rows = model.features(numbers, bounds)
             met += np.bincount(rows.ravel(), minlength=len(met))
             for i in range(0, len(numbers), STEP):
-                model.learn(rows[:, i:i + STEP], classes[i:i + STEP], squares)
+                model.learn(rows[:, i:i + STEP], model.classes[numbers[i:i + STEP]], squares)
         used = np.flatnonzero(met)
         yield pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)), pa.array(met[used]),
@@ -174,9 +208,9 @@ def _scored(model: WordModel, rare_known: bool):
         for part in parts:
             numbers, bounds = _numbers(part.column("numbers"))
             score = model.inside[numbers]
-            rows, classes = model.features(numbers, bounds), model.classes[numbers]
+            rows = model.features(numbers, bounds)
             for i in range(0, len(numbers), STEP):
-                own = classes[i:i + STEP]
+                own = model.classes[numbers[i:i + STEP]]
                 score[i:i + STEP] += model.log_classes(rows[:, i:i + STEP])[np.arange(len(own)), own]
             total = lambda values: pa.array(np.add.reduceat(values, bounds[:-1]))
             yield pa.RecordBatch.from_arrays(

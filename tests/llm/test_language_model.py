@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quipu.llm import language_model
@@ -68,3 +69,10 @@ def test_without_training_texts(spark):
     frame = spark.createDataFrame([(alone, "some text", "x", 0)], SCHEMA)
     assert [(r.score, r.base_score, r.n_known, r.train_tokens) for r in text_probabilities(frame).collect()] == [(0, 0, 0, 0)]
     assert text_probabilities(frame.where("false")).count() == 0
+
+
+def test_sums_of_short_and_long_runs():
+    draw = np.random.default_rng(4)
+    values, rows = draw.integers(-9, 9, (50, 3)).astype(np.float32), draw.integers(0, 50, 4000)
+    first = np.append(np.arange(900), [900, 1500, 1502])  # more runs of one row than are added up one by one
+    assert np.array_equal(language_model._sums(values, rows, first), np.add.reduceat(values[rows], first, axis=0))
